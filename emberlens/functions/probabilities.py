@@ -40,6 +40,11 @@ def most_probable_in(array: str, classes: Sequence[Scalar]) -> str:
     return most_probable([f"{array}[{index}]" for index in range(len(classes))], classes, tolerance=0.0)
 
 
+def level_probabilities(array: str) -> list[str]:
+    """The named probability columns, from an array in the models' level order."""
+    return [f"{array}[{index}] AS {name}" for index, name in enumerate(PROBABILITY_COLUMNS)]
+
+
 def clamped(margin: str) -> str:
     """``margin`` within the finite doubles, so that a softmax over overflowed margins is still defined."""
     largest = literal(sys.float_info.max)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from emberlens.functions.sql import aliased, quoted
 
@@ -13,11 +16,26 @@ def count_copies(df: DataFrame, id_column: str) -> DataFrame:
     This is an aggregate, not a window, so a stock answer given millions of times shrinks to one row in each
     input partition before the shuffle. It runs on streams as well.
     """
-    answers = [quoted(name) for name in df.columns if name != id_column]
-    first_and_count = {id_column: f"min({quoted(id_column)})", "copies": "count(*)"}
-    return df.groupBy(answers).agg(*aliased(first_and_count)).selectExpr(*map(quoted, df.columns), "copies")
+    return _collapse(df, df.columns, id_column, "count(*)")
+
+
+def merge_copies(counted: DataFrame, id_column: str) -> DataFrame:
+    """``count_copies`` of a whole table, from the united results for its parts."""
+    return _collapse(counted, counted.drop("copies").columns, id_column, "sum(copies)")
+
+
+def _collapse(df: DataFrame, columns: Sequence[str], id_column: str, copies: str) -> DataFrame:
+    answers = [quoted(name) for name in columns if name != id_column]
+    first_and_count = {id_column: f"min({quoted(id_column)})", "copies": copies}
+    return df.groupBy(answers).agg(*aliased(first_and_count)).selectExpr(*map(quoted, columns), "copies")
 
 
 def keep_first(df: DataFrame, id_column: str) -> DataFrame:
     """Drop the rows that repeat one with a lower id."""
     return count_copies(df, id_column).drop("copies")
+
+
+def keep_latest(df: DataFrame, key: str, version: str) -> DataFrame:
+    """The row with the highest ``version`` of each ``key``. Spark drops the others before the shuffle too."""
+    newest_first = Window.partitionBy(key).orderBy(F.desc(version))
+    return df.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from emberlens.functions.sql import listed, quoted
+from emberlens.workspace import small_frame
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -45,3 +46,9 @@ def with_every_column(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     names = f"explode(cast(array({listed(columns)}) AS array<string>)) AS column_name"
     placeholders = counts.sparkSession.range(1, numPartitions=1).selectExpr(names, "0L AS n")
     return counts.unionByName(placeholders, allowMissingColumns=True)
+
+
+def for_every_column(per_column: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Complete a table of at most one row per ``column_name`` with a row of nulls for each absent column."""
+    names = small_frame(per_column.sparkSession, [(name,) for name in columns], "column_name string")
+    return names.join(F.broadcast(per_column), "column_name", "left")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
@@ -37,6 +37,11 @@ def is_drawn(id_column: str, share: Fraction, seed: int) -> str:
     return f"{draw(id_column, seed)} < {int(share * (2**64 - 1)) - 2**63}"
 
 
+def random_group(id_column: str, groups: int, seed: int) -> str:
+    """One of ``groups`` equally likely numbers, from 0. Such groups are even in size whatever the data."""
+    return f"int(pmod({draw(id_column, seed)}, {groups}))"
+
+
 def class_sizes(rows: DataFrame) -> dict[Scalar, int]:
     """The number of rows of each ``label``, in ascending order of the labels."""
     counts = collect_bounded(rows.groupBy("label").count(), MOST_CLASSES, "classes in the target")
@@ -110,13 +115,13 @@ class StratifiedSplit:
             .drop("_draw", "_part")
         )
 
-    def class_sizes_in(self, includes: Callable[[int, int], bool]) -> dict[Scalar, int]:
-        """The rows of each class in the parts for which ``includes(fold, encoding_fold)`` holds."""
-        parts = [(f, e) for f in range(1, self.folds + 1) for e in range(1, ENCODING_FOLDS + 1)]
+    def class_sizes_without(self, fold: int) -> dict[Scalar, int]:
+        """The rows of each class that are neither in ``fold`` nor in the holdout."""
         sizes = {}
         for label, starts in self.starts.items():
-            spans = zip(parts, starts, [*starts[1:], self.sizes[label]], strict=True)
-            sizes[label] = sum(end - start for part, start, end in spans if includes(*part))
+            bounds = [*starts[::ENCODING_FOLDS], self.sizes[label]]
+            in_fold = 0 if fold == HOLDOUT_FOLD else bounds[fold] - bounds[fold - 1]
+            sizes[label] = bounds[-1] - bounds[0] - in_fold
         return sizes
 
 

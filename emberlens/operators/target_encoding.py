@@ -29,7 +29,7 @@ def class_counts(
     counts = {"n": "count(*)"}
     for name, label in zip(count_columns(classes), classes, strict=True):
         counts[name] = f"count_if(label = {literal(label)})"
-    cells = melt(rows, columns, "string", [*by, "label"])
+    cells = melt(rows, columns, "string", [*by, "label"] if classes else by)
     return name_places(cells.groupBy(*by, "place", "value").agg(*aliased(counts)), columns)
 
 

@@ -42,16 +42,25 @@ def ballots(scores: DataFrame, members: Sequence[str] = MEMBERS) -> DataFrame:
     return usable_scores(scores, members).groupBy("case_id").agg(*aliased(pivoted)).where(complete)
 
 
-def _combined(weights: Weights | None) -> list[str]:
+def _combine(probabilities: Mapping[str, Sequence[str]], weights: Weights | None) -> list[str]:
     """Per class, the weighted sum of the members' probabilities; without weights, their mean."""
-    members = list(weights or MEMBERS)
-    per_class = zip(*(map(quoted, _columns_of(member)) for member in members), strict=True)
+    per_class = zip(*probabilities.values(), strict=True)
     if weights is None:
-        return [f"({' + '.join(columns)}) / {len(members)}" for columns in per_class]
-    factors = [literal(float(weights[member])) for member in members]
+        return [f"({' + '.join(columns)}) / {len(probabilities)}" for columns in per_class]
+    factors = [literal(float(weights[member])) for member in probabilities]
     return [f"({' + '.join(map('{} * {}'.format, factors, columns))})" for columns in per_class]
 
 
+def _combined(weights: Weights | None) -> list[str]:
+    return _combine({member: list(map(quoted, _columns_of(member))) for member in weights or MEMBERS}, weights)
+
+
+def vote_of_arrays(members: Sequence[str], class_count: int, weights: Weights | None = None) -> str:
+    """The combined array of probabilities, from one such array column per member."""
+    items = {member: [f"{quoted(member)}[{index}]" for index in range(class_count)] for member in members}
+    return f"array({', '.join(_combine(items, weights))})"
+
+
 def vote(scores: DataFrame, weights: Weights | None = None) -> DataFrame:
     """The combined probabilities and the ``predicted`` level of each complete case."""
     combined = dict(zip(PROBABILITY_COLUMNS, _combined(weights), strict=True))

@@ -28,11 +28,23 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def complete_folders(spark: SparkSession, parent: str) -> list[str]:
+    """The names of the folders in ``parent`` that a Spark job has finished writing."""
+    system, markers = _locate(spark, f"{parent}/*/_SUCCESS")
+    return [status.getPath().getParent().getName() for status in system.globStatus(markers) or ()]
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     system, location = _locate(spark, path)
     return system.getContentSummary(location).getLength()
 
 
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a scratch folder that this application created and no longer needs."""
+    system, location = _locate(spark, own_folder)
+    system.delete(location, True)
+
+
 def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a scratch folder that this application has just created removed when the application ends."""
     system, location = _locate(spark, own_folder)

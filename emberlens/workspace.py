@@ -6,12 +6,12 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import RDD, StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StringType, StructType
@@ -68,6 +68,38 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+class Checkpoints(AbstractContextManager):
+    """The changing state of an iterative job, cached for speed and checkpointed to survive lost executors."""
+
+    def __init__(self, spark: SparkSession):
+        folder = shared_folder(spark)
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(folder)
+        self._spark = spark
+        self._state: RDD | None = None
+
+    def advance(self, state: RDD) -> RDD:
+        """Secure ``state``, and only then release the state before it."""
+        state.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+        state.count()
+        self._release()
+        self._state = state
+        return state
+
+    def __exit__(self, *error: object) -> None:
+        self._release()
+
+    def _release(self) -> None:
+        if self._state:
+            self._state.unpersist()
+            files.remove(self._spark, self._state.getCheckpointFile())
+
+
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks the cluster is meant to run at once, also while its executors are still being added."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 @dataclass(frozen=True)
 class Sized:
     """A table and whether it was found small enough to broadcast, or to sort in one task."""
