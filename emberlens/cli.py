@@ -44,6 +44,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 # How the parameters that are neither text nor whole numbers are written on the command line.
 _OPTIONS = {
+    "columns": {"nargs": "+", "metavar": "COLUMN"},
     "feature_columns": {"nargs": "+", "metavar": "COLUMN"},
     "weights": {"type": json.loads, "metavar": "JSON"},
     "pace": {"type": lambda interval: Pace(interval=interval), "metavar": "INTERVAL"},
@@ -57,7 +58,7 @@ def _parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder of the input tables")
-        command.add_argument("--result", metavar="PATH", help="write the result as a new Parquet table instead of showing it")
+        command.add_argument("--result", metavar="PATH", help="write the result as Parquet instead of showing it")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             reading = _OPTIONS.get(parameter.name, {"type": int if isinstance(parameter.default, int) else str})
             is_required = parameter.default is parameter.empty

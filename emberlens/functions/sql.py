@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -65,7 +66,13 @@ def flag(condition: str) -> str:
 
 def compact_array(items: Iterable[tuple[str, str]]) -> str:
     """An array of the values whose condition holds, from (condition, value) pairs."""
-    return "concat(" + ", ".join(f"if({when}, array({value}), array())" for when, value in items) + ")"
+    return "array_compact(array(" + ", ".join(f"if({when}, {value}, NULL)" for when, value in items) + "))"
+
+
+def row_hash(values: Sequence[str], seed: int = 0) -> str:
+    """A 64-bit hash of several values. Spark's hashes skip nulls, so the places of the nulls are hashed too."""
+    gaps = (total([f"if({v} IS NULL, {1 << i}L, 0L)" for i, v in enumerate(some)]) for some in batched(values, 63))
+    return f"xxhash64({seed}, {', '.join([*gaps, *values])})"
 
 
 def expressions(named: Mapping[str, str]) -> dict[str, Column]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -25,6 +26,8 @@ from emberlens.operators.splits import SEED
 from emberlens.workspace import concurrently
 
 _COLUMNS = {"labelCol": "class", "weightCol": "weight", "predictionCol": "", "rawPredictionCol": ""}
+# A fit makes a hundred passes; with fewer rows than this, starting a task costs more than its work.
+_FEWEST_ROWS_PER_TASK = 40_000
 
 
 def _examples(rows: DataFrame, class_count: int) -> DataFrame:
@@ -52,7 +55,7 @@ class Logistic:
             tol=self.tolerance,
             **_COLUMNS,
         )
-        return learner.fit(_examples(rows, class_count))
+        return learner.fit(_examples(rows, class_count).coalesce(math.ceil(size / _FEWEST_ROWS_PER_TASK)))
 
 
 @dataclass(frozen=True)

@@ -19,8 +19,9 @@ from emberlens.operators.distribution import MEDIAN, Distribution
 from emberlens.operators.feature_selection import ModelInputs
 from emberlens.operators.joins import lookup
 from emberlens.operators.reshape import value_counts
-from emberlens.operators.splits import ENCODING_FOLDS, HOLDOUT_FOLD
+from emberlens.operators.splits import HOLDOUT_FOLD
 from emberlens.operators.target_encoding import (
+    ENCODING_FOLDS,
     WHOLE,
     class_counts,
     class_shares,
@@ -83,19 +84,14 @@ class Categories:
 
     def one_hot(self, column: str, kind: str = "int") -> str:
         """An array with a 1 in the slot of the imputed value; all 0 for an unseen one."""
-        known = self.slots.get(column, ())
-        zero, one = f"{kind}(0)", f"{kind}(1)"
-        zeros = f"array_repeat({zero}, {len(known)})"
-        if not known:
-            return zeros
-        # A window into [0, ..., 0, 1, 0, ..., 0] puts the 1 in any slot, or in none.
-        place = f"int(array_position(array({listed(known)}), {self.imputed(column)}))"
-        return f"slice(concat({zeros}, array({one}), {zeros}), {len(known) + 2} - {place}, {len(known)})"
-
-    def with_encodings(self, rows: DataFrame, columns: Sequence[str], id_column: str) -> DataFrame:
-        """Add ``COLUMN_enc`` for each column. Rows with an ``encoding_fold`` are encoded without that fold."""
-        has_folds = "encoding_fold" in rows.columns
-        encoded = rows.withColumn("_fold", F.expr("encoding_fold" if has_folds else str(WHOLE)))
+        known = f"cast(array({listed(self.slots.get(column, ()))}) AS array<string>)"
+        return f"transform({known}, category -> {kind}(category <=> {self.imputed(column)}))"
+
+    def with_encodings(
+        self, rows: DataFrame, columns: Sequence[str], id_column: str, without_fold: str = str(WHOLE)
+    ) -> DataFrame:
+        """Add ``COLUMN_enc`` for each column. For fitted rows, ``without_fold`` gives the encoding fold to skip."""
+        encoded = rows.withColumn("_fold", F.expr(without_fold))
         priors = ", ".join(f"array({listed(prior)})" for prior in self.priors)
         for column in columns:
             own = self.encodings.frame.where(f"column_name = {literal(column)}")
@@ -137,7 +133,7 @@ class Preprocessor:
         )
         return {fit: cls(inputs, list(classes), scalings[fit], categories[fit]) for fit in left_out}
 
-    def with_features(self, rows: DataFrame, id_column: str) -> DataFrame:
+    def with_features(self, rows: DataFrame, id_column: str, without_fold: str = str(WHOLE)) -> DataFrame:
         """Add ``features``: the z-scores, then the one-hot slots, then the target encodings."""
         z_scores = ", ".join(self.scalings[column].z_score(column) for column in self.inputs.numeric)
         blocks = [
@@ -145,7 +141,7 @@ class Preprocessor:
             *(self.categories.one_hot(column, "double") for column in self.inputs.one_hot),
             *(f"{column}_enc" for column in self.inputs.target_encoded),
         ]
-        encoded = self.categories.with_encodings(rows, self.inputs.target_encoded, id_column)
+        encoded = self.categories.with_encodings(rows, self.inputs.target_encoded, id_column, without_fold)
         return encoded.selectExpr(*rows.columns, f"concat({', '.join(blocks)}) AS features")
 
     def slots_by_input(self) -> dict[str, list[int]]:
@@ -179,7 +175,7 @@ class Preprocessor:
     def load(cls, spark: SparkSession, folder: str) -> Preprocessor:
         saved = read_document(spark, folder, "preprocessing")
         has_table = bool(saved["categories"]["priors"])
-        encodings = Sized.measure(read_published(spark, folder, "target_encodings")) if has_table else None
+        encodings = Sized.staged(read_published(spark, folder, "target_encodings")) if has_table else None
         return cls(
             ModelInputs(**{kind: tuple(names) for kind, names in saved["inputs"].items()}),
             saved["classes"],
@@ -212,7 +208,7 @@ def _fit_scalings(
     if columns:
         counts = _per_fit(value_counts(rows, columns, "double", _fold_key(left_out)), left_out, ["n"])
         values = Distribution(counts, ["fit", "column_name"])
-        for figures in values.quantiles(MEDIAN).join(F.broadcast(values.moments().drop("n")), values.by).collect():
+        for figures in values.describe(MEDIAN).collect():
             scalings[figures.fit][figures.column_name] = Scaling.from_figures(figures)
     return scalings
 

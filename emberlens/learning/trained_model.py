@@ -14,7 +14,7 @@ from emberlens.functions.sql import Scalar
 from emberlens.learning.learners import with_probabilities
 from emberlens.learning.preprocessing import Preprocessor
 from emberlens.operators.voting import Weights, vote_of_arrays
-from emberlens.schema import LEVEL_COLUMN
+from emberlens.schema import LEVEL_COLUMN, REQUEST_ID
 from emberlens.sources import files
 from emberlens.sources.documents import publish_document, read_document
 from emberlens.sources.tables import require_columns
@@ -48,7 +48,7 @@ class TrainedModel:
         require_columns(rows.columns, self.preprocessor.inputs.order, "The input")
         return self.classify(self.preprocessor.with_features(rows, id_column))
 
-    def score(self, answers: DataFrame, id_column: str) -> DataFrame:
+    def score(self, answers: DataFrame, id_column: str = REQUEST_ID) -> DataFrame:
         """Add the probability of each level, the ``predicted`` level and the ``risk_score`` to raw answers."""
         if self.target != LEVEL_COLUMN:
             raise ValueError(f"Risk scores need a model of {LEVEL_COLUMN}, but this one predicts {self.target}.")

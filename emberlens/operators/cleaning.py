@@ -29,7 +29,7 @@ def labelled(responses: DataFrame, target: str = LEVEL_COLUMN) -> DataFrame:
 
 def typical_ranges(responses: DataFrame) -> Fences:
     """The fences of the deduplicated responses, for jobs that do not need the cleaned rows themselves."""
-    return Fences.fit(keep_first(responses, RESPONSE_ID), FENCE_COLUMNS)
+    return Fences.fit(keep_first(responses, RESPONSE_ID, FENCE_COLUMNS), FENCE_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -42,9 +42,7 @@ class CleanedResponses:
     @classmethod
     def of(cls, responses: DataFrame, needed: Sequence[str] = ANSWERS) -> CleanedResponses:
         """Deduplicate on all answers and fit the fences, carrying only the ``needed`` answers further."""
-        carried = {RESPONSE_ID, *FENCE_COLUMNS, *needed}
-        unneeded = [name for name in responses.columns if name not in carried]
-        distinct = stage(count_copies(responses, RESPONSE_ID).drop(*unneeded))
+        distinct = stage(count_copies(responses, RESPONSE_ID, keep={*FENCE_COLUMNS, *needed}))
         fences = Fences.fit(distinct, FENCE_COLUMNS)
         return cls(distinct.withColumn("flags", F.expr(fences.flag_count())), fences)
 

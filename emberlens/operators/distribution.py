@@ -47,37 +47,30 @@ class Distribution:
 
     def quantiles(self, shares: Mapping[str, float]) -> DataFrame:
         """Per group: n, missing, min_value, max_value and a linearly interpolated quantile per share."""
-        figures = {
-            "n": "max(total)",
-            "missing": "sum(if(value IS NULL, n, 0))",
-            "min_value": "min(value)",
-            "max_value": "max(value)",
-            **{name: _interpolated(share) for name, share in shares.items()},
-        }
         ranked = with_running_total(self._counts, self.by, ["value"], _PRESENT)
-        return ranked.groupBy(self.by).agg(*aliased(figures))
+        return ranked.groupBy(self.by).agg(*aliased(_order_statistics(shares)))
 
-    def moments(self) -> DataFrame:
-        """Per group: n, mean, the summed squared deviations, and the sample std, skew and kurtosis.
+    def describe(self, shares: Mapping[str, float]) -> DataFrame:
+        """``quantiles`` with the mean, the summed ``squares`` of deviations, and the sample std, skew and kurtosis.
 
-        Deviations are taken from the mean in a second pass, which stays accurate far from zero.
+        Deviations are taken from the finished mean, which stays accurate far from zero.
         """
-        mean = f"if(min(value) = max(value), min(value), try_divide(sum(value * n), sum({_PRESENT})))"
-        means = self._counts.frame.groupBy(self.by).agg(*aliased({"mean": mean}))
+        ranked = with_running_total(self._counts, self.by, ["value"], _PRESENT, value_sum="value * n")
+        is_constant = "min(value) = max(value)"
         sums = {
-            "n": f"sum({_PRESENT})",
-            "mean": "max(mean)",
-            "squares": "sum(n * pow(value - mean, 2))",
-            "cubes": "sum(n * pow(value - mean, 2) * (value - mean))",
-            "fourths": "sum(n * pow(pow(value - mean, 2), 2))",
+            **_order_statistics(shares),
+            "mean": f"if({is_constant}, min(value), max(try_divide(value_sum, total)))",
+            "squares": f"if({is_constant}, 0D, sum(n * gap * gap))",
+            "cubes": "sum(n * gap * gap * gap)",
+            "fourths": "sum(n * gap * gap * gap * gap)",
         }
         shape = {
             "std": "if(n > 1, sqrt(squares / (n - 1)), NULL)",
             "skew": sample_skew("n", "try_divide(sqrt(n) * cubes, pow(squares, 1.5))", "squares = 0"),
             "kurtosis": sample_kurtosis("n", "try_divide(n * fourths, pow(squares, 2)) - 3", "squares = 0"),
         }
-        summed = self._attach(means, self.by).groupBy(self.by).agg(*aliased(sums))
-        return summed.select(*self.by, "n", "mean", "squares", *aliased(shape))
+        centred = ranked.selectExpr("*", "value - try_divide(value_sum, total) AS gap")
+        return centred.groupBy(self.by).agg(*aliased(sums)).select("*", *aliased(shape)).drop("cubes", "fourths")
 
     def box_stats(self) -> DataFrame:
         """Per group: n, missing, quartiles, the fences low and high, whiskers and the number of outliers."""
@@ -131,6 +124,16 @@ class Distribution:
         return lookup(self._counts.frame, self._counts.summary(per_group), on, spread_by="value")
 
 
+def _order_statistics(shares: Mapping[str, float]) -> dict[str, str]:
+    return {
+        "n": "max(total)",
+        "missing": "sum(if(value IS NULL, n, 0))",
+        "min_value": "min(value)",
+        "max_value": "max(value)",
+        **{name: _interpolated(share) for name, share in shares.items()},
+    }
+
+
 def _interpolated(share: float) -> str:
     """An aggregate over running counts: the value at rank share * (total - 1), counted from 0."""
 

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberlens.functions.sql import aliased, quoted
+from emberlens.functions.sql import aliased, quoted, row_hash
 
 
-def count_copies(df: DataFrame, id_column: str) -> DataFrame:
+def count_copies(df: DataFrame, id_column: str, keep: Collection[str] | None = None) -> DataFrame:
     """One row per set of rows equal in everything but the id, with its lowest id and its ``copies``.
 
     This is an aggregate, not a window, so a stock answer given millions of times shrinks to one row in each
-    input partition before the shuffle. It runs on streams as well.
+    input partition before the shuffle. With ``keep``, only those columns are returned, and the others cross the
+    shuffle as a 128-bit fingerprint.
     """
-    return _collapse(df, df.columns, id_column, "count(*)")
+    kept = [name for name in df.columns if keep is None or name in keep or name == id_column]
+    others = [quoted(name) for name in df.columns if name not in kept]
+    return _collapse(df, kept, id_column, "count(*)", [row_hash(others, seed) for seed in (1, 2) if others])
 
 
 def merge_copies(counted: DataFrame, id_column: str) -> DataFrame:
@@ -24,15 +27,15 @@ def merge_copies(counted: DataFrame, id_column: str) -> DataFrame:
     return _collapse(counted, counted.drop("copies").columns, id_column, "sum(copies)")
 
 
-def _collapse(df: DataFrame, columns: Sequence[str], id_column: str, copies: str) -> DataFrame:
-    answers = [quoted(name) for name in columns if name != id_column]
+def _collapse(df: DataFrame, kept: Sequence[str], id_column: str, copies: str, hashes: Sequence[str] = ()) -> DataFrame:
+    keys = [*map(F.expr, hashes), *(quoted(name) for name in kept if name != id_column)]
     first_and_count = {id_column: f"min({quoted(id_column)})", "copies": copies}
-    return df.groupBy(answers).agg(*aliased(first_and_count)).selectExpr(*map(quoted, columns), "copies")
+    return df.groupBy(keys).agg(*aliased(first_and_count)).selectExpr(*map(quoted, kept), "copies")
 
 
-def keep_first(df: DataFrame, id_column: str) -> DataFrame:
+def keep_first(df: DataFrame, id_column: str, keep: Collection[str] | None = None) -> DataFrame:
     """Drop the rows that repeat one with a lower id."""
-    return count_copies(df, id_column).drop("copies")
+    return count_copies(df, id_column, keep).drop("copies")
 
 
 def keep_latest(df: DataFrame, key: str, version: str) -> DataFrame:

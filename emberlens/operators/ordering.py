@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberlens.functions.sql import aliased
 from emberlens.workspace import Sized, stage
 
 Order = Sequence[Column | str]
@@ -14,44 +15,37 @@ Order = Sequence[Column | str]
 _TOP_ROW_LANES = 256
 
 
-def with_running_total(table: Sized, by: Sequence[str], order: Order, weight: str) -> DataFrame:
-    """Add ``before``, the summed ``weight`` of the group's earlier rows, and the group's ``total``.
+def with_running_total(table: Sized, by: Sequence[str], order: Order, weight: str, **more_sums: str) -> DataFrame:
+    """Add ``before``, the summed ``weight`` of the group's earlier rows, its ``total`` and ``more_sums`` of the group.
 
     ``order`` must not tie within a group. A small table takes a plain window. A large one is cut into
     ranges of the sort order; each range is summed on its own and shifted by the sum of the earlier ranges,
     so no task sees more than one range of a group.
     """
+    sums = {"total": weight, **more_sums}
     if table.is_small:
-        return _windowed_total(table.frame, by, order, weight)
+        return _windowed(table.frame, by, order, weight, sums)
 
     # Range bounds come from a sample, so the ranges are staged for both readers below to agree on them.
     ranged = stage(table.frame.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
-    range_sums = ranged.groupBy(*by, "_range").agg(F.expr(f"sum({weight}) AS _weight"))
+    per_range = ranged.groupBy(*by, "_range").agg(*aliased({f"_{name}": f"sum({sql})" for name, sql in sums.items()}))
     # Joining on a struct lets groups with a null key find their offsets too.
     piece = F.struct(*by, "_range").alias("_piece")
-    offsets = _windowed_total(range_sums, by, ["_range"], "_weight").select(
-        piece, F.col("before").alias("_offset"), "total"
-    )
+    offsets = _windowed(per_range, by, ["_range"], "_total", {name: f"_{name}" for name in sums})
     return (
-        _windowed_total(ranged.select("*", piece), ["_piece"], order, weight)
-        .drop("total")
-        .join(offsets, "_piece")
+        _windowed(ranged.select("*", piece), ["_piece"], order, weight, {})
+        .join(offsets.select(piece, F.col("before").alias("_offset"), *sums), "_piece")
         .withColumn("before", F.expr("before + _offset"))
         .drop("_piece", "_range", "_offset")
     )
 
 
-def _windowed_total(df: DataFrame, by: Sequence[str], order: Order, weight: str) -> DataFrame:
+def _windowed(df: DataFrame, by: Sequence[str], order: Order, weight: str, sums: Mapping[str, str]) -> DataFrame:
     group = Window.partitionBy(*by).orderBy(*order)
-    amount = F.expr(weight)
-    return df.withColumns(
-        {
-            "before": F.sum(amount).over(group.rowsBetween(Window.unboundedPreceding, 0)) - amount,
-            "total": F.sum(amount).over(
-                group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            ),
-        }
-    )
+    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = F.sum(F.expr(weight)).over(so_far) - F.expr(weight)
+    return df.withColumns({"before": before, **{name: F.sum(F.expr(sql)).over(whole) for name, sql in sums.items()}})
 
 
 def with_position(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame:

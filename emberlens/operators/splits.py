@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberlens.functions.sql import Scalar, expressions, literal, mapped
+from emberlens.functions.sql import Scalar, listed, mapped
 from emberlens.schema import RESPONSE_ID
 from emberlens.workspace import collect_bounded, small_frame
 
@@ -19,13 +20,13 @@ SEED = 42
 FOLDS = 5
 HOLDOUT_SHARE = Fraction(1, 5)
 HOLDOUT_FOLD = 0
-# Each fold is cut again into this many parts, for target-encoding training rows without their own label.
-ENCODING_FOLDS = 5
 
 MOST_CLASSES = 100
 # The search for the cut points reads at most about this many counts per pass.
 _COUNTS_PER_PASS = 1 << 14
 
+Target = tuple[int, int]
+
 
 def draw(id_column: str, seed: int) -> str:
     """A row's place in a random order. For one seed the hash maps distinct ids to distinct longs."""
@@ -72,7 +73,6 @@ class StratifiedSplit:
     sizes: Mapping[Scalar, int]
     starts: Mapping[Scalar, Sequence[int]]
     cuts: Mapping[Scalar, Sequence[int]]
-    folds: int
     seed: int
     id_column: str
 
@@ -89,88 +89,78 @@ class StratifiedSplit:
         if folds < 1 or not 0 <= holdout_share < 1:
             raise ValueError("A split needs at least one fold and a holdout share from 0 to below 1.")
         sizes = class_sizes(rows)
-        parts = folds * ENCODING_FOLDS
         starts = {}
         for label, size in sizes.items():
             held_out = int(size * holdout_share)
-            starts[label] = [held_out + (size - held_out) * part // parts for part in range(parts)]
+            starts[label] = [held_out + (size - held_out) * fold // folds for fold in range(folds)]
         draws = rows.selectExpr(f"{class_index(list(sizes))} AS class", f"{draw(id_column, seed)} AS draw")
-        cut_at = _find_cuts(draws, [(i, rank) for i, ranks in enumerate(starts.values()) for rank in ranks])
+        targets = [(i, rank) for i, ranks in enumerate(starts.values()) for rank in ranks]
+        cut_at = _find_cuts(draws, list(sizes.values()), targets)
         cuts = {label: [cut_at[i, rank] for rank in starts[label]] for i, label in enumerate(sizes)}
-        return cls(sizes, starts, cuts, folds, seed, id_column)
+        return cls(sizes, starts, cuts, seed, id_column)
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``fold`` and ``encoding_fold``, both counted from 1, and both 0 in the holdout."""
-        searches = " ".join(
-            f"WHEN {literal(label)} THEN {_count_reached('_draw', cuts)}" for label, cuts in self.cuts.items()
-        )
-        folds = {
-            "fold": f"int((_part + {ENCODING_FOLDS - 1}) div {ENCODING_FOLDS})",
-            "encoding_fold": f"if(_part = 0, 0, (_part - 1) % {ENCODING_FOLDS} + 1)",
-        }
-        return (
-            rows.withColumn("_draw", F.expr(draw(self.id_column, self.seed)))
-            .withColumn("_part", F.expr(f"CASE label {searches} END" if searches else "0"))
-            .withColumns(expressions(folds))
-            .drop("_draw", "_part")
-        )
-
-    def class_sizes_without(self, fold: int) -> dict[Scalar, int]:
-        """The rows of each class that are neither in ``fold`` nor in the holdout."""
-        sizes = {}
-        for label, starts in self.starts.items():
-            bounds = [*starts[::ENCODING_FOLDS], self.sizes[label]]
-            in_fold = 0 if fold == HOLDOUT_FOLD else bounds[fold] - bounds[fold - 1]
-            sizes[label] = bounds[-1] - bounds[0] - in_fold
-        return sizes
-
-
-def _count_reached(value: str, cuts: Sequence[int], passed: int = 0) -> str:
-    """How many of the ascending ``cuts`` are at most ``value``, as a binary search."""
-    if not cuts:
-        return str(passed)
-    middle = len(cuts) // 2
-    below = _count_reached(value, cuts[:middle], passed)
-    above = _count_reached(value, cuts[middle + 1 :], passed + middle + 1)
-    return f"if({value} < {cuts[middle]}L, {below}, {above})"
-
-
-def _find_cuts(draws: DataFrame, targets: Sequence[tuple[int, int]]) -> dict[tuple[int, int], int]:
+        """Add ``fold``, counted from 1; it is ``HOLDOUT_FOLD`` in the holdout."""
+        per_class = ", ".join(f"array({listed(cuts)})" for cuts in self.cuts.values())
+        own_cuts = f"get(cast(array({per_class}) AS array<array<bigint>>), {class_index(list(self.cuts))})"
+        reached = f"filter({own_cuts}, cut -> cut <= {draw(self.id_column, self.seed)})"
+        return rows.withColumn("fold", F.expr(f"array_size({reached})"))
+
+    def class_sizes_in(self, folds: Collection[int]) -> dict[Scalar, int]:
+        """The rows of each class in ``folds`` together."""
+        bounds = {label: [0, *starts, self.sizes[label]] for label, starts in self.starts.items()}
+        return {label: sum(own[fold + 1] - own[fold] for fold in folds) for label, own in bounds.items()}
+
+
+def _find_cuts(draws: DataFrame, sizes: Sequence[int], targets: Sequence[Target]) -> dict[Target, int]:
     """For each (class, rank), a long that exactly ``rank`` draws of the class lie below.
 
     Each pass counts the draws by their next few bits, within the ranges that still hold a target. A target
-    is settled once it is the first row of its range. Draws are uniform, so a trillion rows take six passes.
+    is settled once it is the first row of its range. Draws are uniform, so a trillion rows take five passes.
     """
     cuts = {}
-    searching = {target: (0, target[1]) for target in targets}
+    searching = {target: _Search(prefix=0, rows=sizes[target[0]], rank=target[1]) for target in targets}
     low_bits = 64
     while searching:
-        ranges = {(target[0], prefix) for target, (prefix, _) in searching.items()}
-        candidates = draws
-        if low_bits < 64:
-            wanted = F.broadcast(small_frame(draws.sparkSession, ranges, "class int, prefix bigint"))
-            with_prefix = draws.withColumn("prefix", F.shiftright("draw", low_bits))
-            candidates = with_prefix.join(wanted, ["class", "prefix"], "left_semi")
         if low_bits == 0:
             raise ValueError("A stratified split needs unique ids.")
-        step = min(low_bits, max(4, (_COUNTS_PER_PASS // len(ranges)).bit_length() - 1))
-        is_first_pass, low_bits = low_bits == 64, low_bits - step
-        counts = candidates.groupBy("class", F.shiftright("draw", low_bits)).count().toArrow()
-
-        prefixes, sizes = {key: [] for key in ranges}, {key: [] for key in ranges}
-        for index, prefix, size in sorted(zip(*counts.to_pydict().values(), strict=True)):
-            parent = (index, 0 if is_first_pass else prefix >> step)
-            prefixes[parent].append(prefix)
-            sizes[parent].append(size)
-        first_ranks = {key: [0, *accumulate(sizes[key])] for key in ranges}
+        ranges = {(target[0], search.prefix): search.rows for target, search in searching.items()}
+        step = max(4, (_COUNTS_PER_PASS // len(ranges)).bit_length() - 1)
+        next_bits = 0 if sum(ranges.values()) <= _COUNTS_PER_PASS else max(0, low_bits - step)
+        pieces = _count_pieces(draws, ranges, low_bits, next_bits)
+        low_bits = next_bits
 
         narrowed = {}
-        for target, (prefix, rank) in searching.items():
-            parent = (target[0], prefix)
-            place = bisect_right(first_ranks[parent], rank) - 1
-            if rank == first_ranks[parent][place]:
-                cuts[target] = prefixes[parent][place] << low_bits
+        for target, search in searching.items():
+            prefixes, counts = zip(*pieces[target[0], search.prefix], strict=True)
+            first_ranks = [0, *accumulate(counts)]
+            place = bisect_right(first_ranks, search.rank) - 1
+            if search.rank == first_ranks[place]:
+                cuts[target] = prefixes[place] << low_bits
             else:
-                narrowed[target] = (prefixes[parent][place], rank - first_ranks[parent][place])
+                narrowed[target] = _Search(prefixes[place], counts[place], search.rank - first_ranks[place])
         searching = narrowed
     return cuts
+
+
+class _Search(NamedTuple):
+    """A cut lies at ``rank`` among the ``rows`` draws that start with the bits ``prefix``."""
+
+    prefix: int
+    rows: int
+    rank: int
+
+
+def _count_pieces(
+    draws: DataFrame, ranges: Collection[tuple[int, int]], low_bits: int, next_bits: int
+) -> dict[tuple[int, int], list[tuple[int, int]]]:
+    """For each (class, prefix) of ``ranges``, the longer prefixes within it and their rows, in order."""
+    within = draws.withColumn("prefix", F.shiftright("draw", low_bits) if low_bits < 64 else F.lit(0))
+    if low_bits < 64:
+        wanted = small_frame(draws.sparkSession, ranges, "class int, prefix bigint")
+        within = within.join(F.broadcast(wanted), ["class", "prefix"], "left_semi")
+    counts = within.groupBy("class", "prefix", F.shiftright("draw", next_bits)).count().toArrow()
+    pieces = {key: [] for key in ranges}
+    for index, prefix, longer_prefix, rows in sorted(zip(*counts.to_pydict().values(), strict=True)):
+        pieces[index, prefix].append((longer_prefix, rows))
+    return pieces

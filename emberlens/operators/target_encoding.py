@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from emberlens.functions.sql import Scalar, aliased, literal, total
 from emberlens.operators.reshape import melt, name_places
 
+ENCODING_FOLDS = 5
+"""Training rows are dealt into this many folds, and each is encoded from the others."""
+
 WHOLE = 0
 """The ``encoding_fold`` of encodings learned from all fitted rows, for rows that were not fitted."""
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import batched
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlens.functions.display import short_label
@@ -18,7 +18,7 @@ from emberlens.operators.distribution import Distribution
 from emberlens.operators.ordering import top_rows
 from emberlens.schema import INPUT_CATEGORICALS, LEVEL_COLUMN, NUMERIC_ANSWERS, RESPONSE_ID
 from emberlens.sources.csv_files import export_csv
-from emberlens.workspace import collect_bounded, small_frame
+from emberlens.workspace import collect_bounded, small_frame, stage
 
 HISTOGRAM_BINS = 40
 PREVIEW_ROWS = 200
@@ -39,6 +39,11 @@ HEAT_MAP_COLUMNS = (
     "stress_score",
 )
 
+# The settings of a view that filter, and the answers they apply to.
+LIST_FILTERS = {"countries": "country", "job_roles": "job_role", "work_modes": "work_mode"}
+RANGE_FILTERS = {"age_range": "age", "hours_range": "work_hours_per_week"}
+
+_LONGEST_SHORT_LIST = 10
 _MOST_VIEWS = 2_000
 # More conditions than this in one projection outgrow what the JVM compiles to native code.
 _VIEWS_PER_SCAN = 32
@@ -61,20 +66,35 @@ class View:
     box_column: str | None = None
     download: bool | None = None
 
-    def condition(self) -> str:
-        """The view's filter in a form that Parquet scans can evaluate."""
-        choices = {"country": self.countries, "job_role": self.job_roles, "work_mode": self.work_modes}
-        ranges = {"age": self.age_range, "work_hours_per_week": self.hours_range}
+    @classmethod
+    def enclosing(cls, views: Sequence[View]) -> View:
+        """The narrowest view that matches whatever one of ``views`` matches."""
+        widest = {}
+        for setting in LIST_FILTERS:
+            lists = [getattr(view, setting) for view in views]
+            widest[setting] = None if None in lists else [value for chosen in lists for value in chosen]
+        for setting in RANGE_FILTERS:
+            lows, highs = zip(*(getattr(view, setting) or (None, None) for view in views), strict=True)
+            widest[setting] = (None if None in lows else min(lows), None if None in highs else max(highs))
+        return cls(views[0].view_id, **widest)
+
+    def condition(self, for_scan: bool = False) -> str:
+        """The view's filter. Parquet scans understand IN, but a short IN list compiles to several times the code."""
         tests = []
-        for column, bounds in ranges.items():
-            for comparison, bound in zip((">=", "<="), bounds or (None, None), strict=True):
+        for setting, column in RANGE_FILTERS.items():
+            for comparison, bound in zip((">=", "<="), getattr(self, setting) or (None, None), strict=True):
                 if bound is not None:
                     tests.append(f"{column} {comparison} {int(bound)}")
-        for column, chosen in choices.items():
-            if chosen is not None:
+        for setting, column in LIST_FILTERS.items():
+            if (chosen := getattr(self, setting)) is not None:
                 values = sorted(set(chosen) - {None})
-                tests.append(f"{column} IN ({listed(values)})" if values else "false")
-        return f"({' AND '.join(tests or ['true'])})"
+                if not values:
+                    return "false"
+                if for_scan or len(values) > _LONGEST_SHORT_LIST:
+                    tests.append(f"{column} IN ({listed(values)})")
+                else:
+                    tests.append(f"array_contains(array({listed(values)}), {column})")
+        return " AND ".join(tests or ["true"])
 
 
 def load_views(saved: DataFrame) -> list[View]:
@@ -92,7 +112,7 @@ class ExplorePage:
 
     def matches(self) -> DataFrame:
         """The responses once for each ``view_id`` that they match."""
-        return self._matching({view.view_id: view.condition() for view in self.views})
+        return self._matching(self.views)
 
     def level_distribution(self) -> DataFrame:
         counts = level_counts(self.matches(), self._view_ids())
@@ -121,32 +141,26 @@ class ExplorePage:
     def preview(self, rows: int = PREVIEW_ROWS) -> DataFrame:
         """The first matches of each view.
 
-        A scan of the filter columns finds each view's last id. Whole rows are then fetched with that id as a
-        pushed-down bound, which skips nearly all of a table that was written roughly in id order.
+        A scan of the filter columns finds their ids. Whole rows are then fetched with the last of these as a
+        pushed-down bound, which skips most of a table that was written roughly in id order.
         """
-        first_ids = top_rows(self.matches().select("view_id", RESPONSE_ID), ["view_id"], [RESPONSE_ID], rows)
-        last_ids = dict(first_ids.groupBy("view_id").agg(F.max(RESPONSE_ID)).collect())
-        shown = self._matching(
-            {
-                view.view_id: f"({RESPONSE_ID} <= {last_ids[view.view_id]} AND {view.condition()})"
-                for view in self.views
-                if view.view_id in last_ids
-            }
-        )
-        position = F.row_number().over(Window.partitionBy("view_id").orderBy(RESPONSE_ID))
-        return shown.select("view_id", position.alias("position"), *self.responses.columns)
+        ids = self.matches().select("view_id", RESPONSE_ID)
+        first_ids = stage(top_rows(ids, ["view_id"], [RESPONSE_ID], rows))
+        [last_id] = first_ids.agg(F.max(RESPONSE_ID)).first()
+        early = self.responses.where(F.col(RESPONSE_ID) <= F.lit(last_id))
+        return early.join(F.broadcast(first_ids), RESPONSE_ID).select("view_id", "position", *self.responses.columns)
 
     def export(self, path: str) -> DataFrame:
         """Write a CSV folder for each view that asks for a download, and return what the files hold."""
-        wanted = {view.view_id: view.condition() for view in self.views if view.download}
-        return export_csv(self._matching(wanted), path, "view_id", list(wanted))
+        wanted = [view for view in self.views if view.download]
+        return export_csv(self._matching(wanted), path, "view_id", [view.view_id for view in wanted])
 
-    def _matching(self, conditions: Mapping[int, str]) -> DataFrame:
+    def _matching(self, views: Sequence[View]) -> DataFrame:
         scans = []
-        for some in batched(conditions.items(), _VIEWS_PER_SCAN):
-            ids = ", ".join(f"if({condition}, bigint({view_id}), NULL)" for view_id, condition in some)
+        for some in batched(views, _VIEWS_PER_SCAN):
+            ids = ", ".join(f"if({view.condition()}, bigint({view.view_id}), NULL)" for view in some)
             scans.append(
-                self.responses.where(" OR ".join(condition for _, condition in some))
+                self.responses.where(View.enclosing(some).condition(for_scan=True))
                 .selectExpr(f"explode(array({ids})) AS view_id", "*")
                 .where("view_id IS NOT NULL")
             )
@@ -166,8 +180,8 @@ class ExplorePage:
             for column, views in views_of.items()
         )
         value = f"cast({f'CASE {branches} END' if branches else 'NULL'} AS {kind}) AS value"
-        conditions = {view.view_id: view.condition() for views in views_of.values() for view in views}
-        return self._matching(conditions).selectExpr("view_id", LEVEL_COLUMN, value)
+        choosing = [view for views in views_of.values() for view in views]
+        return self._matching(choosing).selectExpr("view_id", LEVEL_COLUMN, value)
 
     def _distribution(self, setting: str, default: str, by_label: bool) -> Distribution:
         by = ["view_id", LEVEL_COLUMN] if by_label else ["view_id"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,14 +26,17 @@ def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return incomplete_columns(read_responses(spark, data_dir))
 
 
-def dedup_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop the responses that repeat an earlier one in everything but the id."""
-    return keep_first(read_responses(spark, data_dir), RESPONSE_ID)
+def dedup_responses(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Drop the responses that repeat an earlier one in everything but the id.
+
+    Naming the ``columns`` that are needed afterwards makes the shuffle narrower; all answers are still compared.
+    """
+    return keep_first(read_responses(spark, data_dir), RESPONSE_ID, columns)
 
 
 def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact quartiles and outlier fences of the fence columns, and how many values fall outside."""
-    boxes = Distribution.of_columns(dedup_responses(spark, data_dir), FENCE_COLUMNS).box_stats()
+    boxes = Distribution.of_columns(dedup_responses(spark, data_dir, FENCE_COLUMNS), FENCE_COLUMNS).box_stats()
     share = "try_divide(outliers, n + missing) AS outlier_share"
     return boxes.selectExpr("column_name", "q1", "q3", "low", "high", "outliers", share)
 

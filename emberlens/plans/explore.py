@@ -6,13 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberlens.operators.ordering import with_position
 from emberlens.operators.reshape import value_counts
-from emberlens.operators.views import ExplorePage, load_views
+from emberlens.operators.views import LIST_FILTERS, RANGE_FILTERS, ExplorePage, load_views
 from emberlens.sources.tables import publish_all, read_responses, read_table
 from emberlens.workspace import output_folder
 
-LIST_FILTERS = ("country", "job_role", "work_mode")
-SLIDER_FILTERS = ("age", "work_hours_per_week")
-
 
 def _page(spark: SparkSession, data_dir: str) -> ExplorePage:
     views = load_views(read_table(spark, data_dir, "explore_views"))
@@ -22,10 +19,10 @@ def _page(spark: SparkSession, data_dir: str) -> ExplorePage:
 def explore_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the filter controls: every selectable value in order, and the bounds of the sliders."""
     responses = read_responses(spark, data_dir)
-    values = value_counts(responses, LIST_FILTERS, "string").selectExpr("column_name", "value AS option")
-    options = with_position(values.dropna(), ["column_name"], ["option"])
+    values = value_counts(responses, list(LIST_FILTERS.values()), "string").dropna()
+    options = with_position(values.selectExpr("column_name", "value AS option"), ["column_name"], ["option"])
     ends = ", ".join(
-        f"struct('{name}', 1L, min({name})), struct('{name}', 2L, max({name}))" for name in SLIDER_FILTERS
+        f"struct('{name}', 1L, min({name})), struct('{name}', 2L, max({name}))" for name in RANGE_FILTERS.values()
     )
     bounds = responses.selectExpr(f"inline(array({ends})) AS (column_name, position, bound)")
     controls = options.unionByName(bounds, allowMissingColumns=True)

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from emberlens.operators.views import HEAT_MAP_COLUMNS
-from emberlens.plans.explore import LIST_FILTERS, SLIDER_FILTERS
 from emberlens.plans.shared_sql import RESPONSES, all_cells, box_stats, cells, each
 from emberlens.schema import INPUT_CATEGORICALS, LEVELS, NUMERIC_ANSWERS, TABLES
 
@@ -26,7 +25,8 @@ _MATCHES = f"""{RESPONSES},
 def _chosen(setting: str, default: str, columns: Sequence[str], kind: str, needed: str = "burnout_level") -> str:
     return f"""{_MATCHES},
         chosen AS (
-            SELECT view_id, burnout_level, value FROM {cells("matches", columns, kind)} JOIN explore_views USING (view_id)
+            SELECT view_id, burnout_level, value
+            FROM {cells("matches", columns, kind)} JOIN explore_views USING (view_id)
             WHERE column_name = coalesce({setting}, '{default}') AND value IS NOT NULL AND {needed} IS NOT NULL)"""
 
 
@@ -46,10 +46,11 @@ def _histogram(by: str, needed: str) -> str:
 EXPLORE_FILTER_OPTIONS = f"""
     SELECT column_name, row_number() OVER (PARTITION BY column_name ORDER BY value) AS position, value AS option,
         NULL::BIGINT AS bound
-    FROM {cells("survey_responses", LIST_FILTERS, "VARCHAR")} WHERE value IS NOT NULL GROUP BY column_name, value
+    FROM {cells("survey_responses", ("country", "job_role", "work_mode"), "VARCHAR")}
+    WHERE value IS NOT NULL GROUP BY column_name, value
     UNION ALL
     SELECT column_name, unnest([1, 2]), NULL, unnest([min(value), max(value)])
-    FROM {all_cells("survey_responses", SLIDER_FILTERS, "BIGINT")} GROUP BY column_name"""
+    FROM {all_cells("survey_responses", ("age", "work_hours_per_week"), "BIGINT")} GROUP BY column_name"""
 
 EXPLORE_PAGE_REFRESH = f"""
     WITH {_MATCHES}

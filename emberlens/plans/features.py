@@ -13,7 +13,7 @@ from emberlens.learning.preprocessing import Preprocessor
 from emberlens.operators.cleaning import CleanedResponses, labelled
 from emberlens.operators.feature_selection import ALL_INPUTS, ModelInputs, choose_inputs
 from emberlens.operators.splits import SEED, StratifiedSplit
-from emberlens.operators.target_encoding import WHOLE
+from emberlens.operators.target_encoding import ENCODING_FOLDS, WHOLE
 from emberlens.schema import (
     FORM,
     INPUT_NUMERICS,
@@ -59,14 +59,14 @@ def impute_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     learned = Preprocessor.fit(read_responses(spark, data_dir), ModelInputs(INPUT_NUMERICS, MODEL_CATEGORICALS))
     numbers = {name: learned.scalings[name].imputed(name) for name in INPUT_NUMERICS}
     texts = {name: learned.categories.imputed(name) for name in MODEL_CATEGORICALS}
-    return read_requests(spark, data_dir).select(REQUEST_ID, *aliased(numbers | texts))
+    return read_requests(spark, data_dir, numbers | texts).select(REQUEST_ID, *aliased(numbers | texts))
 
 
 def standardize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the numeric answers of submitted forms into z-scores against the responses."""
     learned = Preprocessor.fit(read_responses(spark, data_dir), ModelInputs(numeric=INPUT_NUMERICS))
     z_scores = {name: learned.scalings[name].z_score(name) for name in INPUT_NUMERICS}
-    return read_requests(spark, data_dir).select(REQUEST_ID, *aliased(z_scores))
+    return read_requests(spark, data_dir, INPUT_NUMERICS).select(REQUEST_ID, *aliased(z_scores))
 
 
 def one_hot_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -79,7 +79,7 @@ def one_hot_requests(spark: SparkSession, data_dir: str, output_dir: str | None
     folder = output_folder(spark, "one_hot_requests", output_dir)
     publish_document(spark, dict(learned.slots), folder, "category_order")
     slots = {f"{name}_slots": learned.one_hot(name) for name in ONE_HOT_COLUMNS}
-    return read_requests(spark, data_dir).select(REQUEST_ID, *aliased(slots))
+    return read_requests(spark, data_dir, ONE_HOT_COLUMNS).select(REQUEST_ID, *aliased(slots))
 
 
 def target_encoding_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,9 +100,10 @@ def target_encoding_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_encode_out_of_fold(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Target-encode the labelled responses so that no row's encoding has seen its own label."""
     rows = labelled(read_responses(spark, data_dir))
-    rows = StratifiedSplit.fit(rows, holdout_share=Fraction(0), folds=1, seed=seed).assign(rows)
+    split = StratifiedSplit.fit(rows, holdout_share=Fraction(0), folds=ENCODING_FOLDS, seed=seed)
+    rows = split.assign(rows).withColumnRenamed("fold", "encoding_fold")
     learned = Preprocessor.fit(rows, ModelInputs(categorical=TARGET_ENCODED_COLUMNS), MODEL_LEVELS).categories
-    return learned.with_encodings(rows, TARGET_ENCODED_COLUMNS, RESPONSE_ID).selectExpr(
+    return learned.with_encodings(rows, TARGET_ENCODED_COLUMNS, RESPONSE_ID, without_fold="encoding_fold").selectExpr(
         RESPONSE_ID, "label", "encoding_fold AS fold", *(f"{name}_enc" for name in TARGET_ENCODED_COLUMNS)
     )
 

@@ -94,7 +94,7 @@ def _level_balance(distinct: DataFrame) -> DataFrame:
 
 def level_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the deduplicated responses divide among the four burnout levels."""
-    return _level_balance(dedup_responses(spark, data_dir))
+    return _level_balance(dedup_responses(spark, data_dir, [LEVEL_COLUMN]))
 
 
 def _category_counts(distinct: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def _category_counts(distinct: DataFrame) -> DataFrame:
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and rank every value of gender, work mode, seniority and company size."""
-    return _category_counts(dedup_responses(spark, data_dir))
+    return _category_counts(dedup_responses(spark, data_dir, COUNTED_COLUMNS))
 
 
 def _histograms(distinct: DataFrame) -> DataFrame:
@@ -123,7 +123,7 @@ def _correlations(distinct: DataFrame) -> DataFrame:
 
 def correlation_lower_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate twelve key answers of the deduplicated responses, each pair once."""
-    return _correlations(dedup_responses(spark, data_dir))
+    return _correlations(dedup_responses(spark, data_dir, CORRELATED_COLUMNS))
 
 
 def _boxes(rows: DataFrame, *by: str) -> DataFrame:

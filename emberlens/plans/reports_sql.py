@@ -29,7 +29,8 @@ def _member(value: str, name: str) -> str:
 
 REPORTS = """
     reports AS (
-        FROM (SELECT report_id, try_cast(body AS JSON) AS report FROM run_reports) WHERE json_type(report) = 'OBJECT')"""
+        FROM (SELECT report_id, try_cast(body AS JSON) AS report FROM run_reports)
+        WHERE json_type(report) = 'OBJECT')"""
 
 _FOLDS = f"""
     folds AS (

@@ -51,8 +51,7 @@ def stratified_holdout(spark: SparkSession, data_dir: str, seed: int = SEED) ->
 def stratified_folds(spark: SparkSession, data_dir: str, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Deal the labelled responses into random folds whose sizes differ by at most one row per level."""
     rows = _labels(spark, data_dir)
-    split = StratifiedSplit.fit(rows, holdout_share=Fraction(0), folds=folds, seed=seed)
-    return split.assign(rows).drop("encoding_fold")
+    return StratifiedSplit.fit(rows, holdout_share=Fraction(0), folds=folds, seed=seed).assign(rows)
 
 
 def approx_stable_holdout(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:

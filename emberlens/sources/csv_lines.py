@@ -24,13 +24,18 @@ def _with_fields(lines: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame, columns: Columns = RESPONSES, key: str = RESPONSE_ID) -> DataFrame:
     """Add the typed ``columns`` to each data line, and the ``reason`` and ``column_name`` of its first fault."""
-    fields = {name: f"get(fields, {index})" for index, name in enumerate(columns)}
-    values = ", ".join(f"{typed(fields[name], kind)} AS {name}" for name, kind in columns.items())
-    first_bad_number = " ".join(
-        f"WHEN {name} IS NULL AND NOT {is_missing(fields[name])} THEN {literal(name)}"
-        for name, kind in columns.items()
-        if kind != "string"
+    places = {kind: [i for i, own in enumerate(columns.values()) if own == kind] for kind in columns.values()}
+    # A loop per type keeps the generated code small enough for the JVM to compile.
+    by_type = ", ".join(
+        f"transform(array({listed(own)}), place -> {typed('get(fields, place)', kind)}) AS as_{kind}"
+        for kind, own in places.items()
     )
+    values = [f"as_{kind}[{places[kind].index(i)}] AS {name}" for i, (name, kind) in enumerate(columns.items())]
+    bad_places = ", ".join(
+        f"filter(array({listed(own)}), (place, i) -> as_{kind}[i] IS NULL AND NOT {is_missing('get(fields, place)')})"
+        for kind, own in places.items()
+    )
+    first_bad_number = f"get(array({listed(columns)}), array_min(concat({bad_places})))"
     fault = f"""
         CASE WHEN fields IS NULL THEN ('quoting', NULL)
              WHEN size(fields) != {len(columns)} THEN ('field_count', NULL)
@@ -39,8 +44,8 @@ def parse_lines(lines: DataFrame, columns: Columns = RESPONSES, key: str = RESPO
         END"""
     return (
         _with_fields(lines)
-        .selectExpr("*", f"inline_outer(array(struct({values})))")
-        .selectExpr("*", f"CASE {first_bad_number} END AS bad_number")
+        .selectExpr("*", f"inline_outer(array(struct({by_type})))")
+        .selectExpr("*", *values, f"{first_bad_number} AS bad_number")
         .selectExpr(*lines.columns, *columns, f"inline_outer(array({fault})) AS (reason, column_name)")
     )
 

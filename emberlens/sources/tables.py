@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from emberlens.functions.sql import finite, quoted
-from emberlens.schema import REQUEST_ID, TABLES, Columns
+from emberlens.schema import FORM, REQUEST_ID, TABLES, Columns
 from emberlens.sources import files
 from emberlens.sources.csv_files import read_csv
 from emberlens.workspace import concurrently
@@ -65,9 +65,18 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "survey_responses")
 
 
-def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The submitted prediction forms, each once: rows that share an id are re-sends of one form."""
-    return read_table(spark, data_dir, "risk_requests").dropDuplicates([REQUEST_ID])
+def read_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prediction forms as they arrived.
+
+    A re-send is an exact copy, and so is any row-wise result of it. A job with a narrow result therefore applies
+    ``distinct`` to that, and the forms themselves are never shuffled.
+    """
+    return read_table(spark, data_dir, "risk_requests")
+
+
+def read_requests(spark: SparkSession, data_dir: str, columns: Iterable[str] = FORM) -> DataFrame:
+    """The id and the ``columns`` of the submitted forms, each form once."""
+    return read_submissions(spark, data_dir).selectExpr(REQUEST_ID, *columns).distinct()
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def stream_ingest_csv(
             responses.add(latest(accepted_rows(parsed)), batch)
             quarantine.add(rejected_lines(parsed), batch)
 
-    run_stream(lines, "append", write_batch, folder, pace)
+    run_stream(spark, lines.writeStream.foreachBatch(write_batch), folder, pace)
     return responses.read()
 
 
@@ -73,7 +73,8 @@ def stream_dedup_responses(
     folder = output_folder(spark, "stream_dedup_responses", output_dir)
     empty = count_copies(without_rows(responses), RESPONSE_ID)
     table = MergeTable(f"{folder}/distinct_responses", empty, lambda rows: merge_copies(rows, RESPONSE_ID))
-    run_stream(responses, "append", lambda rows, batch: table.add(count_copies(rows, RESPONSE_ID), batch), folder, pace)
+    writer = responses.writeStream.foreachBatch(lambda rows, batch: table.add(count_copies(rows, RESPONSE_ID), batch))
+    run_stream(spark, writer, folder, pace)
     return table.read().select(RESPONSE_ID, LEVEL_COLUMN, "copies")
 
 
@@ -116,20 +117,15 @@ def stream_score_requests(
     """Score forms with the stored ensemble as they arrive, and append each once to ``scores``."""
     model = StoredModel.load(spark, data_dir)
     fences = typical_ranges(read_responses(spark, data_dir))
-    requests = read_stream(spark, data_dir, "risk_requests", pace).dropDuplicates([REQUEST_ID])
-    folder = output_folder(spark, "stream_score_requests", output_dir)
-
-    def scored(forms: DataFrame) -> DataFrame:
-        return model.score(forms, REQUEST_ID).selectExpr(
-            *(REQUEST_ID, "submitted_at", *PROBABILITY_COLUMNS, "predicted", "risk_score"),
-            f"{fences.flag_count()} AS warning_count",
-        )
-
-    scores = AppendTable(table_path(folder, "scores"), scored(without_rows(requests)))
-    run_stream(
-        requests, "append", lambda forms, batch: scores.add(scored(forms), batch), folder, pace, has_large_state=True
+    scores = model.score(read_stream(spark, data_dir, "risk_requests", pace)).selectExpr(
+        *(REQUEST_ID, "submitted_at", *PROBABILITY_COLUMNS, "predicted", "risk_score"),
+        f"{fences.flag_count()} AS warning_count",
     )
-    return scores.read()
+    folder = output_folder(spark, "stream_score_requests", output_dir)
+    path = table_path(folder, "scores")
+    writer = scores.dropDuplicates([REQUEST_ID]).writeStream.format("parquet").option("path", path)
+    run_stream(spark, writer, folder, pace, has_large_state=True)
+    return spark.read.schema(scores.schema).parquet(path)
 
 
 def stream_daily_warnings(
@@ -183,5 +179,6 @@ def stream_vote_confusion(
             completed.count()
             counts.add(cells(completed), batch)
 
-    run_stream(votes, "update", write_batch, folder, pace, has_large_state=True)
+    writer = votes.writeStream.outputMode("update").foreachBatch(write_batch)
+    run_stream(spark, writer, folder, pace, has_large_state=True)
     return counts.read()

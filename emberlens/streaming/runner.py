@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from emberlens.schema import TABLES, ddl
 from emberlens.sources import files
@@ -41,21 +42,15 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> Da
 
 
 def run_stream(
-    stream: DataFrame,
-    output_mode: str,
-    write_batch: Callable[[DataFrame, int], object],
-    folder: str,
-    pace: Pace,
-    has_large_state: bool = False,
+    spark: SparkSession, writer: DataStreamWriter, folder: str, pace: Pace, has_large_state: bool = False
 ) -> None:
-    """Feed the stream's batches to ``write_batch``, going on from where the last run into ``folder`` stopped.
+    """Run a query, going on from where the last run into ``folder`` stopped.
 
-    After a failure the last batch comes again under the same number, so ``write_batch`` must be idempotent.
+    After a failure the last batch comes again under the same number, so the sink must be idempotent.
     """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(**trigger)
-    with _defaults(stream.sparkSession, _LARGE_STATE if has_large_state else {}):
-        query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
+    with _defaults(spark, _LARGE_STATE if has_large_state else {}):
+        query = writer.trigger(**trigger).option("checkpointLocation", f"{folder}/checkpoint").start()
     try:
         query.awaitTermination()
     finally:
@@ -72,11 +67,8 @@ def keep_summary(
 ) -> DataFrame:
     """Rewrite the small table ``name`` with ``finish`` of the whole aggregate after every batch, and return it."""
     spark = aggregated.sparkSession
-
-    def rewrite(state: DataFrame, batch: int) -> None:
-        publish(finish(state), folder, name)
-
-    run_stream(aggregated, "complete", rewrite, folder, pace, has_large_state)
+    writer = aggregated.writeStream.foreachBatch(lambda state, _: publish(finish(state), folder, name))
+    run_stream(spark, writer.outputMode("complete"), folder, pace, has_large_state)
     if files.exists(spark, table_path(folder, name)):
         return read_published(spark, folder, name)
     return publish(finish(without_rows(aggregated)), folder, name)

@@ -14,13 +14,12 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import StructType
 
-from emberlens.functions.sql import quoted
 from emberlens.sources import files
 
 SMALL_TABLE_SETTING = "spark.emberlens.smallTableBytes"
-_DEFAULT_SMALL_TABLE_BYTES = 64 << 20
+_DEFAULT_SMALL_TABLE_BYTES = 32 << 20
 _CONCURRENT_JOBS = 8
 
 
@@ -51,11 +50,15 @@ def stage(df: DataFrame) -> DataFrame:
     Unlike a cache, the table survives lost executors, and later passes read only the columns they need.
     It is removed when the application ends.
     """
+    return _write_stage(df)[0]
+
+
+def _write_stage(df: DataFrame, **options: str) -> tuple[DataFrame, str]:
     spark = df.sparkSession
     path = _new_folder(spark, "stage")
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     files.remove_at_exit(spark, path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
 
 
 @contextmanager
@@ -107,22 +110,12 @@ class Sized:
     frame: DataFrame
     is_small: bool
 
-    @classmethod
-    def measure(cls, df: DataFrame) -> Sized:
-        """Add up the bytes of ``df`` in Spark's row format. Array columns must hold numbers."""
-        parts = [str(8 * (len(df.schema) + 1))]
-        for field in df.schema:
-            if isinstance(field.dataType, StringType):
-                parts.append(f"coalesce(octet_length({quoted(field.name)}), 0)")
-            elif isinstance(field.dataType, ArrayType):
-                parts.append(f"8 * (2 + coalesce(array_size({quoted(field.name)}), 0))")
-        [[size]] = df.selectExpr(f"coalesce(sum({' + '.join(parts)}), 0)").collect()
-        limit = int(df.sparkSession.conf.get(SMALL_TABLE_SETTING, str(_DEFAULT_SMALL_TABLE_BYTES)))
-        return cls(df, size <= limit)
-
     @classmethod
     def staged(cls, df: DataFrame) -> Sized:
-        return cls.measure(stage(df))
+        """Stage ``df`` without compression or dictionaries, so that its files are as large as its values."""
+        frame, path = _write_stage(df, **{"compression": "none", "parquet.enable.dictionary": "false"})
+        limit = int(df.sparkSession.conf.get(SMALL_TABLE_SETTING, str(_DEFAULT_SMALL_TABLE_BYTES)))
+        return cls(frame, files.size_in_bytes(df.sparkSession, path) <= limit)
 
     def summary(self, df: DataFrame) -> Sized:
         """Size a table that was reduced from this one; only the summary of a large table is measured."""

@@ -37,6 +37,11 @@ def spark_at_scale(spark):
     return session
 
 
+@pytest.fixture(params=["spark", "spark_at_scale"])
+def session(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -103,10 +103,8 @@ def odd_requests():
     generator, midnight = random.Random(2), datetime(2025, 9, 2, tzinfo=UTC)
     forms = [_with_gaps(response(number), generator) for number in range(60)]
     forms += [{}, response(1, salary_usd=10**18, stress_score=1e6), response(2, country="Nowhere", gender="New")]
-    rows = [
-        form | {"request_id": number, "submitted_at": midnight + timedelta(hours=number % 5 * 12, microseconds=-number % 3 - 1)}
-        for number, form in enumerate(forms)
-    ]
+    times = [midnight + timedelta(hours=n % 5 * 12, microseconds=n % 3 - 1) for n in range(len(forms))]
+    rows = [form | {"request_id": number, "submitted_at": times[number]} for number, form in enumerate(forms)]
     return [*rows, *[rows[3]] * 30, rows[0]]
 
 
@@ -134,12 +132,13 @@ def odd_lines():
 
 
 def odd_cases():
-    generator = random.Random(3)
-    labels = (*LEVELS, *LEVELS, None, "severe")
+    """Run 1 holds most cases; run 2 has no folds, run 3 no holdout, and run 4 only two levels."""
+    pick = random.Random(3).choice
+    labels = {1: (*LEVELS, *LEVELS, None, "severe"), 2: LEVELS, 3: LEVELS, 4: LEVELS[:2]}
     folds = {1: range(6), 2: [0], 3: range(1, 4), 4: range(2)}
     return [
-        {"case_id": case, "run_id": run, "fold": generator.choice(folds[run]), "actual": generator.choice(labels[: 10 // run])}
-        for case, run in enumerate(generator.choices(list(folds), weights=(6, 1, 1, 1), k=150))
+        {"case_id": case, "run_id": run, "fold": pick(folds[run]), "actual": pick(labels[run])}
+        for case, run in enumerate([1] * 100 + [2, 3, 4] * 17)
     ]
 
 
@@ -147,7 +146,7 @@ def odd_scores():
     generator = random.Random(4)
     values = (0.1, 0.2, 0.3, 0.4) * 25 + (None, nan, inf)
     rows = [
-        {"case_id": case, "member": member} | dict(zip(PROBABILITY_COLUMNS, generator.choices(values, k=4), strict=True))
+        {"case_id": case, "member": member} | {name: generator.choice(values) for name in PROBABILITY_COLUMNS}
         for member in (*MEMBERS, "forest", "Logistic")
         for case in range(160)
         if generator.random() < 0.95
@@ -201,7 +200,8 @@ def odd_reports():
         {"accuracy": None, "Accuracy": 0.1, "cv_mean": None},
     ]
     bodies = [json.dumps(tidy | variation, indent=2) for variation in variations]
-    bodies += [None, "", "{}", "[]", "null", "5", bodies[0][:200], bodies[0] + "}", bodies[0] + ", 1", f" {bodies[1]}\n"]
+    bodies += [None, "", "{}", "[]", "null", "5"]
+    bodies += [bodies[0][:200], bodies[0] + "}", bodies[0] + ", 1", f" {bodies[1]}\n"]
     return [{"report_id": number, "body": body} for number, body in enumerate(bodies)]
 
 
@@ -226,6 +226,7 @@ def odd_terms():
         *({"feature": name} for name in ("intercept", "stress_score", "stress_score", "log_team_size", "overworked")),
         *({"feature": name} for name in ("country", "seniority_level", "phq9_score", "Age")),
         *({"feature": "job_role", "category": text} for text in ("Tester", "Tester", *AWKWARD_TEXTS[:8])),
+        *({"feature": "country", "category": name} for name in ("Mu", *(f"Land {n}" for n in range(70)))),
         {"feature": "age", "category": "30"},
         {"feature": "gender", "category": "Male", "threshold": 1.0},
         {"feature": "gender", "threshold": 1.0},
@@ -234,7 +235,7 @@ def odd_terms():
         {"feature": "age", "w_low": inf},
     ]
     rows = [
-        {"member": member, "fill": generator.random()} | {name: generator.gauss(0, 0.3) for name in WEIGHT_COLUMNS} | term
+        {"member": member} | {name: generator.gauss(0, 0.3) for name in ("fill", *WEIGHT_COLUMNS)} | term
         for member in MEMBERS[:2]
         for term in terms
     ]
