@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from emberlens.functions.sql import finite, listed
 
-# What survey tools write in place of an answer.
+# What exporting tools write in place of an answer.
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 
 # Possessive quantifiers keep matching linear and off the stack, however long the line.

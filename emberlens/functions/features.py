@@ -27,19 +27,20 @@ def _rank(column: str, order: Sequence[str]) -> str:
 
 def _per_hour_of_sleep(column: str) -> str:
     # greatest() would turn a missing answer into one hour.
-    return finite(f"{column} / if(sleep_hours_per_night < 1, 1D, sleep_hours_per_night)")
+    return f"{column} / if(sleep_hours_per_night < 1, 1D, sleep_hours_per_night)"
 
 
 def _per_year_of_experience(column: str) -> str:
-    return finite(f"try_divide({column}, years_experience + 1D)")
+    return f"try_divide({column}, years_experience + 1D)"
 
 
+# Formulas that can overflow are wrapped in ``finite``; those that divide by 1 or more cannot.
 FEATURE_FORMULAS = {
     "seniority_ord": _rank("seniority_level", SENIORITY_LEVELS),
     "company_size_ord": _rank("company_size", COMPANY_SIZES),
     "work_recovery_ratio": _per_hour_of_sleep("work_hours_per_week"),
     "pressure_vs_support": finite("deadline_pressure_score - manager_support_score - social_support_score"),
-    "resilience_index": finite(
+    "resilience_index": (
         "(sleep_hours_per_night / 10 + exercise_days_per_week / 7 + vacation_days_taken / 30"
         " + work_life_balance_score / 10) / 4"
     ),

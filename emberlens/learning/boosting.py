@@ -17,10 +17,11 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from fractions import Fraction
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,19 +30,29 @@ from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from emberlens.functions.sql import listed
 from emberlens.learning.blocks import BINS, Margins, Tree, from_lists, softmax, to_bins, to_lists, tree_margins
 from emberlens.learning.training_data import Matrix
-from emberlens.learning.tree_growth import Block, Boosting, Growth, with_recent_trees
+from emberlens.learning.tree_growth import (
+    Block,
+    Boosting,
+    Growth,
+    Outcome,
+    Sums,
+    add_sums,
+    measure_all,
+    with_recent_trees,
+)
 from emberlens.operators.splits import SEED, is_drawn, random_group
 from emberlens.schema import RESPONSE_ID
-from emberlens.workspace import Checkpoints, task_slots
+from emberlens.workspace import Checkpoints, concurrently, task_slots
 
 BLOCK_ROWS_SETTING = "spark.emberlens.boostingBlockRows"
-_DEFAULT_BLOCK_ROWS = 40_000
+_DEFAULT_BLOCK_ROWS = 20_000
+# With fewer blocks than this, shuffling a shard's histograms costs about as much as computing them.
+_BLOCKS_PER_SHARD = 16
 
 # Bin edges are quantiles of about this many rows, as in Spark ML's own trees. All rows are then binned and used.
 _ROWS_FOR_EDGES = 5_000
@@ -85,13 +96,13 @@ class _Fit:
     trees: list[Tree] = field(default_factory=list)
     losses: list[float] = field(default_factory=list)
 
-    def record(self, saplings: Sequence[np.ndarray], completed: Tree | None, loss: float) -> None:
+    def record(self, outcome: Outcome) -> None:
         self.growth.passes += 1
-        self.growth.saplings = saplings
-        if completed:
-            self.growth.recent = [*self.growth.recent, completed]
-            self.trees.append(completed)
-            self.losses.append(loss)
+        self.growth.saplings = outcome.saplings
+        if outcome.completed:
+            self.growth.recent = [*self.growth.recent, outcome.completed]
+            self.trees.append(outcome.completed)
+            self.losses.append(outcome.loss)
 
     @property
     def has_stalled(self) -> bool:
@@ -109,103 +120,106 @@ class _Fit:
 
 @dataclass(frozen=True)
 class _Layout:
-    """Rows are cut into blocks, and the blocks dealt to shards. Cores left over split the fits into lanes."""
+    """Rows are cut into blocks and dealt to shards, and fits to lanes. A task serves one lane on one shard.
+
+    Lanes copy the blocks, so there are several only while the shards alone would be too small to fill the cores.
+    """
 
     blocks: int
     shards: int
     lanes: int
 
     @classmethod
-    def of(cls, rows: DataFrame, size: int, fits: int) -> _Layout:
-        spark = rows.sparkSession
+    def of(cls, spark: SparkSession, size: int, fits: int) -> _Layout:
         blocks = math.ceil(size / int(spark.conf.get(BLOCK_ROWS_SETTING, str(_DEFAULT_BLOCK_ROWS))))
-        shards = min(blocks, task_slots(spark))
-        return cls(blocks, shards, max(1, min(fits, spark.sparkContext.defaultParallelism // shards)))
+        cores = spark.sparkContext.defaultParallelism
+        lanes = min(fits, cores, math.ceil(cores * _BLOCKS_PER_SHARD / blocks))
+        shards = min(blocks, max(cores // lanes, min(blocks // _BLOCKS_PER_SHARD // lanes, task_slots(spark))))
+        return cls(blocks, shards, max(1, min(fits, cores // shards)))
+
+    @property
+    def tasks(self) -> int:
+        return self.shards * self.lanes
 
 
 def fit_boosted_trees(requests: Sequence[tuple[Boosting, Matrix]], seed: int = SEED) -> list[BoostedTreesModel]:
     """Fit each of the settings on the fitted rows of its matrix."""
     if not requests:
         return []
-    matrices = {matrix.left_out: matrix for _, matrix in requests}
-    rows = reduce(DataFrame.union, (matrix.fitted.withColumn("matrix", F.lit(key)) for key, matrix in matrices.items()))
-    size = max(matrix.size for matrix in matrices.values())
-    edges, layout = _bin_edges(rows, size, seed), _Layout.of(rows, size, len(requests))
-    fits = [_Fit(Growth(settings, seed, len(edges[matrix.left_out]))) for settings, matrix in requests]
-
-    with Checkpoints(rows.sparkSession) as checkpoints:
-        blocks = checkpoints.advance(_deal_blocks(rows, edges, [matrix for _, matrix in requests], layout, seed))
+    spark = requests[0][1].fitted.sparkSession
+    served_by = defaultdict(list)
+    for index, (_, matrix) in enumerate(requests):
+        served_by[matrix].append(index)
+    layout = _Layout.of(spark, max(matrix.size for matrix in served_by), len(requests))
+    edges = dict(zip(served_by, concurrently(spark, [partial(_bin_edges, m, seed) for m in served_by]), strict=True))
+    dealt = concurrently(spark, [partial(_deal_blocks, m, edges[m], served_by[m], layout, seed) for m in served_by])
+    fits = [_Fit(Growth(settings, seed, len(edges[matrix]))) for settings, matrix in requests]
+
+    with Checkpoints(spark) as checkpoints:
+        blocks = checkpoints.advance(spark.sparkContext.union(dealt).partitionBy(layout.tasks).values())
         while growths := {index: fit.growth for index, fit in enumerate(fits) if not fit.is_done}:
             if any(len(growth.recent) >= _PASSES_PER_CHECKPOINT for growth in growths.values()):
                 blocks = checkpoints.advance(blocks.map(partial(with_recent_trees, growths)))
                 for growth in growths.values():
                     growth.recent = ()
-            for index, outcome in _one_pass(blocks, growths, layout).collect():
-                fits[index].record(*outcome)
-    return [
-        BoostedTreesModel.of(edges[matrix.left_out], fit.best_trees)
-        for fit, (_, matrix) in zip(fits, requests, strict=True)
-    ]
-
-
-def _bin_edges(rows: DataFrame, size: int, seed: int) -> dict[int, list[list[float]]]:
-    """Per matrix and slot, fewer than ``BINS`` ascending edges."""
-    shares = listed(step / (BINS - 1) for step in range(BINS - 1))
-    quantiles = (
-        rows.where(is_drawn(RESPONSE_ID, Fraction(min(size, _ROWS_FOR_EDGES), size), seed + 1))
-        .selectExpr("matrix", "posexplode(features) AS (slot, value)")
-        .groupBy("matrix", "slot")
-        .agg(F.expr(f"array_distinct(percentile(value, array({shares})))"))
-    )
-    edges = {}
-    for matrix, _, of_slot in sorted(quantiles.collect()):
-        edges.setdefault(matrix, []).append(of_slot)
+            for index, outcome in _one_pass(blocks, growths, layout):
+                fits[index].record(outcome)
+    return [BoostedTreesModel.of(edges[matrix], fits[index].best_trees) for index, (_, matrix) in enumerate(requests)]
+
+
+def _bin_edges(matrix: Matrix, seed: int) -> list[list[float]]:
+    """Per slot, fewer than ``BINS`` ascending edges."""
+
+    def quantiles(sample: pa.Table) -> pa.Table:
+        per_slot = np.quantile(from_lists(sample["features"]), np.arange(BINS - 1) / (BINS - 1), axis=1).T
+        return pa.table({"edges": [[np.unique(own).tolist() for own in per_slot]]})
+
+    share = Fraction(min(matrix.size, _ROWS_FOR_EDGES), matrix.size)
+    sample = matrix.fitted.where(is_drawn(RESPONSE_ID, share, seed + 1)).select("features")
+    [[edges]] = sample.groupBy().applyInArrow(quantiles, "edges array<array<double>>").collect()
     return edges
 
 
 def _deal_blocks(
-    rows: DataFrame, edges: Mapping[int, Sequence], matrices: Sequence[Matrix], layout: _Layout, seed: int
-) -> RDD[Block]:
-    """Blocks of random rows in id order, so that a fit does not depend on the layout of its input."""
-    matrix_of, class_count = [matrix.left_out for matrix in matrices], len(matrices[0].classes)
-    lanes, shards = layout.lanes, layout.shards
+    matrix: Matrix, edges: Sequence[Sequence[float]], fits: Sequence[int], layout: _Layout, seed: int
+) -> RDD[tuple[int, Block]]:
+    """Blocks keyed by their task. Each holds random rows in id order, whatever the layout of the input."""
+    class_count, lanes, shards = len(matrix.classes), layout.lanes, layout.shards
 
     def pack(group: pa.Table) -> pa.Table:
-        group, matrix, number = group.sort_by(RESPONSE_ID), group["matrix"][0].as_py(), group["block"][0].as_py()
-        bins = to_bins(from_lists(group["features"]), edges[matrix])
-        block = Block(number, bins, np.uint8(group["class"]), np.float32(group["weight"]))
-        return pa.table({"matrix": [matrix], "block": [cloudpickle.dumps(block)]})
+        group = group.sort_by(RESPONSE_ID)
+        bins = to_bins(from_lists(group["features"]), edges)
+        block = Block(group["block"][0].as_py(), bins, np.uint8(group["class"]), np.float32(group["weight"]))
+        return pa.table({"block": [cloudpickle.dumps(block)]})
 
-    def deal(packed: tuple[int, bytes]) -> Iterator[tuple[int, Block]]:
-        matrix, block = packed[0], pickle.loads(packed[1])
+    def deal(packed: Row) -> Iterator[tuple[int, Block]]:
+        block = pickle.loads(packed.block)
         margins = np.zeros((class_count, len(block.classes)), np.float32)
         for lane in range(lanes):
-            if served := [i for i in range(lane, len(matrix_of), lanes) if matrix_of[i] == matrix]:
+            if served := [index for index in fits if index % lanes == lane]:
                 yield lane * shards + block.number % shards, replace(block, margins=dict.fromkeys(served, margins))
 
-    numbered = rows.selectExpr(
-        *("matrix", RESPONSE_ID, "class", "weight", "features"),
-        f"{random_group(RESPONSE_ID, layout.blocks, seed)} AS block",
-    )
-    packed = numbered.groupBy("matrix", "block").applyInArrow(pack, "matrix bigint, block binary")
-    return packed.rdd.flatMap(deal).partitionBy(lanes * shards).values()
+    number = random_group(RESPONSE_ID, layout.blocks, seed)
+    numbered = matrix.fitted.selectExpr(RESPONSE_ID, "class", "weight", "features", f"{number} AS block")
+    return numbered.groupBy("block").applyInArrow(pack, "block binary").rdd.flatMap(deal)
 
 
-def _one_pass(blocks: RDD[Block], growths: Mapping[int, Growth], layout: _Layout) -> RDD:
-    """The outcome of ``grow`` for each fit. Sums meet in a tree of reducers; a lone block needs none."""
-    lanes, shards = layout.lanes, layout.shards
+def _one_pass(blocks: RDD[Block], growths: Mapping[int, Growth], layout: _Layout) -> list[tuple[int, Outcome]]:
+    """Advance each fit by one pass. The shards' sums meet in a tree of reducers; a lone shard needs none."""
 
-    def measure(block: Block) -> Iterator[tuple[tuple[int, int], list[np.ndarray]]]:
-        for index in block.margins.keys() & growths.keys():
-            yield (index, block.number % shards), growths[index].measure(block, block.margins[index])
+    def measure(task: int, own: Iterable[Block]) -> list[tuple[tuple[int, int], Sums]]:
+        return [((fit, task), sums) for fit, sums in measure_all(growths, own).items()]
 
-    def merged(partial_sums: RDD, reducers: int) -> RDD:
-        keyed = partial_sums.map(lambda item: ((item[0][0], item[0][1] % reducers), item[1]))
-        tasks = min(len(growths) * reducers, lanes * shards)
-        return keyed.reduceByKey(lambda one, other: list(map(np.add, one, other)), tasks)
+    def merged(parts: RDD, reducers: int) -> RDD:
+        keyed = parts.map(lambda part: ((part[0][0], part[0][1] % reducers), part[1]))
+        return keyed.reduceByKey(add_sums, min(len(growths) * reducers, layout.tasks))
 
-    sums, sources = blocks.flatMap(measure), layout.blocks
-    while sources > 1:
-        sources = math.ceil(min(sources, shards) / _HISTOGRAMS_PER_REDUCER)
-        sums = merged(sums, sources)
-    return sums.map(lambda item: (item[0][0], growths[item[0][0]].grow(item[1])))
+    sums, parts_per_fit = blocks.mapPartitionsWithIndex(measure), layout.shards
+    while parts_per_fit > 1:
+        parts_per_fit = math.ceil(parts_per_fit / _HISTOGRAMS_PER_REDUCER)
+        sums = merged(sums, parts_per_fit)
+    grown = sums.map(lambda whole: (whole[0][0], growths[whole[0][0]].grow(whole[1])))
+    outcomes = grown.collect()
+    # Left to the garbage collector, the shuffle files of hundreds of passes would pile up on the executors.
+    grown.cleanShuffleDependencies()
+    return outcomes

@@ -95,7 +95,7 @@ def fit_all(requests: Sequence[tuple[Learner, Matrix]], seed: int = SEED) -> lis
         for learner, matrix in requests
         if not isinstance(learner, Boosting)
     ]
-    spark = requests[0][1].rows.sparkSession
+    spark = requests[0][1].fitted.sparkSession
     of_trees, *others = concurrently(spark, [partial(fit_boosted_trees, boosted, seed), *single_fits])
     return [(of_trees if isinstance(learner, Boosting) else others).pop(0) for learner, _ in requests]
 

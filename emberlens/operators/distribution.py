@@ -47,15 +47,14 @@ class Distribution:
 
     def quantiles(self, shares: Mapping[str, float]) -> DataFrame:
         """Per group: n, missing, min_value, max_value and a linearly interpolated quantile per share."""
-        ranked = with_running_total(self._counts, self.by, ["value"], _PRESENT)
-        return ranked.groupBy(self.by).agg(*aliased(_order_statistics(shares)))
+        return self._ranked(shares).groupBy(self.by).agg(*aliased(_order_statistics(shares)))
 
     def describe(self, shares: Mapping[str, float]) -> DataFrame:
         """``quantiles`` with the mean, the summed ``squares`` of deviations, and the sample std, skew and kurtosis.
 
         Deviations are taken from the finished mean, which stays accurate far from zero.
         """
-        ranked = with_running_total(self._counts, self.by, ["value"], _PRESENT, value_sum="value * n")
+        ranked = self._ranked(shares, value_sum="value * n")
         is_constant = "min(value) = max(value)"
         sums = {
             **_order_statistics(shares),
@@ -120,6 +119,10 @@ class Distribution:
             .select(filled.columns)
         )
 
+    def _ranked(self, shares: Mapping[str, float], **more_sums: str) -> DataFrame:
+        ranks = [rank for share in shares.values() for rank in _ranks_around(share)]
+        return with_running_total(self._counts, self.by, ["value"], _PRESENT, ranks, **more_sums)
+
     def _attach(self, per_group: DataFrame, on: Sequence[str]) -> DataFrame:
         return lookup(self._counts.frame, self._counts.summary(per_group), on, spread_by="value")
 
@@ -134,13 +137,13 @@ def _order_statistics(shares: Mapping[str, float]) -> dict[str, str]:
     }
 
 
-def _interpolated(share: float) -> str:
-    """An aggregate over running counts: the value at rank share * (total - 1), counted from 0."""
+def _ranks_around(share: float) -> list[str]:
+    """The whole ranks on both sides of share * (total - 1), counted from 0."""
+    return [f"{rounding}({literal(share)} * (total - 1))" for rounding in ("floor", "ceil")]
 
-    def value_at(rounding: str) -> str:
-        rank = f"{rounding}({literal(share)} * (total - 1))"
-        return f"max(if(before <= {rank} AND {rank} < before + n, value, NULL))"
 
-    lower, upper = value_at("floor"), value_at("ceil")
+def _interpolated(share: float) -> str:
+    """An aggregate over running counts: the quantile ``share``, between the values at the ranks around it."""
+    lower, upper = (f"max(if(before <= {at} AND {at} < before + n, value, NULL))" for at in _ranks_around(share))
     fraction = f"({literal(share)} * (max(total) - 1) % 1)"
     return f"if({lower} = {upper}, {lower}, {lower} * (1 - {fraction}) + {upper} * {fraction})"

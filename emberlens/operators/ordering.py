@@ -8,35 +8,44 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlens.functions.sql import aliased
-from emberlens.workspace import Sized, stage
+from emberlens.workspace import Sized, stage, task_slots
 
 Order = Sequence[Column | str]
 
+_RANGES_PER_CORE = 4
 _TOP_ROW_LANES = 256
 
 
-def with_running_total(table: Sized, by: Sequence[str], order: Order, weight: str, **more_sums: str) -> DataFrame:
+def with_running_total(
+    table: Sized, by: Sequence[str], order: Order, weight: str, ranks: Sequence[str] = (), **more_sums: str
+) -> DataFrame:
     """Add ``before``, the summed ``weight`` of the group's earlier rows, its ``total`` and ``more_sums`` of the group.
 
     ``order`` must not tie within a group. A small table takes a plain window. A large one is cut into
     ranges of the sort order; each range is summed on its own and shifted by the sum of the earlier ranges,
-    so no task sees more than one range of a group.
+    so no task sees more than one range of a group. If only the rows at some ``ranks`` (formulas of ``total``)
+    matter, the other ranges are not sorted and their ``before`` stays null.
     """
     sums = {"total": weight, **more_sums}
     if table.is_small:
         return _windowed(table.frame, by, order, weight, sums)
 
-    # Range bounds come from a sample, so the ranges are staged for both readers below to agree on them.
-    ranged = stage(table.frame.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+    # Range bounds come from a sample, so the ranges are staged for all readers below to agree on them.
+    ranges = _RANGES_PER_CORE * task_slots(table.frame.sparkSession)
+    ranged = stage(table.frame.repartitionByRange(ranges, *by, *order).withColumn("_range", F.spark_partition_id()))
     per_range = ranged.groupBy(*by, "_range").agg(*aliased({f"_{name}": f"sum({sql})" for name, sql in sums.items()}))
     # Joining on a struct lets groups with a null key find their offsets too.
     piece = F.struct(*by, "_range").alias("_piece")
-    offsets = _windowed(per_range, by, ["_range"], "_total", {name: f"_{name}" for name in sums})
+    matters = " OR ".join(f"{rank} BETWEEN before AND before + _total" for rank in ranks) or "true"
+    offsets = _windowed(per_range, by, ["_range"], "_total", {name: f"_{name}" for name in sums}).select(
+        piece, *aliased({"_offset": "before", "_matters": matters}), *sums
+    )
+    rows = ranged.select("*", piece).join(stage(offsets), "_piece")
+    ranked = _windowed(rows.where("_matters"), ["_range", *by], order, weight, {})
     return (
-        _windowed(ranged.select("*", piece), ["_piece"], order, weight, {})
-        .join(offsets.select(piece, F.col("before").alias("_offset"), *sums), "_piece")
-        .withColumn("before", F.expr("before + _offset"))
-        .drop("_piece", "_range", "_offset")
+        ranked.withColumn("before", F.expr("before + _offset"))
+        .unionByName(rows.where("NOT _matters"), allowMissingColumns=True)
+        .drop("_piece", "_range", "_offset", "_matters")
     )
 
 

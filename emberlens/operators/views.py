@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlens.functions.display import short_label
-from emberlens.functions.sql import listed
+from emberlens.functions.sql import listed, literal
 from emberlens.operators.correlation import correlations, full_matrix
 from emberlens.operators.crosstab import label_shares, level_counts
 from emberlens.operators.distribution import Distribution
@@ -43,10 +42,7 @@ HEAT_MAP_COLUMNS = (
 LIST_FILTERS = {"countries": "country", "job_roles": "job_role", "work_modes": "work_mode"}
 RANGE_FILTERS = {"age_range": "age", "hours_range": "work_hours_per_week"}
 
-_LONGEST_SHORT_LIST = 10
 _MOST_VIEWS = 2_000
-# More conditions than this in one projection outgrow what the JVM compiles to native code.
-_VIEWS_PER_SCAN = 32
 
 Bounds = tuple[int | None, int | None]
 
@@ -74,31 +70,38 @@ class View:
             lists = [getattr(view, setting) for view in views]
             widest[setting] = None if None in lists else [value for chosen in lists for value in chosen]
         for setting in RANGE_FILTERS:
-            lows, highs = zip(*(getattr(view, setting) or (None, None) for view in views), strict=True)
+            lows, highs = zip(*(view.bounds(setting) for view in views), strict=True)
             widest[setting] = (None if None in lows else min(lows), None if None in highs else max(highs))
         return cls(views[0].view_id, **widest)
 
-    def condition(self, for_scan: bool = False) -> str:
-        """The view's filter. Parquet scans understand IN, but a short IN list compiles to several times the code."""
+    def condition(self) -> str:
+        """The view's filter in a form that Parquet scans can evaluate."""
         tests = []
         for setting, column in RANGE_FILTERS.items():
-            for comparison, bound in zip((">=", "<="), getattr(self, setting) or (None, None), strict=True):
+            for comparison, bound in zip((">=", "<="), self.bounds(setting), strict=True):
                 if bound is not None:
                     tests.append(f"{column} {comparison} {int(bound)}")
         for setting, column in LIST_FILTERS.items():
             if (chosen := getattr(self, setting)) is not None:
                 values = sorted(set(chosen) - {None})
-                if not values:
-                    return "false"
-                if for_scan or len(values) > _LONGEST_SHORT_LIST:
-                    tests.append(f"{column} IN ({listed(values)})")
-                else:
-                    tests.append(f"array_contains(array({listed(values)}), {column})")
+                tests.append(f"{column} IN ({listed(values)})" if values else "false")
         return " AND ".join(tests or ["true"])
 
+    def bounds(self, setting: str) -> Bounds:
+        return getattr(self, setting) or (None, None)
+
+    def as_struct(self) -> str:
+        """The view's id, its bounds, and which of its lists accept any value."""
+        fields = {"id": f"bigint({self.view_id})"}
+        for setting, column in RANGE_FILTERS.items():
+            fields[f"min_{column}"], fields[f"max_{column}"] = (f"bigint({literal(b)})" for b in self.bounds(setting))
+        for setting, column in LIST_FILTERS.items():
+            fields[f"any_{column}"] = literal(getattr(self, setting) is None)
+        return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
+
 
 def load_views(saved: DataFrame) -> list[View]:
-    """The saved views as job parameters, so that they become filters instead of a nested-loop join."""
+    """The saved views as job parameters."""
     rows = collect_bounded(saved, _MOST_VIEWS, "saved views; refresh them in several runs")
     return sorted((View(**row.asDict()) for row in rows), key=lambda view: view.view_id)
 
@@ -156,17 +159,26 @@ class ExplorePage:
         return export_csv(self._matching(wanted), path, "view_id", [view.view_id for view in wanted])
 
     def _matching(self, views: Sequence[View]) -> DataFrame:
-        scans = []
-        for some in batched(views, _VIEWS_PER_SCAN):
-            ids = ", ".join(f"if({view.condition()}, bigint({view.view_id}), NULL)" for view in some)
-            scans.append(
-                self.responses.where(View.enclosing(some).condition(for_scan=True))
-                .selectExpr(f"explode(array({ids})) AS view_id", "*")
-                .where("view_id IS NOT NULL")
-            )
-        if not scans:
+        """One scan: hash joins tell which views list a row's values, and a short loop checks the rest."""
+        if not views:
             return self.responses.selectExpr("0L AS view_id", "*").where("false")
-        return reduce(DataFrame.union, scans)
+        rows, tests = self.responses.where(View.enclosing(views).condition()), []
+        for setting, column in RANGE_FILTERS.items():
+            if any(view.bounds(setting) != (None, None) for view in views):
+                tests.append(f"(view.min_{column} IS NULL OR {column} >= view.min_{column})")
+                tests.append(f"(view.max_{column} IS NULL OR {column} <= view.max_{column})")
+        for setting, column in LIST_FILTERS.items():
+            listing = defaultdict(list)
+            for view in views:
+                for value in set(getattr(view, setting) or ()) - {None}:
+                    listing[value].append(view.view_id)
+            is_listed = f"array_contains({setting}, view.id)" if listing else "false"
+            tests.append(f"(view.any_{column} OR {is_listed})")
+            if listing:
+                table = small_frame(rows.sparkSession, listing.items(), f"{column} string, {setting} array<bigint>")
+                rows = rows.join(F.broadcast(table), column, "left")
+        candidates = rows.selectExpr("*", f"explode(array({', '.join(view.as_struct() for view in views)})) AS view")
+        return candidates.where(" AND ".join(tests)).selectExpr("view.id AS view_id", *self.responses.columns)
 
     def _chosen_values(self, setting: str, default: str, allowed: Sequence[str], kind: str) -> DataFrame:
         """Matches with their view's chosen column as ``value``. A view that chose no such column has none."""

@@ -168,6 +168,12 @@ def level_shares_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares.withColumnsRenamed({"column_name": "group_column", "value": "group_value"})
 
 
+def _first_responses(responses: DataFrame) -> DataFrame:
+    """Finding the ids first lets the scan of whole rows skip nearly every row group."""
+    first = responses.select(RESPONSE_ID).orderBy(RESPONSE_ID).take(FIRST_RESPONSES)
+    return responses.where(F.col(RESPONSE_ID).isin([row[0] for row in first]))
+
+
 def notebook_eda_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the whole exploratory report, a table per chart, and return its column overview."""
     responses = read_responses(spark, data_dir)
@@ -180,7 +186,7 @@ def notebook_eda_report(spark: SparkSession, data_dir: str, output_dir: str | No
         "correlations": lambda: _correlations(distinct),
         "category_counts": lambda: _category_counts(distinct),
         "overview": lambda: column_overview(responses),
-        "first_responses": lambda: responses.orderBy(RESPONSE_ID).limit(FIRST_RESPONSES),
+        "first_responses": lambda: _first_responses(responses),
         "level_balance": lambda: _level_balance(distinct),
         "cleaning_funnel": cleaned.funnel,
     }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from emberlens.functions.csv_fields import is_missing, is_number, is_plain_integer, split_fields, typed
 from emberlens.functions.sql import aliased, listed, literal
@@ -23,7 +24,10 @@ def _with_fields(lines: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, columns: Columns = RESPONSES, key: str = RESPONSE_ID) -> DataFrame:
-    """Add the typed ``columns`` to each data line, and the ``reason`` and ``column_name`` of its first fault."""
+    """Add the typed ``columns`` to each data line, and the ``reason`` and ``column_name`` of its first fault.
+
+    Only faulty lines keep their text.
+    """
     places = {kind: [i for i, own in enumerate(columns.values()) if own == kind] for kind in columns.values()}
     # A loop per type keeps the generated code small enough for the JVM to compile.
     by_type = ", ".join(
@@ -47,6 +51,7 @@ def parse_lines(lines: DataFrame, columns: Columns = RESPONSES, key: str = RESPO
         .selectExpr("*", f"inline_outer(array(struct({by_type})))")
         .selectExpr("*", *values, f"{first_bad_number} AS bad_number")
         .selectExpr(*lines.columns, *columns, f"inline_outer(array({fault})) AS (reason, column_name)")
+        .withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))
     )
 
 

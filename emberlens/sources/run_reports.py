@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberlens.sources.tables import read_table, spread
+from emberlens.sources import files
+from emberlens.sources.documents import document_path
+from emberlens.sources.tables import read_table, spread, table_path
 
 
 def parse_reports(bodies: DataFrame) -> DataFrame:
@@ -23,4 +25,8 @@ def parse_reports(bodies: DataFrame) -> DataFrame:
 
 
 def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``run_reports`` or, in the output folder of a training run, that run's own report."""
+    own_report = document_path(data_dir, "metrics")
+    if files.exists(spark, own_report) and not files.exists(spark, table_path(data_dir, "run_reports")):
+        return parse_reports(spark.read.text(own_report, wholetext=True).selectExpr("1L AS report_id", "value AS body"))
     return parse_reports(spread(read_table(spark, data_dir, "run_reports")))

@@ -29,8 +29,8 @@ def points(count, seed):
 def matrix_of(spark, count=400, partitions=3):
     values, classes = points(count, seed=0)
     table = pa.table({"employee_id": np.arange(count), "class": classes, "features": values.T.tolist()})
-    rows = spark.createDataFrame(table).selectExpr("*", "1 AS fold", "1D AS weight").repartition(partitions)
-    return Matrix(0, SimpleNamespace(classes="abc"), rows, count)
+    rows = spark.createDataFrame(table).selectExpr("*", "1D AS weight").repartition(partitions)
+    return Matrix(SimpleNamespace(classes="abc"), rows, rows.limit(0), count)
 
 
 def trees_of(model):
@@ -120,7 +120,7 @@ def test_saved_model_transforms_like_the_fitted_one(spark, tmp_path):
     matrix = matrix_of(spark)
     [model] = fit_boosted_trees([(replace(QUICK, max_rounds=2), matrix)])
     model.save(str(tmp_path / "trees"))
-    vectors = matrix.rows.withColumn("features", array_to_vector("features"))
+    vectors = matrix.fitted.withColumn("features", array_to_vector("features"))
     scored = BoostedTreesModel.load(str(tmp_path / "trees")).transform(vectors).orderBy("employee_id")
     found = [row[0] for row in scored.select(vector_to_array("probability")).collect()]
     assert np.array(found) == pytest.approx(softmax(model.margins()(points(400, seed=0)[0])).T)

@@ -36,8 +36,8 @@ from tests.comparison import rows_of
         ({"years_experience": -1}, {"salary_per_experience": None, "tenure_experience_ratio": None}),
         ({"team_size": -1, "salary_usd": -2}, {"log_team_size": None, "log_salary": None}),
         ({"salary_usd": 40_000, "years_experience": 3}, {"log_salary": log(40_001), "salary_per_experience": 10_000}),
-        ({"seniority_level": "lead", "company_size": "Enterprise (5000+)"}, {"seniority_ord": 3, "company_size_ord": 5}),
-        ({"stress_score": 1e308, "manager_support_score": 10.0}, {"stress_x_hours": None, "stress_x_no_support": 1e308}),
+        ({"seniority_level": "lead", "company_size": "Small (51-200)"}, {"seniority_ord": 3, "company_size_ord": 2}),
+        ({"stress_score": 1e308, "manager_support_score": 10}, {"stress_x_hours": None, "stress_x_no_support": 1e308}),
     ],
 )
 def test_derived_features_at_their_edges(spark, tmp_path, answers, expected):
@@ -58,12 +58,13 @@ def test_description_equals_pandas_even_far_from_zero(session):
     generator = np.random.default_rng(0)
     table = pd.DataFrame({"spread": generator.lognormal(size=501), "far": 1e9 + generator.integers(0, 7, 501)})
     table.loc[::9, "spread"] = None
-    described = Distribution.of_columns(session.createDataFrame(table).replace(nan, None), list(table)).describe(QUARTILES)
-    for row in described.collect():
+    values = Distribution.of_columns(session.createDataFrame(table).replace(nan, None), list(table))
+    for row in values.describe(QUARTILES).collect():
         column = table[row.column_name]
         assert (row.n, row.missing) == (column.count(), column.isna().sum())
         assert [row.q1, row.median, row.q3] == pytest.approx(list(column.quantile([0.25, 0.5, 0.75])), rel=1e-14)
-        assert [row.mean, row.std, row.skew, row.kurtosis] == pytest.approx(list(column.agg(["mean", "std", "skew", "kurt"])))
+        assert (row.mean, row.std) == pytest.approx((column.mean(), column.std()))
+        assert (row.skew, row.kurtosis) == pytest.approx((column.skew(), column.kurt()))
 
 
 def test_correlations_use_every_complete_pair_as_pandas_does(spark):
@@ -92,9 +93,10 @@ def test_fingerprints_tell_rows_apart_as_their_values_do(spark):
 
 
 def test_positions_and_top_rows_equal_a_full_sort(session):
-    rows = session.range(200, numPartitions=7).selectExpr("id", "nullif(int(id % 3 = 0), 1) AS team", "id * 7 % 11 AS score")
+    rows = session.range(200).selectExpr("id", "if(id % 3 > 0, 0, NULL) AS team", "id * 7 % 11 AS score")
     ranked = sorted(rows.collect(), key=lambda row: (-row.score, row.id))
-    expected = {row.id: place for team in (0, None) for place, row in enumerate((r for r in ranked if r.team == team), 1)}
+    teams = [[row.id for row in ranked if row.team == team] for team in (0, None)]
+    expected = {key: place for team in teams for place, key in enumerate(team, 1)}
     order = [F.desc("score"), "id"]
     assert dict(with_position(rows, ["team"], order).select("id", "position").collect()) == expected
     leaders = dict(top_rows(rows, ["team"], order, 4).select("id", "position").collect())

@@ -119,7 +119,8 @@ def test_every_request_is_either_valid_or_quarantined(spark, sample_dir, tmp_pat
     faulty = {row.request_id for row in forms.validate_requests(spark, sample_dir, str(tmp_path)).collect()}
     every = set(pq.read_table(f"{sample_dir}/risk_requests.parquet")["request_id"].to_pylist())
     for table, expected in (("valid_requests", every - faulty), ("quarantined_requests", faulty)):
-        assert sorted(row.request_id for row in read_published(spark, str(tmp_path), table).collect()) == sorted(expected)
+        written = read_published(spark, str(tmp_path), table).collect()
+        assert sorted(row.request_id for row in written) == sorted(expected)
 
 
 def test_orders_are_delivered_beside_the_encodings(spark, odd_dir, tmp_path):
@@ -130,7 +131,8 @@ def test_orders_are_delivered_beside_the_encodings(spark, odd_dir, tmp_path):
     genders = sorted({row["gender"] for row in made_up.odd_responses()} - {None})
     assert read_document(spark, folder, "category_order")["gender"] == genders
     matrix = features.select_feature_matrix(spark, odd_dir, folder, feature_columns=None)
-    assert read_document(spark, folder, "feature_order")["feature_order"] == matrix.columns[1:] == list(ALL_INPUTS.order)
+    assert read_document(spark, folder, "feature_order") == {"feature_order": list(ALL_INPUTS.order)}
+    assert matrix.columns == ["employee_id", *ALL_INPUTS.order]
 
 
 def test_saved_fences_give_the_same_warnings_without_the_responses(spark, odd_dir, tmp_path):
@@ -170,7 +172,8 @@ def test_cards_show_the_figures_of_the_summary(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("job", "table"), [(cleaning.prepare_training_table, "survey_responses"), (scoring.predict_page_batch, "risk_requests")]
+    ("job", "table"),
+    [(cleaning.prepare_training_table, "survey_responses"), (scoring.predict_page_batch, "risk_requests")],
 )
 def test_missing_columns_are_named_before_anything_is_written(spark, tmp_path, job, table):
     data_dir = made_up.write_tables(tmp_path, **made_up.odd_tables())
