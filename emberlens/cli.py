@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -70,6 +71,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     job, destination = JOBS[options.pop("job")], options.pop("result")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("emberlens").setLevel(logging.INFO)
     result = job(build_session(), **options)
     if destination:
         result.write.parquet(destination)

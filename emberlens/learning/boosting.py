@@ -15,6 +15,7 @@ double the time of a pass.
 
 from __future__ import annotations
 
+import logging
 import math
 import pickle
 from collections import defaultdict
@@ -49,6 +50,8 @@ from emberlens.operators.splits import SEED, is_drawn, random_group
 from emberlens.schema import RESPONSE_ID
 from emberlens.workspace import Checkpoints, concurrently, task_slots
 
+log = logging.getLogger(__name__)
+
 BLOCK_ROWS_SETTING = "spark.emberlens.boostingBlockRows"
 _DEFAULT_BLOCK_ROWS = 20_000
 # With fewer blocks than this, shuffling a shard's histograms costs about as much as computing them.
@@ -159,6 +162,7 @@ def fit_boosted_trees(requests: Sequence[tuple[Boosting, Matrix]], seed: int = S
         blocks = checkpoints.advance(spark.sparkContext.union(dealt).partitionBy(layout.tasks).values())
         while growths := {index: fit.growth for index, fit in enumerate(fits) if not fit.is_done}:
             if any(len(growth.recent) >= _PASSES_PER_CHECKPOINT for growth in growths.values()):
+                log.info("%d of %d boosted fits are still improving", len(growths), len(fits))
                 blocks = checkpoints.advance(blocks.map(partial(with_recent_trees, growths)))
                 for growth in growths.values():
                     growth.recent = ()

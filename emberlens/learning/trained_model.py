@@ -13,6 +13,7 @@ from emberlens.functions.probabilities import RISK_SCORE, level_probabilities, m
 from emberlens.functions.sql import Scalar
 from emberlens.learning.learners import with_probabilities
 from emberlens.learning.preprocessing import Preprocessor
+from emberlens.operators.stored_model import StoredModel
 from emberlens.operators.voting import Weights, vote_of_arrays
 from emberlens.schema import LEVEL_COLUMN, REQUEST_ID
 from emberlens.sources import files
@@ -81,3 +82,8 @@ class TrainedModel:
         )
         members = dict(zip(saved["members"], fitted.stages, strict=True))
         return cls(saved["name"], saved["target"], saved["seed"], preprocessor, members, saved["weights"])
+
+
+def load_scorer(spark: SparkSession, data_dir: str, model_dir: str | None) -> TrainedModel | StoredModel:
+    """The model that a training run wrote to ``model_dir``, or else the stored ensemble among the tables."""
+    return TrainedModel.load(spark, model_dir) if model_dir else StoredModel.load(spark, data_dir)

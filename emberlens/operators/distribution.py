@@ -20,6 +20,7 @@ from emberlens.operators.ordering import with_running_total
 from emberlens.operators.reshape import value_counts, with_every_column
 from emberlens.workspace import Sized
 
+HISTOGRAM_BINS = 40
 MEDIAN = {"median": 0.5}
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 

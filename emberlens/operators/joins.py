@@ -20,10 +20,13 @@ def lookup(rows: DataFrame, table: Sized, on: Sequence[str], spread_by: str) ->
     """Left-join ``table``, which has at most one row per key, to ``rows``. Null keys find nothing.
 
     A small table is broadcast. Otherwise both sides are shuffled, with each frequent key salted in
-    proportion to its rows. ``spread_by`` is a column whose values vary among the rows of one key.
+    proportion to its rows. ``spread_by`` is a column whose values vary among the rows of one key. A
+    stream cannot be counted in advance; its batch size bounds its keys instead.
     """
     if table.is_small:
         return rows.join(F.broadcast(table.frame), list(on), "left")
+    if rows.isStreaming:
+        return rows.join(table.frame, list(on), "left")
 
     salt_counts = F.broadcast(_salt_counts(rows, on))
 

@@ -13,13 +13,12 @@ from emberlens.functions.display import short_label
 from emberlens.functions.sql import listed, literal
 from emberlens.operators.correlation import correlations, full_matrix
 from emberlens.operators.crosstab import label_shares, level_counts
-from emberlens.operators.distribution import Distribution
+from emberlens.operators.distribution import HISTOGRAM_BINS, Distribution
 from emberlens.operators.ordering import top_rows
 from emberlens.schema import INPUT_CATEGORICALS, LEVEL_COLUMN, NUMERIC_ANSWERS, RESPONSE_ID
 from emberlens.sources.csv_files import export_csv
 from emberlens.workspace import collect_bounded, small_frame, stage
 
-HISTOGRAM_BINS = 40
 PREVIEW_ROWS = 200
 
 # The answers in the page's correlation heat map.

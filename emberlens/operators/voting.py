@@ -23,15 +23,11 @@ def _columns_of(member: str) -> list[str]:
     return [f"{member}_{probability}" for probability in PROBABILITY_COLUMNS]
 
 
-def usable_scores(scores: DataFrame, members: Sequence[str] = MEMBERS) -> DataFrame:
-    """The rows of ``members`` that have all their probabilities."""
-    return scores.where(f"member IN ({listed(members)})").dropna(subset=PROBABILITY_COLUMNS)
-
-
-def ballots(scores: DataFrame, members: Sequence[str] = MEMBERS) -> DataFrame:
+def ballots(scores: DataFrame, members: Sequence[str] = MEMBERS, having: str = "true") -> DataFrame:
     """One row per case that every member has scored, their probabilities side by side.
 
-    Repeated rows are copies, so the one aggregate that pivots them also counts them once.
+    Repeated rows are copies, so the one aggregate that pivots them also counts them once. ``having`` is a
+    further condition on aggregates of a case's rows.
     """
     pivoted = {
         name: f"max(if(member = {literal(member)}, {probability}, NULL))"
@@ -39,7 +35,9 @@ def ballots(scores: DataFrame, members: Sequence[str] = MEMBERS) -> DataFrame:
         for name, probability in zip(_columns_of(member), PROBABILITY_COLUMNS, strict=True)
     }
     complete = " AND ".join(f"{quoted(_columns_of(member)[0])} IS NOT NULL" for member in members)
-    return usable_scores(scores, members).groupBy("case_id").agg(*aliased(pivoted)).where(complete)
+    usable = scores.where(f"member IN ({listed(members)})").dropna(subset=PROBABILITY_COLUMNS)
+    cases = usable.groupBy("case_id").agg(*aliased({**pivoted, "_is_wanted": having}))
+    return cases.where(f"{complete} AND _is_wanted").drop("_is_wanted")
 
 
 def _combine(probabilities: Mapping[str, Sequence[str]], weights: Weights | None) -> list[str]:
@@ -61,10 +59,10 @@ def vote_of_arrays(members: Sequence[str], class_count: int, weights: Weights |
     return f"array({', '.join(_combine(items, weights))})"
 
 
-def vote(scores: DataFrame, weights: Weights | None = None) -> DataFrame:
+def vote(scores: DataFrame, weights: Weights | None = None, having: str = "true") -> DataFrame:
     """The combined probabilities and the ``predicted`` level of each complete case."""
     combined = dict(zip(PROBABILITY_COLUMNS, _combined(weights), strict=True))
-    cast = ballots(scores, list(weights or MEMBERS)).select("case_id", *aliased(combined))
+    cast = ballots(scores, list(weights or MEMBERS), having).select("case_id", *aliased(combined))
     return cast.selectExpr("*", f"{most_probable()} AS predicted")
 
 

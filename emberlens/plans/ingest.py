@@ -4,22 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberlens.sources.csv_lines import accepted_rows, infer_column_types, parse_lines, rejected_lines
-from emberlens.sources.tables import publish, publish_all, read_table, spread
+from emberlens.sources.csv_lines import accepted_rows, infer_column_types, parse_lines, read_lines, rejected_lines
+from emberlens.sources.tables import publish, publish_all
 from emberlens.workspace import cached, output_folder
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "survey_lines"))
-
-
 def ingest_survey_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the raw CSV lines into a typed table and quarantine those that do not fit the schema.
 
     Writes ``accepted_responses``, which is returned, and ``rejected_lines``.
     """
     folder = output_folder(spark, "ingest_survey_csv", output_dir)
-    with cached(parse_lines(_lines(spark, data_dir))) as parsed:
+    with cached(parse_lines(read_lines(spark, data_dir))) as parsed:
         tables = {
             "accepted_responses": lambda: accepted_rows(parsed),
             "rejected_lines": lambda: rejected_lines(parsed),
@@ -33,10 +29,10 @@ def csv_rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | Non
     Writes them with their unchanged text to ``rejected_lines``.
     """
     folder = output_folder(spark, "csv_rejected_lines", output_dir)
-    rejected = rejected_lines(parse_lines(_lines(spark, data_dir)))
+    rejected = rejected_lines(parse_lines(read_lines(spark, data_dir)))
     return publish(rejected, folder, "rejected_lines").drop("line")
 
 
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each column's type in each CSV file from all its lines, to show where files disagree."""
-    return infer_column_types(_lines(spark, data_dir))
+    return infer_column_types(read_lines(spark, data_dir))

@@ -11,7 +11,7 @@ from emberlens.functions.sql import aliased
 from emberlens.operators.cleaning import CleanedResponses
 from emberlens.operators.correlation import correlations, lower_triangle
 from emberlens.operators.crosstab import label_shares, level_counts
-from emberlens.operators.distribution import Distribution
+from emberlens.operators.distribution import HISTOGRAM_BINS, Distribution
 from emberlens.operators.ordering import with_position
 from emberlens.operators.outliers import OUTLIER_FLAGS
 from emberlens.operators.profile import (
@@ -37,7 +37,6 @@ from emberlens.sources.documents import publish_row
 from emberlens.sources.tables import nullify_non_finite, publish, publish_all, read_responses, table_path
 from emberlens.workspace import output_folder, stage
 
-HISTOGRAM_BINS = 40
 DENSITY_BINS = 50
 FIRST_RESPONSES = 5
 

@@ -2,17 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlens.functions.csv_fields import is_missing, is_number, is_plain_integer, split_fields, typed
 from emberlens.functions.sql import aliased, listed, literal
+from emberlens.operators.joins import lookup
 from emberlens.schema import RESPONSE_ID, RESPONSES, Columns
+from emberlens.sources import files
+from emberlens.sources.tables import read_table, spread, table_path
+from emberlens.workspace import Sized, stage
 
 # From the narrowest to the widest; a column takes the widest type among its fields.
 _INFERRED_TYPES = ("integer", "float", "text")
 
 
+def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``survey_lines`` or, without it, the lines of the CSV files in ``data_dir``."""
+    if files.exists(spark, table_path(data_dir, "survey_lines")):
+        return spread(read_table(spark, data_dir, "survey_lines"))
+    return _number_lines(spark.read.text(data_dir, pathGlobFilter="*.csv"))
+
+
+def _number_lines(text: DataFrame) -> DataFrame:
+    """Number the lines within their file and, in the order of the file names, across files.
+
+    Spark reads a large file in splits. Each split's lines are shifted by the count of those before it, so only
+    the counts are sorted.
+    """
+    split = ["file_name", "file_block_start"]
+    lines = stage(text.selectExpr(*(f"_metadata.{name}" for name in split), "*", "monotonically_increasing_id() AS id"))
+    splits = lines.groupBy(split).agg(*aliased({"first_id": "min(id)", "n": "count(*)"}))
+    shifts = {
+        "to_line_id": "sum(n) OVER (ORDER BY file_name, file_block_start) - n - first_id + 1",
+        "to_line_no": "sum(n) OVER (PARTITION BY file_name ORDER BY file_block_start) - n - first_id + 1",
+    }
+    shifted = lookup(lines, Sized.staged(splits.select(*split, *aliased(shifts))), split, spread_by="id")
+    return shifted.selectExpr("id + to_line_id AS line_id", "file_name", "id + to_line_no AS line_no", "value AS line")
+
+
 def _with_fields(lines: DataFrame) -> DataFrame:
     """The lines that are neither headers nor empty, with their ``fields``.
 

@@ -8,15 +8,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlens.functions.sql import aliased
+from emberlens.functions.sql import aliased, literal
+from emberlens.learning.trained_model import load_scorer
 from emberlens.operators.cleaning import typical_ranges
 from emberlens.operators.crosstab import with_share
 from emberlens.operators.duplicates import count_copies, keep_latest, merge_copies
 from emberlens.operators.metrics import confusion_cells
 from emberlens.operators.profile import running_moments
 from emberlens.operators.reshape import for_every_column
-from emberlens.operators.stored_model import StoredModel
-from emberlens.operators.voting import labelled_cases, usable_scores, vote
+from emberlens.operators.voting import MEMBERS, labelled_cases, vote
 from emberlens.schema import (
     FENCE_COLUMNS,
     LEVEL_COLUMN,
@@ -28,7 +28,8 @@ from emberlens.schema import (
 )
 from emberlens.sources.csv_lines import accepted_rows, parse_lines, rejected_lines
 from emberlens.sources.tables import read_responses, read_table, spread, table_path
-from emberlens.streaming.runner import CATCH_UP, Pace, keep_summary, read_stream, run_stream, without_rows
+from emberlens.streaming.arrivals import first_arrivals, first_seen_now, stamped
+from emberlens.streaming.runner import CATCH_UP, Pace, keep_summary, keep_totals, read_stream, run_stream, without_rows
 from emberlens.streaming.tables import AppendTable, MergeTable
 from emberlens.workspace import cached, output_folder
 
@@ -112,20 +113,27 @@ def stream_numeric_profile(
 
 
 def stream_score_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Score forms with the stored ensemble as they arrive, and append each once to ``scores``."""
-    model = StoredModel.load(spark, data_dir)
+    """Score forms as they arrive, and append each once to ``scores``.
+
+    Uses the stored ensemble in ``model_terms``, or the model that a training run has written to ``model_dir``.
+    """
+    model = load_scorer(spark, data_dir, model_dir)
     fences = typical_ranges(read_responses(spark, data_dir))
     scores = model.score(read_stream(spark, data_dir, "risk_requests", pace)).selectExpr(
         *(REQUEST_ID, "submitted_at", *PROBABILITY_COLUMNS, "predicted", "risk_score"),
         f"{fences.flag_count()} AS warning_count",
     )
     folder = output_folder(spark, "stream_score_requests", output_dir)
-    path = table_path(folder, "scores")
-    writer = scores.dropDuplicates([REQUEST_ID]).writeStream.format("parquet").option("path", path)
+    table = AppendTable(table_path(folder, "scores"), without_rows(scores))
+    writer = first_arrivals(scores, REQUEST_ID).writeStream.outputMode("update").foreachBatch(table.add)
     run_stream(spark, writer, folder, pace, has_large_state=True)
-    return spark.read.schema(scores.schema).parquet(path)
+    return table.read()
 
 
 def stream_daily_warnings(
@@ -138,21 +146,15 @@ def stream_daily_warnings(
         f" count_if({fences.is_below(name)}) AS below, count_if({fences.is_above(name)}) AS above)"
         for name in FENCE_COLUMNS
     )
-    per_day = (
-        read_stream(spark, data_dir, "risk_requests", pace)
-        .selectExpr(REQUEST_ID, f"{_UTC_DAY} AS day", *FENCE_COLUMNS)
-        .dropDuplicates([REQUEST_ID])
-        .groupBy("day")
-        .agg(F.expr(f"array({per_column}) AS columns"))
-    )
-    return keep_summary(
-        per_day,
-        lambda days: days.selectExpr("day", "inline(columns)"),
-        output_folder(spark, "stream_daily_warnings", output_dir),
-        "daily_warnings",
-        pace,
-        has_large_state=True,
-    )
+
+    def daily_counts(forms: DataFrame) -> DataFrame:
+        days = forms.groupBy("day").agg(F.expr(f"array({per_column}) AS columns"))
+        return days.selectExpr("day", "inline(columns)")
+
+    submissions = read_stream(spark, data_dir, "risk_requests", pace)
+    requests = first_arrivals(submissions.selectExpr(REQUEST_ID, f"{_UTC_DAY} AS day", *FENCE_COLUMNS), REQUEST_ID)
+    folder = output_folder(spark, "stream_daily_warnings", output_dir)
+    return keep_totals(requests, daily_counts, ["day", "column_name"], folder, "daily_warnings", pace)
 
 
 def stream_vote_confusion(
@@ -160,25 +162,12 @@ def stream_vote_confusion(
 ) -> DataFrame:
     """Keep each run's ensemble confusion counts current in ``confusion`` while members' scores arrive apart."""
     cases = labelled_cases(read_table(spark, data_dir, "validation_cases"))
-    scores = usable_scores(read_stream(spark, data_dir, "member_scores", pace))
-    # Without repeats nothing touches a case after its last member, so each vote is emitted exactly once.
-    votes = vote(scores.dropDuplicates(["case_id", "member"]))
-    folder = output_folder(spark, "stream_vote_confusion", output_dir)
+    # A complete case has just become so if one of its members is new.
+    has_new_member = " OR ".join(first_seen_now(f"member = {literal(member)}") for member in MEMBERS)
+    votes = vote(stamped(read_stream(spark, data_dir, "member_scores", pace)), having=has_new_member)
 
     def cells(completed: DataFrame) -> DataFrame:
         return confusion_cells(completed.join(cases, "case_id"), ["run_id"])
 
-    def added_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("run_id", "actual", "predicted").agg(F.expr("sum(n) AS n"))
-
-    counts = MergeTable(f"{folder}/confusion", cells(without_rows(votes)), added_up)
-
-    def write_batch(completed: DataFrame, batch: int) -> None:
-        # The state is saved as the batch is read to its end, which a join may otherwise skip.
-        with cached(completed):
-            completed.count()
-            counts.add(cells(completed), batch)
-
-    writer = votes.writeStream.outputMode("update").foreachBatch(write_batch)
-    run_stream(spark, writer, folder, pace, has_large_state=True)
-    return counts.read()
+    folder = output_folder(spark, "stream_vote_confusion", output_dir)
+    return keep_totals(votes, cells, ["run_id", "actual", "predicted"], folder, "confusion", pace)

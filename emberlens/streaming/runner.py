@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from emberlens.schema import TABLES, ddl
 from emberlens.sources import files
 from emberlens.sources.tables import nullify_non_finite, publish, read_published, table_path
-from emberlens.workspace import small_frame
+from emberlens.streaming.tables import MergeTable
+from emberlens.workspace import cached, small_frame
 
 # State with an entry per id must not live on the JVM heap.
 _LARGE_STATE = {
@@ -58,20 +60,40 @@ def run_stream(
 
 
 def keep_summary(
-    aggregated: DataFrame,
-    finish: Callable[[DataFrame], DataFrame],
-    folder: str,
-    name: str,
-    pace: Pace,
-    has_large_state: bool = False,
+    aggregated: DataFrame, finish: Callable[[DataFrame], DataFrame], folder: str, name: str, pace: Pace
 ) -> DataFrame:
     """Rewrite the small table ``name`` with ``finish`` of the whole aggregate after every batch, and return it."""
     spark = aggregated.sparkSession
     writer = aggregated.writeStream.foreachBatch(lambda state, _: publish(finish(state), folder, name))
-    run_stream(spark, writer.outputMode("complete"), folder, pace, has_large_state)
+    run_stream(spark, writer.outputMode("complete"), folder, pace)
+    return _published_or(finish(without_rows(aggregated)), folder, name)
+
+
+def keep_totals(
+    news: DataFrame, count: Callable[[DataFrame], DataFrame], by: Sequence[str], folder: str, name: str, pace: Pace
+) -> DataFrame:
+    """Add the ``count`` of each batch of a stateful update stream to the small table ``name``, and return it."""
+    empty = count(without_rows(news))
+    sums = [F.sum(column).alias(column) for column in empty.drop(*by).columns]
+    totals = MergeTable(f"{folder}/{name}_by_batch", empty, lambda counts: counts.groupBy(*by).agg(*sums))
+
+    def write_batch(rows: DataFrame, batch: int) -> None:
+        # The stream's state is saved as the batch is read to its end, which a repeated batch or a join may skip.
+        with cached(rows):
+            rows.count()
+            totals.add(count(rows), batch)
+        publish(totals.read(), folder, name)
+
+    writer = news.writeStream.outputMode("update").foreachBatch(write_batch)
+    run_stream(news.sparkSession, writer, folder, pace, has_large_state=True)
+    return _published_or(empty, folder, name)
+
+
+def _published_or(before_any_batch: DataFrame, folder: str, name: str) -> DataFrame:
+    spark = before_any_batch.sparkSession
     if files.exists(spark, table_path(folder, name)):
         return read_published(spark, folder, name)
-    return publish(finish(without_rows(aggregated)), folder, name)
+    return before_any_batch
 
 
 def without_rows(stream: DataFrame) -> DataFrame:

@@ -196,6 +196,16 @@ def test_a_csv_file_can_stand_in_for_a_table(spark, tmp_path):
         read_responses(spark, str(tmp_path)).collect()
 
 
+def test_raw_files_are_numbered_by_line_across_their_splits(session, tmp_path):
+    files = {"b.csv": range(1500), "a.csv": range(2000, 2003), "c.csv": []}
+    for name, ids in files.items():
+        lines = [made_up.csv_line(number, age="old" if number == 1400 else 30) for number in ids]
+        (tmp_path / name).write_text("\r\n".join([",".join(RESPONSES), *lines]), newline="")
+    accepted = dict(ingest.ingest_survey_csv(session, str(tmp_path)).select("employee_id", "line_id").collect())
+    assert accepted == {2000: 2, 2001: 3, 2002: 4} | {number: number + 6 for number in range(1500) if number != 1400}
+    assert ingest.csv_rejected_lines(session, str(tmp_path)).collect() == [(1406, "b.csv", 1402, "bad_number", "age")]
+
+
 def test_command_line_passes_options_to_the_job(spark, odd_dir, tmp_path, capsys):
     weights = json.dumps({"logistic": 1})
     cli.main(["weighted_vote", odd_dir, "--weights", weights, "--result", str(tmp_path / "votes")])
