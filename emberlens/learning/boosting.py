@@ -136,9 +136,11 @@ class _Layout:
     def of(cls, spark: SparkSession, size: int, fits: int) -> _Layout:
         blocks = math.ceil(size / int(spark.conf.get(BLOCK_ROWS_SETTING, str(_DEFAULT_BLOCK_ROWS))))
         cores = spark.sparkContext.defaultParallelism
-        lanes = min(fits, cores, math.ceil(cores * _BLOCKS_PER_SHARD / blocks))
-        shards = min(blocks, max(cores // lanes, min(blocks // _BLOCKS_PER_SHARD // lanes, task_slots(spark))))
-        return cls(blocks, shards, max(1, min(fits, cores // shards)))
+        if blocks >= cores * _BLOCKS_PER_SHARD:
+            return cls(blocks, shards=min(blocks // _BLOCKS_PER_SHARD, task_slots(spark)), lanes=1)
+        lanes_needed = min(fits, cores, math.ceil(cores * _BLOCKS_PER_SHARD / blocks))
+        shards = min(blocks, cores // lanes_needed)
+        return cls(blocks, shards, lanes=min(fits, cores // shards))
 
     @property
     def tasks(self) -> int:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emberlens.functions.fences import FENCES, is_above, is_below, is_outside
 from emberlens.functions.sql import aliased, compact_array, flag, literal, quoted, total
 from emberlens.operators.distribution import QUARTILES, Distribution
+from emberlens.sources.tables import publish, read_published
 from emberlens.workspace import small_frame
 
 # One unusual answer can be true. A row is an outlier only with this many.
@@ -39,10 +40,17 @@ class Fences:
 
     @classmethod
     def from_quartiles(cls, quartiles: DataFrame) -> Fences:
-        """Fences from one row of (column_name, q1, q3) per column, such as a saved ``to_frame``."""
+        """Fences from one row of (column_name, q1, q3) per column."""
         rows = quartiles.select("column_name", "q1", "q3", *aliased(FENCES)).collect()
         return cls({name: Fence(*numbers) for name, *numbers in sorted(rows)})
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Fences:
+        return cls.from_quartiles(read_published(spark, folder, "fences"))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        publish(self.to_frame(spark).coalesce(1), folder, "fences")
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         rows = [(name, *astuple(fence)) for name, fence in self.by_column.items()]
         return small_frame(spark, rows, "column_name string, q1 double, q3 double, low double, high double")

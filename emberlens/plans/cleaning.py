@@ -47,7 +47,7 @@ def remove_outliers(spark: SparkSession, data_dir: str, output_dir: str | None =
     Writes ``fences``, from which later range warnings can start.
     """
     cleaned = CleanedResponses.of(read_responses(spark, data_dir))
-    publish(cleaned.fences.to_frame(spark), output_folder(spark, "remove_outliers", output_dir), "fences")
+    cleaned.fences.save(spark, output_folder(spark, "remove_outliers", output_dir))
     return cleaned.without_outliers
 
 

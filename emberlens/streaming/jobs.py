@@ -14,6 +14,7 @@ from emberlens.operators.cleaning import typical_ranges
 from emberlens.operators.crosstab import with_share
 from emberlens.operators.duplicates import count_copies, keep_latest, merge_copies
 from emberlens.operators.metrics import confusion_cells
+from emberlens.operators.outliers import Fences
 from emberlens.operators.profile import running_moments
 from emberlens.operators.reshape import for_every_column
 from emberlens.operators.voting import MEMBERS, labelled_cases, vote
@@ -25,40 +26,53 @@ from emberlens.schema import (
     REQUEST_ID,
     RESPONSE_ID,
     RESPONSES,
+    ddl,
 )
+from emberlens.sources import files
 from emberlens.sources.csv_lines import accepted_rows, parse_lines, rejected_lines
 from emberlens.sources.tables import read_responses, read_table, spread, table_path
 from emberlens.streaming.arrivals import first_arrivals, first_seen_now, stamped
 from emberlens.streaming.runner import CATCH_UP, Pace, keep_summary, keep_totals, read_stream, run_stream, without_rows
 from emberlens.streaming.tables import AppendTable, MergeTable
-from emberlens.workspace import cached, output_folder
+from emberlens.workspace import cached, output_folder, small_frame
 
 _UTC_DAY = "date_from_unix_date(int(floor(unix_seconds(submitted_at) / 86400)))"
 
 
+def _latest_lines(accepted: DataFrame) -> DataFrame:
+    return keep_latest(accepted, RESPONSE_ID, "line_id").select(*RESPONSES, "line_id")
+
+
+def ingested_responses(spark: SparkSession, output_dir: str) -> MergeTable:
+    """The table that ``stream_ingest_csv`` maintains. It can be read while the stream runs."""
+    empty = small_frame(spark, [], ddl({**RESPONSES, "line_id": "bigint"}))
+    return MergeTable(f"{output_dir}/ingested_responses", empty, _latest_lines)
+
+
+def distinct_responses(spark: SparkSession, output_dir: str) -> MergeTable:
+    """The table that ``stream_dedup_responses`` maintains. It can be read while the stream runs."""
+    empty = small_frame(spark, [], ddl({**RESPONSES, "copies": "bigint"}))
+    return MergeTable(f"{output_dir}/distinct_responses", empty, lambda rows: merge_copies(rows, RESPONSE_ID))
+
+
 def stream_ingest_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep one typed row per respondent as CSV lines arrive; the line delivered last wins.
 
-    Maintains ``responses``, which is returned, and the quarantine ``rejected_lines``.
+    Maintains ``ingested_responses``, which is returned, and the quarantine ``rejected_lines``.
     """
     lines = read_stream(spark, data_dir, "survey_lines", pace)
     folder = output_folder(spark, "stream_ingest_csv", output_dir)
-
-    def latest(rows: DataFrame) -> DataFrame:
-        return keep_latest(rows, RESPONSE_ID, "line_id").select(*RESPONSES, "line_id")
-
-    no_lines = parse_lines(without_rows(lines))
-    responses = MergeTable(f"{folder}/responses", latest(accepted_rows(no_lines)), latest)
-    quarantine = AppendTable(table_path(folder, "rejected_lines"), rejected_lines(no_lines))
+    responses = ingested_responses(spark, folder)
+    quarantine = AppendTable(table_path(folder, "rejected_lines"), rejected_lines(parse_lines(without_rows(lines))))
 
     def write_batch(arrived: DataFrame, batch: int) -> None:
         with cached(parse_lines(spread(arrived))) as parsed:
-            responses.add(latest(accepted_rows(parsed)), batch)
+            responses.add(_latest_lines(accepted_rows(parsed)), batch)
             quarantine.add(rejected_lines(parsed), batch)
 
-    run_stream(spark, lines.writeStream.foreachBatch(write_batch), folder, pace)
+    run_stream(spark, lines.writeStream.foreachBatch(write_batch), folder, "ingested_responses", pace)
     return responses.read()
 
 
@@ -72,10 +86,9 @@ def stream_dedup_responses(
     """
     responses = read_stream(spark, data_dir, "survey_responses", pace)
     folder = output_folder(spark, "stream_dedup_responses", output_dir)
-    empty = count_copies(without_rows(responses), RESPONSE_ID)
-    table = MergeTable(f"{folder}/distinct_responses", empty, lambda rows: merge_copies(rows, RESPONSE_ID))
+    table = distinct_responses(spark, folder)
     writer = responses.writeStream.foreachBatch(lambda rows, batch: table.add(count_copies(rows, RESPONSE_ID), batch))
-    run_stream(spark, writer, folder, pace)
+    run_stream(spark, writer, folder, "distinct_responses", pace)
     return table.read().select(RESPONSE_ID, LEVEL_COLUMN, "copies")
 
 
@@ -112,6 +125,15 @@ def stream_numeric_profile(
     )
 
 
+def _standing_fences(spark: SparkSession, data_dir: str, folder: str) -> Fences:
+    """The fences of the stream's first run. Later runs neither move them nor scan the responses again."""
+    if "fences.parquet" in files.complete_folders(spark, folder):
+        return Fences.load(spark, folder)
+    fences = typical_ranges(read_responses(spark, data_dir))
+    fences.save(spark, folder)
+    return fences
+
+
 def stream_score_requests(
     spark: SparkSession,
     data_dir: str,
@@ -124,15 +146,15 @@ def stream_score_requests(
     Uses the stored ensemble in ``model_terms``, or the model that a training run has written to ``model_dir``.
     """
     model = load_scorer(spark, data_dir, model_dir)
-    fences = typical_ranges(read_responses(spark, data_dir))
+    folder = output_folder(spark, "stream_score_requests", output_dir)
+    fences = _standing_fences(spark, data_dir, folder)
     scores = model.score(read_stream(spark, data_dir, "risk_requests", pace)).selectExpr(
         *(REQUEST_ID, "submitted_at", *PROBABILITY_COLUMNS, "predicted", "risk_score"),
         f"{fences.flag_count()} AS warning_count",
     )
-    folder = output_folder(spark, "stream_score_requests", output_dir)
     table = AppendTable(table_path(folder, "scores"), without_rows(scores))
     writer = first_arrivals(scores, REQUEST_ID).writeStream.outputMode("update").foreachBatch(table.add)
-    run_stream(spark, writer, folder, pace, has_large_state=True)
+    run_stream(spark, writer, folder, "scores", pace, has_large_state=True)
     return table.read()
 
 
@@ -140,7 +162,8 @@ def stream_daily_warnings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Count per day and fence column how many forms fall outside the training range, in ``daily_warnings``."""
-    fences = typical_ranges(read_responses(spark, data_dir))
+    folder = output_folder(spark, "stream_daily_warnings", output_dir)
+    fences = _standing_fences(spark, data_dir, folder)
     per_column = ", ".join(
         f"struct('{name}' AS column_name, count(*) AS requests, count({name}) AS answered,"
         f" count_if({fences.is_below(name)}) AS below, count_if({fences.is_above(name)}) AS above)"
@@ -153,7 +176,6 @@ def stream_daily_warnings(
 
     submissions = read_stream(spark, data_dir, "risk_requests", pace)
     requests = first_arrivals(submissions.selectExpr(REQUEST_ID, f"{_UTC_DAY} AS day", *FENCE_COLUMNS), REQUEST_ID)
-    folder = output_folder(spark, "stream_daily_warnings", output_dir)
     return keep_totals(requests, daily_counts, ["day", "column_name"], folder, "daily_warnings", pace)
 
 

@@ -44,15 +44,15 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> Da
 
 
 def run_stream(
-    spark: SparkSession, writer: DataStreamWriter, folder: str, pace: Pace, has_large_state: bool = False
+    spark: SparkSession, writer: DataStreamWriter, folder: str, name: str, pace: Pace, has_large_state: bool = False
 ) -> None:
-    """Run a query, going on from where the last run into ``folder`` stopped.
+    """Run the query ``name``, going on from where its last run into ``folder`` stopped.
 
     After a failure the last batch comes again under the same number, so the sink must be idempotent.
     """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     with _defaults(spark, _LARGE_STATE if has_large_state else {}):
-        query = writer.trigger(**trigger).option("checkpointLocation", f"{folder}/checkpoint").start()
+        query = writer.trigger(**trigger).option("checkpointLocation", f"{folder}/checkpoints/{name}").start()
     try:
         query.awaitTermination()
     finally:
@@ -65,7 +65,7 @@ def keep_summary(
     """Rewrite the small table ``name`` with ``finish`` of the whole aggregate after every batch, and return it."""
     spark = aggregated.sparkSession
     writer = aggregated.writeStream.foreachBatch(lambda state, _: publish(finish(state), folder, name))
-    run_stream(spark, writer.outputMode("complete"), folder, pace)
+    run_stream(spark, writer.outputMode("complete"), folder, name, pace)
     return _published_or(finish(without_rows(aggregated)), folder, name)
 
 
@@ -85,7 +85,7 @@ def keep_totals(
         publish(totals.read(), folder, name)
 
     writer = news.writeStream.outputMode("update").foreachBatch(write_batch)
-    run_stream(news.sparkSession, writer, folder, pace, has_large_state=True)
+    run_stream(news.sparkSession, writer, folder, name, pace, has_large_state=True)
     return _published_or(empty, folder, name)
 
 

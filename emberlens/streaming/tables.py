@@ -45,7 +45,7 @@ class MergeTable:
     Rewriting the table for every batch would cost its whole size each time. A batch is stored as changes instead,
     which readers merge with the latest snapshot. A new snapshot is due once the changes have outgrown the last
     one, so the total work stays proportional to the input. ``merge`` must give the same result however its rows
-    are split up.
+    are split up. Superseded folders stay, as a reader may still be on them; expiring them is left to the storage.
     """
 
     def __init__(self, path: str, empty: DataFrame, merge: Callable[[DataFrame], DataFrame]):

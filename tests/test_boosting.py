@@ -116,6 +116,13 @@ def test_a_fit_survives_losing_every_cached_block_and_leaves_nothing_behind(spar
     assert not list(Path(urlparse(spark.sparkContext.getCheckpointDir()).path).glob("rdd-*"))
 
 
+@pytest.mark.parametrize("fits", [1, 100])
+def test_a_large_table_is_spread_over_all_cores_and_never_copied(spark, fits):
+    layout = boosting._Layout.of(spark, size=10**12, fits=fits)
+    assert layout.lanes == 1 and layout.shards >= spark.sparkContext.defaultParallelism
+    assert 10**12 / layout.blocks <= 20_000
+
+
 def test_saved_model_transforms_like_the_fitted_one(spark, tmp_path):
     matrix = matrix_of(spark)
     [model] = fit_boosted_trees([(replace(QUICK, max_rounds=2), matrix)])

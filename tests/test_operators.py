@@ -18,6 +18,7 @@ from emberlens.operators.feature_selection import ALL_INPUTS, choose_inputs
 from emberlens.operators.joins import lookup
 from emberlens.operators.ordering import top_rows, with_position
 from emberlens.operators.outliers import Fences
+from emberlens.operators.profile import table_profile
 from emberlens.operators.views import ExplorePage, View
 from emberlens.plans.features import derive_features
 from emberlens.schema import MODEL_CATEGORICALS, RESPONSES
@@ -67,6 +68,17 @@ def test_description_equals_pandas_even_far_from_zero(session):
         assert (row.skew, row.kurtosis) == pytest.approx((column.skew(), column.kurt()))
 
 
+def test_any_schema_can_be_profiled(spark):
+    table = spark.range(4).selectExpr(
+        "cast(id / 2 AS decimal(5, 2)) AS `a.b`", "tinyint(id) AS n", "string(id % 3) AS `it``s`", "id > 1 AS value"
+    )
+    figures = ("column_name", "kind", "median", "top_value")
+    numeric, text = {("a.b", "numeric", 0.75, None), ("n", "numeric", 1.5, None)}, {("it`s", "text", None, "0")}
+    assert set(table_profile(table).select(*figures).collect()) == numeric | text
+    assert set(table_profile(table.drop("it`s")).select(*figures).collect()) == numeric
+    assert set(table_profile(table.drop("a.b", "n")).select(*figures).collect()) == text
+
+
 def test_correlations_use_every_complete_pair_as_pandas_does(spark):
     generator = np.random.default_rng(1)
     table = pd.DataFrame(generator.normal(size=(300, 3)).cumsum(axis=1), columns=list("abc")).assign(flat=7.1)

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from emberlens.plans.cleaning_sql import DEDUP_RESPONSES
 from emberlens.plans.ingest_sql import CSV_REJECTED_LINES
 from emberlens.sources.tables import read_published
 from emberlens.streaming import jobs, jobs_sql
@@ -26,7 +27,7 @@ SOURCES = {
 
 def forget_last_commit(output_dir):
     """Leave the checkpoint as a crash would between writing a batch and recording it."""
-    commits = output_dir / "checkpoint" / "commits"
+    [commits] = output_dir.glob("checkpoints/*/commits")
     last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
     for path in commits.glob(f"*{last}*"):
         path.unlink()
@@ -68,6 +69,13 @@ def test_each_rejected_line_is_quarantined_once(spark, deliveries):
     assert_same_table(quarantined.toArrow(), run_sql(CSV_REJECTED_LINES, folder / "tables"))
 
 
+def test_the_table_of_distinct_responses_holds_all_answers(spark, deliveries):
+    finished, folder = deliveries["stream_dedup_responses"]
+    finished.result()
+    table = jobs.distinct_responses(spark, str(folder / "out")).read().drop("copies")
+    assert_same_table(table.toArrow(), run_sql(DEDUP_RESPONSES, folder / "tables"))
+
+
 def test_a_run_without_new_files_changes_nothing(spark, odd_dir, tmp_path):
     first = jobs.stream_dedup_responses(spark, odd_dir, str(tmp_path)).toArrow()
     assert_same_table(jobs.stream_dedup_responses(spark, odd_dir, str(tmp_path)).toArrow(), first)
