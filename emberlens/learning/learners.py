@@ -57,6 +57,12 @@ class Logistic:
         )
         return learner.fit(_examples(rows, class_count).coalesce(math.ceil(size / _FEWEST_ROWS_PER_TASK)))
 
+    def convergence(self, model: LogisticRegressionModel) -> dict[str, int | bool]:
+        """The optimiser also stops when it gives up, so a fit has converged only if its loss had stopped moving."""
+        iterations, losses = model.summary.totalIterations, model.summary.objectiveHistory[-2:]
+        has_settled = math.isclose(losses[0], losses[-1], rel_tol=self.tolerance)
+        return {"iterations": iterations, "converged": has_settled and iterations < self.max_iterations}
+
 
 @dataclass(frozen=True)
 class Forest:

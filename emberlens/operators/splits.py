@@ -40,7 +40,7 @@ def is_drawn(id_column: str, share: Fraction, seed: int) -> str:
 
 def random_group(id_column: str, groups: int, seed: int) -> str:
     """One of ``groups`` equally likely numbers, from 0. Such groups are even in size whatever the data."""
-    return f"int(pmod({draw(id_column, seed)}, {groups}))"
+    return f"pmod({draw(id_column, seed)}, {groups})"
 
 
 def class_sizes(rows: DataFrame) -> dict[Scalar, int]:

@@ -13,6 +13,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # The JVM does not compile methods over 8000 bytes; beyond that, Spark should split the generated code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs repeat their stages across folds and passes; the default of 100 classes makes the JVM compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,4 +1,5 @@
 import os
+from contextlib import chdir
 
 import pytest
 
@@ -17,12 +18,11 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # With a few hundred rows, compiling code takes longer than running it.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
-    session = build_session("local[*]", settings)
+    # Started elsewhere, Python workers cannot import the package from the working folder, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
