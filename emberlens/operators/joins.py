@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlens.workspace import Sized, stage
@@ -16,36 +16,50 @@ _DEFAULT_ROWS_PER_TASK = 1_000_000
 _SALTED_KEYS = 100_000
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
+
+
 def lookup(rows: DataFrame, table: Sized, on: Sequence[str], spread_by: str) -> DataFrame:
     """Left-join ``table``, which has at most one row per key, to ``rows``. Null keys find nothing.
 
-    A small table is broadcast. Otherwise both sides are shuffled, with each frequent key salted in
-    proportion to its rows. ``spread_by`` is a column whose values vary among the rows of one key. A
-    stream cannot be counted in advance; its batch size bounds its keys instead.
+    A small table is broadcast; any other takes a ``salted_join``. A stream cannot be counted in advance; its
+    batch size bounds its keys instead.
     """
     if table.is_small:
         return rows.join(F.broadcast(table.frame), list(on), "left")
     if rows.isStreaming:
         return rows.join(table.frame, list(on), "left")
+    return salted_join(rows, table.frame, on, spread_by, "left")
+
 
-    salt_counts = F.broadcast(_salt_counts(rows, on))
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left join that shuffles both sides, with each frequent key salted in proportion to its ``rows``.
+
+    ``spread_by`` is a column whose values vary among the rows of one key. A caller that knows the ``count`` of
+    rows per key passes it in ``counts``, which saves a pass over the rows.
+    """
+    salt_counts = F.broadcast(_salt_counts(rows.groupBy(*on).count() if counts is None else counts, on))
 
     def with_salt_count(df: DataFrame) -> DataFrame:
         found = df.withColumn("_key_hash", F.xxhash64(*on)).join(salt_counts, "_key_hash", "left")
         return found.fillna({"_salts": 1}).drop("_key_hash")
 
     salted_rows = with_salt_count(rows).withColumn("_salt", F.pmod(F.xxhash64(spread_by), "_salts"))
-    copies = with_salt_count(table.frame).selectExpr("*", "explode(sequence(0L, _salts - 1)) AS _salt")
-    return salted_rows.drop("_salts").join(copies.drop("_salts"), [*on, "_salt"], "left").drop("_salt")
+    copies = with_salt_count(table).selectExpr("*", "explode(sequence(0L, _salts - 1)) AS _salt")
+    return salted_rows.drop("_salts").join(copies.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 
 
-def _salt_counts(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+def _salt_counts(counts: DataFrame, on: Sequence[str]) -> DataFrame:
     """Over how many tasks each frequent key is spread: two numbers for at most ``_SALTED_KEYS`` keys."""
-    rows_per_task = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
-    return stage(
-        rows.groupBy(F.xxhash64(*on).alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("_salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"))
-        .limit(_SALTED_KEYS)
-    )
+    limit = rows_per_task(counts.sparkSession)
+    frequent = counts.where(F.col("count") > limit).select(F.xxhash64(*on).alias("_key_hash"), "count")
+    most_frequent = frequent.orderBy(F.desc("count")).limit(_SALTED_KEYS)
+    return stage(most_frequent.groupBy("_key_hash").agg(F.ceil(F.sum("count") / limit).alias("_salts")))

@@ -10,6 +10,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the file system and working folder that Spark assumes for it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -43,6 +49,7 @@ def remove(spark: SparkSession, own_folder: str) -> None:
     """Remove a scratch folder that this application created and no longer needs."""
     system, location = _locate(spark, own_folder)
     system.delete(location, True)
+    system.cancelDeleteOnExit(location)
 
 
 def remove_at_exit(spark: SparkSession, own_folder: str) -> None:

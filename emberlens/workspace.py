@@ -7,7 +7,10 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
+from functools import wraps
+from posixpath import basename, dirname
 from typing import Any
 
 import pyarrow as pa
@@ -22,6 +25,8 @@ SMALL_TABLE_SETTING = "spark.emberlens.smallTableBytes"
 _DEFAULT_SMALL_TABLE_BYTES = 32 << 20
 _CONCURRENT_JOBS = 8
 
+_stages_of_job: ContextVar[dict[str, SparkSession]] = ContextVar("stages_of_job")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
@@ -30,7 +35,9 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="emberlens-"))
+        own_folder = tempfile.mkdtemp(prefix="emberlens-")
+        files.remove_at_exit(spark, own_folder)
+        context.setCheckpointDir(own_folder)
         folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
@@ -44,13 +51,13 @@ def _new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/emberlens/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(df: DataFrame) -> DataFrame:
+def stage(df: DataFrame, **options: str) -> DataFrame:
     """Compute ``df`` once into a table in the shared folder, and continue from that table.
 
     Unlike a cache, the table survives lost executors, and later passes read only the columns they need.
-    It is removed when the application ends.
+    It is removed by ``releasing_stages``, or at the latest when the application ends.
     """
-    return _write_stage(df)[0]
+    return _write_stage(df, **options)[0]
 
 
 def _write_stage(df: DataFrame, **options: str) -> tuple[DataFrame, str]:
@@ -58,9 +65,36 @@ def _write_stage(df: DataFrame, **options: str) -> tuple[DataFrame, str]:
     path = _new_folder(spark, "stage")
     df.write.options(**options).parquet(path)
     files.remove_at_exit(spark, path)
+    _stages_of_job.get({})[path] = spark
     return spark.read.schema(df.schema).parquet(path), path
 
 
+def releasing_stages[**P, R](job: Callable[P, R]) -> Callable[P, R]:
+    """Have the tables that ``job`` stages removed when it ends, except for those that a DataFrame it returns reads.
+
+    These pass on to the enclosing job, if there is one.
+    """
+
+    @wraps(job)
+    def run(*args: P.args, **kwargs: P.kwargs) -> R:
+        stages, result = {}, None
+        token = _stages_of_job.set(stages)
+        try:
+            result = job(*args, **kwargs)
+            return result
+        finally:
+            _stages_of_job.reset(token)
+            still_read = result.inputFiles() if stages and isinstance(result, DataFrame) else ()
+            needed = {basename(dirname(file)) for file in still_read}
+            for path, spark in stages.items():
+                if basename(path) in needed:
+                    _stages_of_job.get({})[path] = spark
+                else:
+                    files.remove(spark, path)
+
+    return run
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for the passes made inside the block."""
@@ -140,5 +174,5 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
