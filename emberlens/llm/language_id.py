@@ -72,9 +72,9 @@ def fit_languages(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the most probable language of the whole ``text``, and its probability as ``score``.
 
-    The languages compete with a model that finds all pieces equally likely, so a text in none of them scores near
-    0. A text that is null or has no letter, or any text if no language was learned, is ``und`` with score 0. Ties go
-    to the language first in the alphabet. Each row is judged alone, and nothing is shuffled.
+    The languages compete with a model that finds all pieces equally likely, so a sentence in none of them scores
+    near 0. A text that is null or has no letter, or any text if no language was learned, is ``und`` with score 0. Ties
+    go to the language first in the alphabet. Each row is judged alone, and nothing is shuffled.
     """
     judged = wrap(docs, verdict=_verdict(F.make_valid_utf8("text"), model))
     return unwrap(judged, lang_pred=F.col("verdict.lang"), score=F.col("verdict.score"))

@@ -45,8 +45,8 @@ _WORDWISE_PRE_TOKENIZERS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-# Latin letters, which NFC leaves alone, and perhaps a full stop or a comma.
-_PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ɏ]+[.,]?$"
+# Latin letters that stay letters under NFC and lower-casing (U+0130 does not), and perhaps a full stop or a comma.
+_PLAIN_WORD = "^[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+[.,]?$"
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:

@@ -7,6 +7,7 @@ from emberlens.workspace import small_frame
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
+FOREIGN_TEXT = "Это предложение написано на совсем другом языке."
 ODD_TEXTS = [
     None,
     "",

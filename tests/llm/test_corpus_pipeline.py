@@ -4,7 +4,14 @@ import pytest
 import corpus_pipeline
 from emberlens.workspace import small_frame, stage
 from tests.comparison import rows_of
-from tests.llm.corpora import COLUMNS, invented_prose, keeps_clashing_columns, with_clashing_columns, words_of
+from tests.llm.corpora import (
+    COLUMNS,
+    FOREIGN_TEXT,
+    invented_prose,
+    keeps_clashing_columns,
+    with_clashing_columns,
+    words_of,
+)
 
 PASSAGE = invented_prose("aa", 60, "passage")
 CLEAN = {n: invented_prose("aa" if n % 4 else "bb", 120, n) for n in range(80)}
@@ -16,7 +23,7 @@ def outputs(spark):
     """The rows after each stage, for a corpus with planted faults and odd rows."""
     texts = [
         *CLEAN.items(),
-        *[(100, None), (101, ""), (102, "12 34 ?!"), (103, "совсем другой язык")],
+        *[(100, None), (101, ""), (102, "12 34 ?!"), (103, FOREIGN_TEXT)],
         *[(110, CLEAN[1]), (111, CLEAN[2].upper()[:3] + CLEAN[2][3:] + " tha"), (3, CLEAN[3]), (None, "thaing ouer")],
         *((n, f"{invented_prose('aa', 100, n)} {PASSAGE}") for n in (120, 121)),
         *[(122, PASSAGE), (130, invented_prose("bb", 30_000, "long"))],

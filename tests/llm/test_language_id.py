@@ -9,7 +9,14 @@ from emberlens.llm.lattice import LONGEST_RUN, Vocabulary, expected_counts, log_
 from emberlens.llm.queries import language_pieces
 from emberlens.workspace import small_frame
 from tests.comparison import rows_of
-from tests.llm.corpora import ODD_TEXTS, corpus, invented_prose, keeps_clashing_columns, with_clashing_columns
+from tests.llm.corpora import (
+    FOREIGN_TEXT,
+    ODD_TEXTS,
+    corpus,
+    invented_prose,
+    keeps_clashing_columns,
+    with_clashing_columns,
+)
 
 PIECES = [b"ab", b" a", b"aba", b"bab", b" abab", "é".encode(), *(bytes([byte]) for byte in range(256))]
 WORDS = ["a", "abab", "babababa", "éab", "zz"]
@@ -64,13 +71,13 @@ def test_unseen_texts_are_recognised_by_all_their_words(spark, model):
 
 
 def test_odd_rows(spark, model):
-    texts = [*ODD_TEXTS, "12 + 3.5 ?!", "совсем другой язык", (None, "schung"), (None, "schung")]
+    texts = [*ODD_TEXTS, "12 + 3.5 ?!", FOREIGN_TEXT, (None, "schung"), (None, "schung")]
     docs = with_clashing_columns(corpus(spark, texts)).selectExpr("*", "'stale' AS score")
     rows = rows_of(identify_languages(docs, model))
     verdicts = {row["text"]: (row["lang_pred"], row["score"]) for row in rows}
     assert len(rows) == len(texts) and keeps_clashing_columns(rows)
     assert {text for text, verdict in verdicts.items() if verdict == ("und", 0.0)} == {*ODD_TEXTS[:3], "12 + 3.5 ?!"}
-    assert verdicts["совсем другой язык"][1] < 0.01 and verdicts["schung"][0] == "bb"
+    assert verdicts[FOREIGN_TEXT][1] < 0.01 and verdicts["schung"][0] == "bb"
 
 
 def test_ties_go_to_the_first_language(spark):
