@@ -52,9 +52,9 @@ class Scaling:
         """Imputing adds ``missing`` copies of the median, so its effect on the moments has a closed form."""
         if figures.n == 0:
             return cls()
-        rows, gap = figures.n + figures.missing, figures.median - figures.mean
-        squares = figures.squares + gap * gap * figures.n * figures.missing / rows
-        return cls(figures.median, figures.mean + gap * figures.missing / rows, math.sqrt(squares / rows) or 1.0)
+        share, gap = figures.missing / (figures.n + figures.missing), figures.median - figures.mean
+        deviation = math.sqrt(1 - share) * math.hypot(figures.deviation, gap * math.sqrt(share))
+        return cls(figures.median, figures.mean + gap * share, deviation or 1.0)
 
     def imputed(self, column: str) -> str:
         return f"coalesce(double({column}), {literal(self.median)})"

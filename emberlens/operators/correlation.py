@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberlens.functions.sql import aliased, listed, quoted
+from emberlens.functions.sql import aliased, listed, literal, quoted
 
 Pair = tuple[str, str]
 
+# Squares of values beyond the first number could overflow, so those are measured in the second.
+_HUGE, _HUGE_UNIT = 1e140, 2.0**600
+
 
 def lower_triangle(columns: Sequence[str]) -> list[Pair]:
     return [(a, b) for index, a in enumerate(columns) for b in columns[:index]]
@@ -23,7 +26,7 @@ def full_matrix(columns: Sequence[str]) -> list[Pair]:
 def correlations(df: DataFrame, pairs: Sequence[Pair], groups: DataFrame | None = None) -> DataFrame:
     """(column_a, column_b, n, r) for each pair of columns, over the rows that have both values.
 
-    ``groups`` is a small table of the group keys to report on; each gets every pair, even without rows.
+    ``groups`` is a table of the group keys to report on; each gets every pair, even without rows.
     ``r`` is null where a column is constant. A pair and its mirror image are computed once, all pairs in one
     scan, and only a few sums per pair leave each task.
     """
@@ -32,19 +35,38 @@ def correlations(df: DataFrame, pairs: Sequence[Pair], groups: DataFrame | None
     places = {pair: tuple(sorted(map(columns.index, pair))) for pair in pairs}
     values = ", ".join(f"double({quoted(name)})" for name in columns)
     computed = ", ".join(f"struct({i}, {j})" for i, j in sorted(set(places.values())))
-    r = "try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))"
-    found = (
+    pairs_of_rows = (
         df.selectExpr(*by, f"array({values}) AS cells")
         .selectExpr(*by, "cells", f"inline(array({computed})) AS (i, j)")
         .selectExpr(*by, "i", "j", "get(cells, i) AS a", "get(cells, j) AS b")
-        .where("NOT isnull(a + b)")
-        .groupBy(*by, "i", "j")
-        .agg(*aliased({"n": "count(*)", "r": f"if(min(a) < max(a) AND min(b) < max(b), {r}, NULL)"}))
     )
+    found = _pearson(pairs_of_rows.where("NOT isnull(a + b)"), [*by, "i", "j"])
     wanted = ", ".join(f"struct({listed([*pair, *places[pair]])})" for pair in pairs)
     keys = groups if groups is not None else df.sparkSession.range(1, numPartitions=1)
     return (
         keys.selectExpr(*by, f"inline(array({wanted})) AS (column_a, column_b, i, j)")
-        .join(F.broadcast(found), [*by, "i", "j"], "left")
+        .join(found, [*by, "i", "j"], "left")
         .selectExpr(*by, "column_a", "column_b", "coalesce(n, 0) AS n", "if(abs(r) > 1, sign(r), r) AS r")
     )
+
+
+def _pearson(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``n`` and ``r`` of ``a`` and ``b``. Rows with huge values are summed up apart, and the parts are then pooled."""
+    unit = {side: f"if(abs({side}) > {literal(_HUGE)}, {literal(_HUGE_UNIT)}, 1D)" for side in "ab"}
+    measured = pairs.selectExpr("*", *(f"{unit[side]} AS {side}_unit" for side in "ab"))
+    scaled = measured.withColumns({side: F.col(side) / F.col(f"{side}_unit") for side in "ab"})
+    moments = {"n": "count(*)", "covariance": "covar_pop(a, b)"}
+    for side in "ab":
+        moments[f"{side}_mean"] = f"if(min({side}) = max({side}), min({side}), avg({side}))"
+        moments[f"{side}_variance"] = f"if(min({side}) = max({side}), 0D, var_pop({side}))"
+    parts, whole = scaled.groupBy(*by, "a_unit", "b_unit").agg(*aliased(moments)), Window.partitionBy(*by)
+    for side in "ab":
+        parts = parts.withColumn(f"{side}_factor", F.col(f"{side}_unit") / F.max(f"{side}_unit").over(whole))
+    for side in "ab":
+        mean = F.col(f"{side}_mean") * F.col(f"{side}_factor")
+        parts = parts.withColumn(f"{side}_gap", mean - F.sum(F.col("n") * mean).over(whole) / F.sum("n").over(whole))
+
+    spreads = (f"sqrt(sum(n * ({x}_variance * {x}_factor * {x}_factor + {x}_gap * {x}_gap)))" for x in "ab")
+    vary = (f"(max({x}_variance) > 0 OR min({x}_gap) < max({x}_gap))" for x in "ab")
+    r = f"try_divide(sum(n * (covariance * a_factor * b_factor + a_gap * b_gap)), {' * '.join(spreads)})"
+    return parts.groupBy(*by).agg(*aliased({"n": "sum(n)", "r": f"if({' AND '.join(vary)}, {r}, NULL)"}))

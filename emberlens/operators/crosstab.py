@@ -22,22 +22,22 @@ def label_shares(df: DataFrame, by: Sequence[str], label: str = LEVEL_COLUMN) ->
     return with_share(complete.groupBy(*by, label).agg(F.expr("count(*) AS n")), by)
 
 
-def level_counts(df: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+def level_counts(df: DataFrame, groups: DataFrame | None = None, weight: str = "1") -> DataFrame:
     """One row per level in display order: its position, its count ``n`` and its ``percent`` of all levels.
 
-    Both are null for a level without rows; ``total`` counts the rows with any label or none. ``groups`` is a
-    small table of the group keys to report on; each gets every level, even without rows.
+    Both are null for a level without rows; ``total`` counts the rows with any label or none. A row counts
+    ``weight`` times. ``groups`` is a table of the group keys to report on; each gets every level, even without rows.
     """
     by = groups.columns if groups is not None else []
-    per_level = ", ".join(f"nullif(count_if({LEVEL_COLUMN} = {literal(level)}), 0)" for level in LEVELS)
+    per_level = ", ".join(f"sum(if({LEVEL_COLUMN} = {literal(level)}, {weight}, NULL))" for level in LEVELS)
     sums = {
         "counts": f"array({per_level})",
-        "labelled": f"count_if({LEVEL_COLUMN} IN ({listed(LEVELS)}))",
-        "total": "count(*)",
+        "labelled": f"sum(if({LEVEL_COLUMN} IN ({listed(LEVELS)}), {weight}, 0))",
+        "total": f"sum({weight})",
     }
     counts = df.groupBy(by).agg(*aliased(sums))
     if groups is not None:
-        counts = groups.join(F.broadcast(counts), by, "left")
+        counts = groups.join(counts, by, "left")
     return counts.selectExpr("*", f"posexplode(array({listed(LEVELS)})) AS (place, level)").selectExpr(
         *by,
         "level",

@@ -25,6 +25,8 @@ MEDIAN = {"median": 0.5}
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 _PRESENT = "if(value IS NULL, 0, n)"
+# Values are divided by this power of two, which loses nothing, so that no sum of them overflows.
+_HEADROOM = 2.0**64
 
 
 class Distribution:
@@ -35,11 +37,6 @@ class Distribution:
         self.by = list(by)
         self._counts = Sized.staged(counts.select(*by, "value", "n"))
 
-    @classmethod
-    def of_values(cls, df: DataFrame, by: Sequence[str]) -> Distribution:
-        """The distribution of the column ``value``."""
-        return cls(df.groupBy(*by, "value").agg(F.expr("count(*) AS n")), by)
-
     @classmethod
     def of_columns(cls, df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Distribution:
         """The distributions of several columns, told apart by ``column_name``, from one scan."""
@@ -51,26 +48,34 @@ class Distribution:
         return self._ranked(shares).groupBy(self.by).agg(*aliased(_order_statistics(shares)))
 
     def describe(self, shares: Mapping[str, float]) -> DataFrame:
-        """``quantiles`` with the mean, the summed ``squares`` of deviations, and the sample std, skew and kurtosis.
+        """``quantiles`` with the mean, the population's ``deviation``, and the sample std, skew and kurtosis.
 
-        Deviations are taken from the finished mean, which stays accurate far from zero.
+        Deviations are taken from the finished mean, which stays accurate far from zero, and are measured in the
+        mean absolute value, so that their powers cannot overflow.
         """
-        ranked = self._ranked(shares, value_sum="value * n")
+        shrunk = f"value * {literal(1 / _HEADROOM)} * n"
+        ranked = self._ranked(shares, value_sum=shrunk, size_sum=f"abs({shrunk})")
         is_constant = "min(value) = max(value)"
         sums = {
             **_order_statistics(shares),
-            "mean": f"if({is_constant}, min(value), max(try_divide(value_sum, total)))",
+            "mean": f"if({is_constant}, min(value), max(centre))",
+            "unit": "max(unit)",
             "squares": f"if({is_constant}, 0D, sum(n * gap * gap))",
             "cubes": "sum(n * gap * gap * gap)",
             "fourths": "sum(n * gap * gap * gap * gap)",
         }
         shape = {
-            "std": "if(n > 1, sqrt(squares / (n - 1)), NULL)",
+            "deviation": "unit * sqrt(try_divide(squares, n))",
+            "std": "if(n > 1, unit * sqrt(squares / (n - 1)), NULL)",
             "skew": sample_skew("n", "try_divide(sqrt(n) * cubes, pow(squares, 1.5))", "squares = 0"),
             "kurtosis": sample_kurtosis("n", "try_divide(n * fourths, pow(squares, 2)) - 3", "squares = 0"),
         }
-        centred = ranked.selectExpr("*", "value - try_divide(value_sum, total) AS gap")
-        return centred.groupBy(self.by).agg(*aliased(sums)).select("*", *aliased(shape)).drop("cubes", "fourths")
+        means = {"centre": "value_sum", "unit": "size_sum"}
+        centred = ranked.selectExpr(
+            "*", *(f"try_divide({summed}, total) * {literal(_HEADROOM)} AS {name}" for name, summed in means.items())
+        ).selectExpr("*", "2 * try_divide(value / 2 - centre / 2, unit) AS gap")
+        described = centred.groupBy(self.by).agg(*aliased(sums)).select("*", *aliased(shape))
+        return described.drop("unit", "squares", "cubes", "fourths")
 
     def box_stats(self) -> DataFrame:
         """Per group: n, missing, quartiles, the fences low and high, whiskers and the number of outliers."""

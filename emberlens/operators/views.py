@@ -1,23 +1,29 @@
-"""Saved states of the explore page, and the page's blocks computed for all of them at once."""
+"""Saved states of the explore page, and the page's blocks computed for all of them at once.
+
+Views are numbered, and every value that a filter lists gets a bit set of the views that accept it. A response looks
+its values up, and the intersection of their bit sets names the views that it matches. So the work for a response is
+a machine word per 64 views, plus its matches.
+"""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from emberlens.functions.display import short_label
-from emberlens.functions.sql import listed, literal
+from emberlens.functions.sql import aliased, listed, literal
 from emberlens.operators.correlation import correlations, full_matrix
-from emberlens.operators.crosstab import label_shares, level_counts
+from emberlens.operators.crosstab import level_counts, with_share
 from emberlens.operators.distribution import HISTOGRAM_BINS, Distribution
-from emberlens.operators.ordering import top_rows
+from emberlens.operators.joins import lookup
+from emberlens.operators.ordering import top_rows, with_running_total
 from emberlens.schema import INPUT_CATEGORICALS, LEVEL_COLUMN, NUMERIC_ANSWERS, RESPONSE_ID
 from emberlens.sources.csv_files import export_csv
-from emberlens.workspace import collect_bounded, small_frame, stage
+from emberlens.workspace import Sized, concurrently, stage
 
 PREVIEW_ROWS = 200
 
@@ -41,96 +47,98 @@ HEAT_MAP_COLUMNS = (
 LIST_FILTERS = {"countries": "country", "job_roles": "job_role", "work_modes": "work_mode"}
 RANGE_FILTERS = {"age_range": "age", "hours_range": "work_hours_per_week"}
 
-_MOST_VIEWS = 2_000
+# The settings that choose a chart's column, with the default and the columns allowed.
+CHARTS = {
+    "group_column": ("job_role", INPUT_CATEGORICALS),
+    "histogram_column": ("stress_score", NUMERIC_ANSWERS),
+    "box_column": ("work_hours_per_week", NUMERIC_ANSWERS),
+}
 
-Bounds = tuple[int | None, int | None]
-
-
-@dataclass(frozen=True)
-class View:
-    """One state of the page. None means no restriction, or the page's default column."""
-
-    view_id: int
-    countries: Sequence[str | None] | None = None
-    job_roles: Sequence[str | None] | None = None
-    work_modes: Sequence[str | None] | None = None
-    age_range: Bounds | None = None
-    hours_range: Bounds | None = None
-    group_column: str | None = None
-    histogram_column: str | None = None
-    box_column: str | None = None
-    download: bool | None = None
-
-    @classmethod
-    def enclosing(cls, views: Sequence[View]) -> View:
-        """The narrowest view that matches whatever one of ``views`` matches."""
-        widest = {}
-        for setting in LIST_FILTERS:
-            lists = [getattr(view, setting) for view in views]
-            widest[setting] = None if None in lists else [value for chosen in lists for value in chosen]
-        for setting in RANGE_FILTERS:
-            lows, highs = zip(*(view.bounds(setting) for view in views), strict=True)
-            widest[setting] = (None if None in lows else min(lows), None if None in highs else max(highs))
-        return cls(views[0].view_id, **widest)
-
-    def condition(self) -> str:
-        """The view's filter in a form that Parquet scans can evaluate."""
-        tests = []
-        for setting, column in RANGE_FILTERS.items():
-            for comparison, bound in zip((">=", "<="), self.bounds(setting), strict=True):
-                if bound is not None:
-                    tests.append(f"{column} {comparison} {int(bound)}")
-        for setting, column in LIST_FILTERS.items():
-            if (chosen := getattr(self, setting)) is not None:
-                values = sorted(set(chosen) - {None})
-                tests.append(f"{column} IN ({listed(values)})" if values else "false")
-        return " AND ".join(tests or ["true"])
-
-    def bounds(self, setting: str) -> Bounds:
-        return getattr(self, setting) or (None, None)
-
-    def as_struct(self) -> str:
-        """The view's id, its bounds, and which of its lists accept any value."""
-        fields = {"id": f"bigint({self.view_id})"}
-        for setting, column in RANGE_FILTERS.items():
-            fields[f"min_{column}"], fields[f"max_{column}"] = (f"bigint({literal(b)})" for b in self.bounds(setting))
-        for setting, column in LIST_FILTERS.items():
-            fields[f"any_{column}"] = literal(getattr(self, setting) is None)
-        return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
-
-
-def load_views(saved: DataFrame) -> list[View]:
-    """The saved views as job parameters."""
-    rows = collect_bounded(saved, _MOST_VIEWS, "saved views; refresh them in several runs")
-    return sorted((View(**row.asDict()) for row in rows), key=lambda view: view.view_id)
+# A range is indexed as the list of its numbers. Those beyond 0 and this share an entry, and are tested afterwards.
+_HIGHEST_INDEXED = 127
+_LONGEST_PUSHED_LIST = 100
+_BITS_OF_BYTE = ", ".join(f"array({listed(bit for bit in range(8) if byte >> bit & 1)})" for byte in range(256))
 
 
 @dataclass(frozen=True)
 class ExplorePage:
-    """Each block reads only its own columns, for all views in one scan, under the same conditions."""
+    """Each block reads only its own columns, for all views in one scan, under the same conditions.
+
+    ``index`` holds the bit sets by ``setting`` and ``value``; the null value stands for the views that the setting
+    does not restrict. ``outline`` has what the plans need as constants, and ``counts`` what the charts share.
+    """
 
     responses: DataFrame
-    views: Sequence[View]
+    views: Sized
+    index: Sized
+    outline: Row
+    unrestricted: Mapping[str, Sequence[int]]
+    counts: DataFrame | None = None
 
-    def matches(self) -> DataFrame:
-        """The responses once for each ``view_id`` that they match."""
-        return self._matching(self.views)
+    @classmethod
+    def of(cls, responses: DataFrame, saved: DataFrame) -> ExplorePage:
+        """Index the table of ``saved`` views, in which null means no restriction, or the page's default column."""
+        columns = {}
+        for setting, (default, allowed) in CHARTS.items():
+            chosen = f"coalesce({setting}, {literal(default)})"
+            columns[setting] = F.expr(f"if({chosen} IN ({listed(allowed)}), {chosen}, NULL)")
+        resolved = saved.withColumns(columns)
+        staged, outline = concurrently(saved.sparkSession, [lambda: Sized.staged(resolved), _outline(resolved).first])
+        numbered = with_running_total(staged, [], ["view_id"], weight="1").withColumnRenamed("before", "_view")
+        views = staged.summary(numbered.drop("total"))
+        index = Sized.staged(_bit_sets(views.frame, words=math.ceil(outline.views / 64)))
+        unrestricted = dict(index.frame.where("value IS NULL").select("setting", "bits").collect())
+        return cls(responses.where(_enclosing_condition(outline, index.frame)), views, index, outline, unrestricted)
+
+    def matches(self, *settings: str) -> DataFrame:
+        """The responses once for each ``view_id`` that they match, with those ``settings`` of the view."""
+        rows, bit_sets = self.responses, []
+        values = {**LIST_FILTERS, **{own: f"string({_indexed(column)})" for own, column in RANGE_FILTERS.items()}}
+        for setting, value in values.items():
+            always = f"cast(array({listed(self.unrestricted.get(setting, ()))}) AS array<bigint>)"
+            bit_sets.append(f"coalesce(get({always}, _word), 0)")
+            if self.outline[f"restricting_{setting}"]:
+                entries = self.index.frame.where(f"setting = '{setting}'")
+                own = entries.selectExpr("value AS _key", f"bits AS _{setting}")
+                keyed = rows.withColumn("_key", F.expr(value))
+                rows = lookup(keyed, replace(self.index, frame=own), ["_key"], spread_by=RESPONSE_ID)
+                bit_sets[-1] = f"({bit_sets[-1]} | coalesce(get(_{setting}, _word), 0))"
+
+        places = range(0, min(max(self.outline.views, 1), 64), 8)
+        found = (
+            rows.selectExpr("*", f"explode(sequence(0, {max(self.outline.views - 1, 0) // 64})) AS _word")
+            .selectExpr("*", f"explode(array({' & '.join(bit_sets)})) AS _bits")
+            .selectExpr("*", f"explode(if(_bits = 0, NULL, array({listed(places)}))) AS _place")
+            .selectExpr("*", f"explode(array({_BITS_OF_BYTE})[int(shiftright(_bits, _place) & 255)]) AS _bit")
+            .selectExpr(*self.responses.columns, "64L * _word + _place + _bit AS _view")
+        )
+        ranges = [setting for setting in RANGE_FILTERS if self.outline[f"restricting_{setting}"]]
+        facts = self.views.frame.select("_view", F.struct("view_id", *ranges, *settings).alias("_facts"))
+        matched = lookup(found, replace(self.views, frame=facts), ["_view"], spread_by=RESPONSE_ID)
+        for setting in ranges:
+            column = RANGE_FILTERS[setting]
+            is_outside = f"{column} < _facts.{setting}.low OR {column} > _facts.{setting}.high"
+            matched = matched.where(f"({is_outside}) IS NOT TRUE")
+        return matched.select("_facts.view_id", *self.responses.columns, *(f"_facts.{own}" for own in settings))
+
+    def with_shared_counts(self) -> ExplorePage:
+        """Count for the level distribution and for all charts in one scan."""
+        return replace(self, counts=stage(self._count(list(CHARTS))))
 
     def level_distribution(self) -> DataFrame:
-        counts = level_counts(self.matches(), self._view_ids())
+        counts = level_counts(self._counts("group_column"), self._view_ids(), weight="n")
         return counts.selectExpr("view_id", "level", "position", "n", "total AS matched")
 
     def group_breakdown(self) -> DataFrame:
-        values = self._chosen_values("group_column", "job_role", INPUT_CATEGORICALS, "string")
-        return label_shares(values.withColumnRenamed("value", "group_value"), ["view_id", "group_value"])
+        counts = self._counts("group_column").selectExpr("view_id", "text AS group_value", LEVEL_COLUMN, "n")
+        return with_share(counts.dropna(), ["view_id", "group_value"])
 
     def histogram(self, by_label: bool = True) -> DataFrame:
-        values = self._distribution("histogram_column", "stress_score", by_label)
+        values = self._distribution("histogram_column", by_label)
         return values.histogram(HISTOGRAM_BINS, range_by=["view_id"], keep_empty_bins=False)
 
     def box_stats(self) -> DataFrame:
-        values = self._distribution("box_column", "work_hours_per_week", by_label=True)
-        return values.box_stats().drop("missing", "low", "high")
+        return self._distribution("box_column", by_label=True).box_stats().drop("missing", "low", "high")
 
     def correlation(self) -> DataFrame:
         return correlations(self.matches(), full_matrix(HEAT_MAP_COLUMNS), self._view_ids()).selectExpr(
@@ -147,58 +155,91 @@ class ExplorePage:
         pushed-down bound, which skips most of a table that was written roughly in id order.
         """
         ids = self.matches().select("view_id", RESPONSE_ID)
-        first_ids = stage(top_rows(ids, ["view_id"], [RESPONSE_ID], rows))
-        [last_id] = first_ids.agg(F.max(RESPONSE_ID)).first()
+        first_ids = Sized.staged(top_rows(ids, ["view_id"], [RESPONSE_ID], rows))
+        [last_id] = first_ids.frame.agg(F.max(RESPONSE_ID)).first()
         early = self.responses.where(F.col(RESPONSE_ID) <= F.lit(last_id))
-        return early.join(F.broadcast(first_ids), RESPONSE_ID).select("view_id", "position", *self.responses.columns)
+        wanted = F.broadcast(first_ids.frame) if first_ids.is_small else first_ids.frame
+        return early.join(wanted, RESPONSE_ID).select("view_id", "position", *self.responses.columns)
 
     def export(self, path: str) -> DataFrame:
-        """Write a CSV folder for each view that asks for a download, and return what the files hold."""
-        wanted = [view for view in self.views if view.download]
-        return export_csv(self._matching(wanted), path, "view_id", [view.view_id for view in wanted])
-
-    def _matching(self, views: Sequence[View]) -> DataFrame:
-        """One scan: hash joins tell which views list a row's values, and a short loop checks the rest."""
-        if not views:
-            return self.responses.selectExpr("0L AS view_id", "*").where("false")
-        rows, tests = self.responses.where(View.enclosing(views).condition()), []
-        for setting, column in RANGE_FILTERS.items():
-            if any(view.bounds(setting) != (None, None) for view in views):
-                tests.append(f"(view.min_{column} IS NULL OR {column} >= view.min_{column})")
-                tests.append(f"(view.max_{column} IS NULL OR {column} <= view.max_{column})")
-        for setting, column in LIST_FILTERS.items():
-            listing = defaultdict(list)
-            for view in views:
-                for value in set(getattr(view, setting) or ()) - {None}:
-                    listing[value].append(view.view_id)
-            is_listed = f"array_contains({setting}, view.id)" if listing else "false"
-            tests.append(f"(view.any_{column} OR {is_listed})")
-            if listing:
-                table = small_frame(rows.sparkSession, listing.items(), f"{column} string, {setting} array<bigint>")
-                rows = rows.join(F.broadcast(table), column, "left")
-        candidates = rows.selectExpr("*", f"explode(array({', '.join(view.as_struct() for view in views)})) AS view")
-        return candidates.where(" AND ".join(tests)).selectExpr("view.id AS view_id", *self.responses.columns)
-
-    def _chosen_values(self, setting: str, default: str, allowed: Sequence[str], kind: str) -> DataFrame:
-        """Matches with their view's chosen column as ``value``. A view that chose no such column has none."""
-        views_of: dict[str, list[View]] = {}
-        for view in self.views:
-            column = default if getattr(view, setting) is None else getattr(view, setting)
-            if column in allowed:
-                views_of.setdefault(column, []).append(view)
-        branches = " ".join(
-            f"WHEN view_id IN ({listed(view.view_id for view in views)}) THEN {column}"
-            for column, views in views_of.items()
-        )
-        value = f"cast({f'CASE {branches} END' if branches else 'NULL'} AS {kind}) AS value"
-        choosing = [view for views in views_of.values() for view in views]
-        return self._matching(choosing).selectExpr("view_id", LEVEL_COLUMN, value)
-
-    def _distribution(self, setting: str, default: str, by_label: bool) -> Distribution:
+        """Write a CSV folder for each view, and return what the files hold."""
+        return export_csv(self.matches(), path, self._view_ids())
+
+    def _count(self, charts: Sequence[str]) -> DataFrame:
+        """The matches ``n`` per view, label and ``chart``, by the ``text`` or ``value`` of the chart's column."""
+        cells = []
+        for setting in charts:
+            cell = {"text": "string(NULL)", "value": "double(NULL)"}
+            if branches := " ".join(f"WHEN '{name}' THEN {name}" for name in self.outline[setting]):
+                name, kind = ("text", "string") if CHARTS[setting][1] is INPUT_CATEGORICALS else ("value", "double")
+                cell[name] = f"{kind}(CASE {setting} {branches} END)"
+            fields = ", ".join(f"{sql} AS {name}" for name, sql in cell.items())
+            cells.append(f"struct({list(CHARTS).index(setting)} AS chart, {fields})")
+        counted = self.matches(*charts).selectExpr("view_id", LEVEL_COLUMN, f"inline(array({', '.join(cells)}))")
+        return counted.groupBy(counted.columns).agg(F.expr("count(*) AS n"))
+
+    def _counts(self, chart: str) -> DataFrame:
+        counts = self._count([chart]) if self.counts is None else self.counts
+        return counts.where(f"chart = {list(CHARTS).index(chart)}")
+
+    def _distribution(self, chart: str, by_label: bool) -> Distribution:
         by = ["view_id", LEVEL_COLUMN] if by_label else ["view_id"]
-        values = self._chosen_values(setting, default, NUMERIC_ANSWERS, "double")
-        return Distribution.of_values(values.dropna(subset=[*by, "value"]), by)
+        counts = self._counts(chart).dropna(subset=[*by, "value"])
+        return Distribution(counts if by_label else counts.groupBy(*by, "value").agg(F.expr("sum(n) AS n")), by)
 
     def _view_ids(self) -> DataFrame:
-        ids = [(view.view_id,) for view in self.views]
-        return small_frame(self.responses.sparkSession, ids, "view_id bigint")
+        return self.views.frame.select("view_id")
+
+
+def _indexed(number: str) -> str:
+    return f"CASE WHEN {number} < 0 THEN 0 WHEN {number} > {_HIGHEST_INDEXED} THEN {_HIGHEST_INDEXED} ELSE {number} END"
+
+
+def _accepted_values(setting: str) -> str:
+    """The values that a view's filter accepts, as text, or null if it does not restrict."""
+    if setting in LIST_FILTERS:
+        return f"array_compact({setting})"
+    low, high = _indexed(f"coalesce({setting}.low, 0)"), _indexed(f"coalesce({setting}.high, {_HIGHEST_INDEXED})")
+    numbers = f"cast(if({low} <= {high}, sequence({low}, {high}), array()) AS array<string>)"
+    return f"if(coalesce({setting}.low, {setting}.high) IS NULL, NULL, {numbers})"
+
+
+def _outline(views: DataFrame) -> DataFrame:
+    """One row of fixed size: how many views there are and use each filter, their widest ranges, and their columns."""
+    figures = {"views": "count(*)", **{setting: f"sort_array(collect_set({setting}))" for setting in CHARTS}}
+    for setting in (*LIST_FILTERS, *RANGE_FILTERS):
+        figures[f"restricting_{setting}"] = f"count({_accepted_values(setting)})"
+    for setting in RANGE_FILTERS:
+        for end, widest in (("low", "min"), ("high", "max")):
+            figures[f"{setting}_{end}"] = f"if(count({setting}.{end}) = count(*), {widest}({setting}.{end}), NULL)"
+    return views.agg(*aliased(figures))
+
+
+def _bit_sets(views: DataFrame, words: int) -> DataFrame:
+    settings = (*LIST_FILTERS, *RANGE_FILTERS)
+    filters = (f"struct('{setting}' AS setting, {_accepted_values(setting)} AS accepted)" for setting in settings)
+    return (
+        views.selectExpr("_view", f"inline(array({', '.join(filters)}))")
+        .selectExpr("_view", "setting", "explode(coalesce(accepted, array(string(NULL)))) AS value")
+        .repartition("setting", "value")
+        .groupBy("setting", "value", F.expr("int(_view div 64) AS word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(_view % 64))) AS bits"))
+        .groupBy("setting", "value")
+        .agg(F.expr("map_from_entries(collect_list(struct(word, bits))) AS used"))
+        .selectExpr("setting", "value", f"transform(sequence(0, {words}), word -> coalesce(used[word], 0)) AS bits")
+    )
+
+
+def _enclosing_condition(outline: Row, index: DataFrame) -> str:
+    """What every view asks for, in a form that Parquet scans can evaluate."""
+    tests = []
+    for setting, column in RANGE_FILTERS.items():
+        for end, comparison in (("low", ">="), ("high", "<=")):
+            if (bound := outline[f"{setting}_{end}"]) is not None:
+                tests.append(f"{column} {comparison} {bound}")
+    for setting, column in LIST_FILTERS.items():
+        if outline[f"restricting_{setting}"] == outline.views:
+            values = sorted(row.value for row in index.where(f"setting = '{setting}'").take(_LONGEST_PUSHED_LIST + 1))
+            if len(values) <= _LONGEST_PUSHED_LIST:
+                tests.append(f"{column} IN ({listed(values)})" if values else "false")
+    return " AND ".join(tests or ["true"])

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberlens.operators.ordering import with_position
 from emberlens.operators.reshape import value_counts
-from emberlens.operators.views import LIST_FILTERS, RANGE_FILTERS, ExplorePage, load_views
+from emberlens.operators.views import LIST_FILTERS, RANGE_FILTERS, ExplorePage
 from emberlens.sources.tables import publish_all, read_responses, read_table
-from emberlens.workspace import output_folder
+from emberlens.workspace import concurrently, output_folder, releasing_stages
 
 
-def _page(spark: SparkSession, data_dir: str) -> ExplorePage:
-    views = load_views(read_table(spark, data_dir, "explore_views"))
-    return ExplorePage(read_responses(spark, data_dir), views)
+def _page(spark: SparkSession, data_dir: str, of_views: str = "true") -> ExplorePage:
+    views = read_table(spark, data_dir, "explore_views").where(of_views)
+    return ExplorePage.of(read_responses(spark, data_dir), views)
 
 
+@releasing_stages
 def explore_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the filter controls: every selectable value in order, and the bounds of the sliders."""
     responses = read_responses(spark, data_dir)
@@ -29,51 +30,65 @@ def explore_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return controls.select("column_name", "position", "option", "bound")
 
 
+@releasing_stages
 def explore_page_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every block of the explore page for every saved view, and return the level distribution."""
     page = _page(spark, data_dir)
-    blocks = {
-        "level_distribution": page.level_distribution,
-        "group_breakdown": page.group_breakdown,
-        "histogram": page.histogram,
-        "box_stats": page.box_stats,
-        "correlation": page.correlation,
-        "preview": page.preview,
-    }
     folder = output_folder(spark, "explore_page_refresh", output_dir)
-    return publish_all(spark, folder, blocks)["level_distribution"]
 
+    def publish_counts() -> DataFrame:
+        counted = page.with_shared_counts()
+        blocks = {
+            "level_distribution": counted.level_distribution,
+            "group_breakdown": counted.group_breakdown,
+            "histogram": counted.histogram,
+            "box_stats": counted.box_stats,
+        }
+        return publish_all(spark, folder, blocks)["level_distribution"]
 
+    other_blocks = {"correlation": page.correlation, "preview": page.preview}
+    levels, _ = concurrently(spark, [publish_counts, lambda: publish_all(spark, folder, other_blocks)])
+    return levels
+
+
+@releasing_stages
 def explore_group_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each view's responses down by its chosen group and by burnout label."""
     return _page(spark, data_dir).group_breakdown()
 
 
+@releasing_stages
 def explore_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute a 40-bin histogram of each view's chosen column, split by burnout label."""
     return _page(spark, data_dir).histogram()
 
 
+@releasing_stages
 def explore_histogram_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each view's histogram without the split by label, so unlabelled responses count too."""
     return _page(spark, data_dir).histogram(by_label=False)
 
 
+@releasing_stages
 def explore_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give box plot statistics of each view's chosen column per burnout label."""
     return _page(spark, data_dir).box_stats()
 
 
+@releasing_stages
 def explore_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each view's correlation matrix of twelve key answers, with readable labels."""
     return _page(spark, data_dir).correlation()
 
 
+@releasing_stages
 def explore_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first 200 responses that match each view."""
     return _page(spark, data_dir).preview()
 
 
+@releasing_stages
 def explore_export_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the matches of each view that asks for a download to ``export/view_id=N``, and read them back."""
-    return _page(spark, data_dir).export(f"{output_folder(spark, 'explore_export_csv', output_dir)}/export")
+    folder = output_folder(spark, "explore_export_csv", output_dir)
+    return _page(spark, data_dir, of_views="download").export(f"{folder}/export")

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from emberlens.functions.csv_fields import is_missing, typed
-from emberlens.functions.sql import expressions, literal, quoted
+from emberlens.functions.sql import aliased, expressions, literal, quoted
 from emberlens.schema import Columns
 from emberlens.sources import files
 
@@ -29,8 +27,10 @@ def read_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
 
     A value that does not fit its type stops the job; files that may hold such lines belong to the
     quarantining ingest in ``csv_lines``. Records must be single lines, which lets Spark split large files.
+    A column that is not declared gets the narrowest type that fits all its values, which takes one more pass.
     """
     text = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False).csv(path)
+    columns = {**_fitting_types(text.drop(*columns)), **columns}
 
     def checked(name: str) -> str:
         field = f"coalesce({quoted(name)}, '')"
@@ -40,16 +40,26 @@ def read_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     return text.withColumns(expressions({name: checked(name) for name in text.columns if name in columns}))
 
 
-def export_csv(rows: DataFrame, path: str, by: str, expected: Sequence[int]) -> DataFrame:
-    """Write one CSV folder per value of ``by`` in a single pass, and return what the files hold.
+def _fitting_types(text: DataFrame) -> Columns:
+    def narrowest(name: str) -> str:
+        field = f"coalesce({quoted(name)}, '')"
+        kinds = ("bigint", "double")
+        tests = {kind: f"bool_and({is_missing(field)} OR {typed(field, kind)} IS NOT NULL)" for kind in kinds}
+        return "CASE " + " ".join(f"WHEN {test} THEN '{kind}'" for kind, test in tests.items()) + " ELSE 'string' END"
+
+    return text.agg(*aliased({name: narrowest(name) for name in text.columns})).first().asDict() if text.columns else {}
+
+
+def export_csv(rows: DataFrame, path: str, expected: DataFrame) -> DataFrame:
+    """Write one CSV folder per value of the only column of ``expected`` in one pass, and return what the files hold.
 
-    An ``expected`` value without rows gets a folder with the header alone.
+    An expected value without rows gets a folder with the header alone.
     """
-    spark = rows.sparkSession
+    spark, [by] = rows.sparkSession, expected.columns
     writer = rows.write.options(**_EXPORT_DIALECT, partitionOverwriteMode="static")
     writer.mode("overwrite").partitionBy(by).csv(path)
-    written = set(files.child_names(spark, path))
-    for folder in {f"{by}={value}" for value in expected} - written:
-        rows.drop(by).limit(0).write.options(**_EXPORT_DIALECT).csv(f"{path}/{folder}")
+    for [value] in expected.toLocalIterator():
+        if not files.exists(spark, f"{path}/{by}={value}"):
+            rows.drop(by).limit(0).write.options(**_EXPORT_DIALECT).csv(f"{path}/{by}={value}")
     reader = spark.read.schema(rows.schema).options(**_EXPORT_DIALECT, multiLine=True)
     return reader.csv(path).select(rows.columns)

@@ -4,9 +4,10 @@ import re
 
 import pytest
 
-from emberlens.operators.views import ExplorePage, View
+from emberlens.operators.views import ExplorePage
 from emberlens.plans import cleaning, evaluation, explore, features, profiling, reports, scoring, splits
-from emberlens.sources.tables import read_responses
+from emberlens.sources.tables import read_responses, read_table
+from tests import made_up
 
 
 @pytest.fixture
@@ -55,9 +56,21 @@ def test_repeats_collapse_before_the_shuffle(spark, sample_dir, plan_of):
     assert max(shuffled_widths(plan_of(profiling.level_balance(spark, sample_dir)))) <= 5
 
 
-def test_views_reach_the_scan_as_filters_on_few_columns(spark, sample_dir, plan_of):
-    views = [View(1, countries=["Mu"], age_range=(30, 40)), View(2, countries=["Lemuria"], age_range=(25, None))]
-    plan = plan_of(ExplorePage(read_responses(spark, sample_dir), views).group_breakdown())
+def test_the_count_blocks_of_the_explore_page_share_one_scan(spark, sample_dir):
+    saved = read_table(spark, sample_dir, "explore_views")
+    page = ExplorePage.of(read_responses(spark, sample_dir), saved).with_shared_counts()
+    for block in (page.level_distribution, page.group_breakdown, page.histogram, page.box_stats):
+        assert not any("survey_responses" in file for file in block().inputFiles())
+
+
+def test_views_reach_the_scan_as_filters_on_few_columns(spark, sample_dir, plan_of, tmp_path):
+    views = [
+        {"view_id": 1, "countries": ["Mu"], "age_range": {"low": 30, "high": 40}},
+        {"view_id": 2, "countries": ["Lemuria"], "age_range": {"low": 25}},
+    ]
+    saved = read_table(spark, made_up.write_tables(tmp_path, explore_views=views), "explore_views")
+    whole_plan = plan_of(ExplorePage.of(read_responses(spark, sample_dir), saved).group_breakdown())
+    [plan] = [node for node in whole_plan.split("\n\n") if "survey_responses" in node]
     [pushed] = re.findall(r"PushedFilters: (.*)", plan)
     assert "GreaterThanOrEqual(age,25)" in pushed and "In(country, [Lemuria,Mu])" in pushed
     assert columns_read(plan) == {"age", "country", "job_role", "burnout_level"}
