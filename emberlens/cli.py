@@ -43,10 +43,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 """The public functions of the job modules that take a session and a folder of tables."""
 
-# How the parameters that are neither text nor whole numbers are written on the command line.
+# How the parameters that are neither text nor numbers are written on the command line.
 _OPTIONS = {
     "columns": {"nargs": "+", "metavar": "COLUMN"},
     "feature_columns": {"nargs": "+", "metavar": "COLUMN"},
+    "sliders": {"nargs": "+", "metavar": "COLUMN"},
     "weights": {"type": json.loads, "metavar": "JSON"},
     "pace": {"type": lambda interval: Pace(interval=interval), "metavar": "INTERVAL"},
 }
@@ -61,7 +62,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument("--result", metavar="PATH", help="write the result as Parquet instead of showing it")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            reading = _OPTIONS.get(parameter.name, {"type": int if isinstance(parameter.default, int) else str})
+            is_number = isinstance(parameter.default, int | float)
+            reading = _OPTIONS.get(parameter.name, {"type": type(parameter.default) if is_number else str})
             is_required = parameter.default is parameter.empty
             flag = "--" + parameter.name.replace("_", "-")
             command.add_argument(flag, default=argparse.SUPPRESS, required=is_required, **reading)

@@ -69,10 +69,14 @@ def compact_array(items: Iterable[tuple[str, str]]) -> str:
     return "array_compact(array(" + ", ".join(f"if({when}, {value}, NULL)" for when, value in items) + "))"
 
 
+def null_bits(values: Sequence[str]) -> str:
+    """A number with a bit for each of at most 63 values, set where the value is null."""
+    return total([f"if({value} IS NULL, {1 << place}L, 0L)" for place, value in enumerate(values)])
+
+
 def row_hash(values: Sequence[str], seed: int = 0) -> str:
     """A 64-bit hash of several values. Spark's hashes skip nulls, so the places of the nulls are hashed too."""
-    gaps = (total([f"if({v} IS NULL, {1 << i}L, 0L)" for i, v in enumerate(some)]) for some in batched(values, 63))
-    return f"xxhash64({seed}, {', '.join([*gaps, *values])})"
+    return f"xxhash64({seed}, {', '.join([*map(null_bits, batched(values, 63)), *values])})"
 
 
 def expressions(named: Mapping[str, str]) -> dict[str, Column]:

@@ -54,10 +54,10 @@ def to_bins(values: np.ndarray, edges: Sequence[Sequence[float]]) -> np.ndarray:
     return np.array([np.searchsorted(own, slot) for own, slot in zip(edges, values, strict=True)], np.uint8)
 
 
-def descend(bins: np.ndarray, splits: np.ndarray) -> np.ndarray:
-    """The node that each row reaches below the last level of ``splits``."""
-    rows = np.arange(bins.shape[1])
-    starts, cuts = splits[:, 0].astype(np.intp) * len(rows), splits[:, 1].astype(np.uint8)
+def descend(bins: np.ndarray, splits: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
+    """The node that each row, or each of ``rows``, reaches below the last level of ``splits``."""
+    rows = np.arange(bins.shape[1]) if rows is None else rows
+    starts, cuts = splits[:, 0].astype(np.intp) * bins.shape[1], splits[:, 1].astype(np.uint8)
     nodes = np.zeros_like(rows)
     for _ in range(len(splits).bit_length()):
         nodes += nodes + 1 + (bins.take(starts.take(nodes) + rows) > cuts.take(nodes))

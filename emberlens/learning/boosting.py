@@ -3,7 +3,7 @@
 Spark ML boosts two classes only, without leaf penalties, and runs a job per tree level, class and fit: a
 search over 50 fits would take some 100,000 jobs. Here one job serves all fits and yields a tree for each.
 
-- Rows are binned once and stay on the executors in blocks, beside each fit's margins.
+- Rows are binned and checkpointed once, and stay on the executors in blocks. Only the margins change.
 - In a pass, blocks give residual histograms, Spark adds them up by fit, and the reducers choose the splits.
 - A fit has one tree under way at every depth. A pass deepens them all by a level and completes the oldest.
 - A tree's splits serve one class in turn. Its leaves take a penalised Newton step for all classes, from
@@ -19,9 +19,8 @@ import logging
 import math
 import pickle
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field, replace
-from fractions import Fraction
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
@@ -31,24 +30,25 @@ from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberlens.learning.blocks import BINS, Margins, Tree, from_lists, softmax, to_bins, to_lists, tree_margins
 from emberlens.learning.training_data import Matrix
 from emberlens.learning.tree_growth import (
     Block,
+    BlockMargins,
     Boosting,
     Growth,
     Outcome,
     Sums,
     add_sums,
     measure_all,
-    with_recent_trees,
+    with_trees,
 )
-from emberlens.operators.splits import SEED, is_drawn, random_group
+from emberlens.operators.splits import SEED, draw, random_group
 from emberlens.schema import RESPONSE_ID
-from emberlens.workspace import Checkpoints, concurrently, task_slots
+from emberlens.workspace import Checkpoints, concurrently
 
 log = logging.getLogger(__name__)
 
@@ -57,12 +57,14 @@ _DEFAULT_BLOCK_ROWS = 20_000
 # With fewer blocks than this, shuffling a shard's histograms costs about as much as computing them.
 _BLOCKS_PER_SHARD = 16
 
-# Bin edges are quantiles of about this many rows, as in Spark ML's own trees. All rows are then binned and used.
-_ROWS_FOR_EDGES = 5_000
+# To find the bin edges, values are rounded up to this many binary digits, which bounds the number of distinct ones.
+_SKETCH_DIGITS = 12
 _PATIENCE = 10
 _PASSES_PER_CHECKPOINT = 16
 _HISTOGRAMS_PER_REDUCER = 32
 
+Edges = Sequence[Sequence[float]]
+
 
 class BoostedTreesModel(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Adds the vector ``probability`` from the vector ``features``, like Spark ML's own classifiers."""
@@ -71,7 +73,7 @@ class BoostedTreesModel(Transformer, DefaultParamsReadable, DefaultParamsWritabl
     trees = Param(Params._dummy(), "trees", "the splits and the leaves of each tree")
 
     @classmethod
-    def of(cls, edges: Sequence[Sequence[float]], trees: Sequence[Tree]) -> BoostedTreesModel:
+    def of(cls, edges: Edges, trees: Sequence[Tree]) -> BoostedTreesModel:
         return cls()._set(edges=edges, trees=[[splits.tolist(), leaves.tolist()] for splits, leaves in trees])
 
     def margins(self) -> Margins:
@@ -93,9 +95,14 @@ class BoostedTreesModel(Transformer, DefaultParamsReadable, DefaultParamsWritabl
 
 @dataclass
 class _Fit:
-    """A fit in progress. ``losses[i]`` is the loss of its first ``i`` trees."""
+    """A fit in progress. ``losses[i]`` is the loss of its first ``i`` trees on the rows it has set aside.
+
+    A fit on all rows has none, and takes its number of trees from the ``trial`` that advances beside it.
+    """
 
+    matrix: Matrix
     growth: Growth
+    trial: _Fit | None = None
     trees: list[Tree] = field(default_factory=list)
     losses: list[float] = field(default_factory=list)
 
@@ -103,14 +110,14 @@ class _Fit:
         self.growth.passes += 1
         self.growth.saplings = outcome.saplings
         if outcome.completed:
-            self.growth.recent = [*self.growth.recent, outcome.completed]
             self.trees.append(outcome.completed)
-            self.losses.append(outcome.loss)
+            if outcome.loss is not None:
+                self.losses.append(outcome.loss)
 
     @property
     def has_stalled(self) -> bool:
-        earlier = min(self.losses[:-_PATIENCE], default=math.inf)
-        return earlier - min(self.losses, default=0) < self.growth.settings.min_gain
+        losses = (self.trial or self).losses
+        return min(losses[:-_PATIENCE], default=math.inf) - min(losses, default=0) < self.growth.settings.min_gain
 
     @property
     def is_done(self) -> bool:
@@ -118,14 +125,15 @@ class _Fit:
 
     @property
     def best_trees(self) -> list[Tree]:
-        return self.trees[: max(1, int(np.argmin(self.losses)))] if self.has_stalled else self.trees
+        return self.trees[: max(1, int(np.argmin((self.trial or self).losses)))] if self.has_stalled else self.trees
 
 
 @dataclass(frozen=True)
 class _Layout:
     """Rows are cut into blocks and dealt to shards, and fits to lanes. A task serves one lane on one shard.
 
-    Lanes copy the blocks, so there are several only while the shards alone would be too small to fill the cores.
+    A shard does not grow with the table. Lanes copy the blocks, so there are several only while the shards alone
+    would be too small to fill the cores.
     """
 
     blocks: int
@@ -137,7 +145,7 @@ class _Layout:
         blocks = math.ceil(size / int(spark.conf.get(BLOCK_ROWS_SETTING, str(_DEFAULT_BLOCK_ROWS))))
         cores = spark.sparkContext.defaultParallelism
         if blocks >= cores * _BLOCKS_PER_SHARD:
-            return cls(blocks, shards=min(blocks // _BLOCKS_PER_SHARD, task_slots(spark)), lanes=1)
+            return cls(blocks, shards=math.ceil(blocks / _BLOCKS_PER_SHARD), lanes=1)
         lanes_needed = min(fits, cores, math.ceil(cores * _BLOCKS_PER_SHARD / blocks))
         shards = min(blocks, cores // lanes_needed)
         return cls(blocks, shards, lanes=min(fits, cores // shards))
@@ -146,81 +154,122 @@ class _Layout:
     def tasks(self) -> int:
         return self.shards * self.lanes
 
+    def deal_fits(self, fits: Sequence[int], first_lane: int) -> dict[int, Sequence[int]]:
+        """The fits of each lane that gets any."""
+        turns = range(min(self.lanes, len(fits)))
+        return {(first_lane + turn) % self.lanes: fits[turn :: self.lanes] for turn in turns}
+
 
-def fit_boosted_trees(requests: Sequence[tuple[Boosting, Matrix]], seed: int = SEED) -> list[BoostedTreesModel]:
-    """Fit each of the settings on the fitted rows of its matrix."""
+def fit_boosted_trees(
+    requests: Sequence[tuple[Boosting, Matrix]], seed: int = SEED, trials_only: bool = False
+) -> list[BoostedTreesModel]:
+    """Grow each of the settings on all fitted rows of its matrix, for as many trees as its trial finds useful.
+
+    To compare settings, the trials' own models are enough, at half the cost; ``trials_only`` returns those.
+    """
     if not requests:
         return []
     spark = requests[0][1].fitted.sparkSession
-    served_by = defaultdict(list)
-    for index, (_, matrix) in enumerate(requests):
-        served_by[matrix].append(index)
-    layout = _Layout.of(spark, max(matrix.size for matrix in served_by), len(requests))
-    edges = dict(zip(served_by, concurrently(spark, [partial(_bin_edges, m, seed) for m in served_by]), strict=True))
-    dealt = concurrently(spark, [partial(_deal_blocks, m, edges[m], served_by[m], layout, seed) for m in served_by])
-    fits = [_Fit(Growth(settings, seed, len(edges[matrix]))) for settings, matrix in requests]
-
-    with Checkpoints(spark) as checkpoints:
-        blocks = checkpoints.advance(spark.sparkContext.union(dealt).partitionBy(layout.tasks).values())
+    matrices = list(dict.fromkeys(matrix for _, matrix in requests))
+    edges = dict(zip(matrices, concurrently(spark, [partial(_bin_edges, matrix) for matrix in matrices]), strict=True))
+    fits, wanted = [], []
+    for settings, matrix in requests:
+        trial = None
+        if settings.stopping_share:
+            fits.append(trial := _Fit(matrix, Growth(settings, seed, len(edges[matrix]), settings.stopping_share)))
+        if not (trial and trials_only):
+            fits.append(_Fit(matrix, Growth(settings, seed, len(edges[matrix])), trial))
+        wanted.append(fits[-1])
+    _advance_together(spark, fits, edges, seed)
+    return [BoostedTreesModel.of(edges[fit.matrix], fit.best_trees) for fit in wanted]
+
+
+def _advance_together(spark: SparkSession, fits: Sequence[_Fit], edges: Mapping[Matrix, Edges], seed: int) -> None:
+    """Make passes until every fit is done. Blocks and margins are partitioned alike, so their union pairs them up."""
+    layout = _Layout.of(spark, max(matrix.size for matrix in edges), len(fits))
+    served = [[index for index, fit in enumerate(fits) if fit.matrix is matrix] for matrix in edges]
+    by_lane = [layout.deal_fits(indices, first_lane=sum(map(len, served[:n]))) for n, indices in enumerate(served)]
+    dealings = [partial(_deal_blocks, *job, n, by_lane[n], layout, seed) for n, job in enumerate(edges.items())]
+    dealt = spark.sparkContext.union(concurrently(spark, dealings)).partitionBy(layout.tasks)
+    class_counts, shards = [len(matrix.classes) for matrix in edges], layout.shards
+
+    def before_any_tree(task: int, own: Iterable[Block]) -> Iterator[BlockMargins]:
+        for block in own:
+            zeros = np.zeros((class_counts[block.key[0]], len(block.classes)), np.float32)
+            yield BlockMargins(block.key, dict.fromkeys(by_lane[block.key[0]][task // shards], zeros))
+
+    with Checkpoints(spark) as fixed, Checkpoints(spark, _PASSES_PER_CHECKPOINT) as changing:
+        blocks = fixed.advance(dealt.mapPartitions(lambda own: (block for _, block in own), preservesPartitioning=True))
+        margins = blocks.mapPartitionsWithIndex(before_any_tree, preservesPartitioning=True)
         while growths := {index: fit.growth for index, fit in enumerate(fits) if not fit.is_done}:
-            if any(len(growth.recent) >= _PASSES_PER_CHECKPOINT for growth in growths.values()):
-                log.info("%d of %d boosted fits are still improving", len(growths), len(fits))
-                blocks = checkpoints.advance(blocks.map(partial(with_recent_trees, growths)))
-                for growth in growths.values():
-                    growth.recent = ()
-            for index, outcome in _one_pass(blocks, growths, layout):
+            shards_now = blocks.union(changing.advance(margins))
+            for index, outcome in _one_pass(shards_now, growths, layout):
                 fits[index].record(outcome)
-    return [BoostedTreesModel.of(edges[matrix], fits[index].best_trees) for index, (_, matrix) in enumerate(requests)]
+            newest = {index: fits[index].trees[-1:] for index in growths if not fits[index].is_done}
+            if len(newest) < len(growths):
+                log.info("%d of %d boosted fits are still improving", len(newest), len(fits))
+            margins = shards_now.mapPartitions(partial(with_trees, newest), preservesPartitioning=True)
 
 
-def _bin_edges(matrix: Matrix, seed: int) -> list[list[float]]:
-    """Per slot, fewer than ``BINS`` ascending edges."""
+def _bin_edges(matrix: Matrix) -> Edges:
+    """Per slot, fewer than ``BINS`` ascending quantiles of all fitted rows.
+
+    The counts of the rounded values are a sketch that adds up exactly, so the layout of the rows does not matter.
+    """
 
-    def quantiles(sample: pa.Table) -> pa.Table:
-        per_slot = np.quantile(from_lists(sample["features"]), np.arange(BINS - 1) / (BINS - 1), axis=1).T
-        return pa.table({"edges": [[np.unique(own).tolist() for own in per_slot]]})
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fractions, exponents = np.frexp(from_lists(batch["features"]))
+            rounded = np.ldexp(np.ceil(np.ldexp(fractions, _SKETCH_DIGITS)), exponents - _SKETCH_DIGITS)
+            values, counts = zip(*(np.unique(own, return_counts=True) for own in rounded), strict=True)
+            slots = np.repeat(np.arange(len(rounded)), [len(own) for own in values])
+            yield pa.record_batch({"slot": slots, "value": np.concatenate(values), "n": np.concatenate(counts)})
 
-    share = Fraction(min(matrix.size, _ROWS_FOR_EDGES), matrix.size)
-    sample = matrix.fitted.where(is_drawn(RESPONSE_ID, share, seed + 1)).select("features")
-    [[edges]] = sample.groupBy().applyInArrow(quantiles, "edges array<array<double>>").collect()
-    return edges
+    parts = matrix.fitted.select("features").mapInArrow(count, "slot long, value double, n long")
+    sketch = parts.groupBy("slot", "value").agg(F.sum("n").alias("n"))
+    ranked = sketch.withColumn("reached", F.sum("n").over(Window.partitionBy("slot").orderBy("value")))
+    passed = [f"ceil(({rank}) * {BINS - 1} / {matrix.size})" for rank in ("reached - n", "reached")]
+    edges = defaultdict(list)
+    for slot, value in sorted(ranked.where(" < ".join(passed)).select("slot", "value").collect()):
+        edges[slot].append(value)
+    return list(edges.values())
 
 
 def _deal_blocks(
-    matrix: Matrix, edges: Sequence[Sequence[float]], fits: Sequence[int], layout: _Layout, seed: int
+    matrix: Matrix, edges: Edges, number: int, lanes: Collection[int], layout: _Layout, seed: int
 ) -> RDD[tuple[int, Block]]:
     """Blocks keyed by their task. Each holds random rows in id order, whatever the layout of the input."""
-    class_count, lanes, shards = len(matrix.classes), layout.lanes, layout.shards
+    shards = layout.shards
 
     def pack(group: pa.Table) -> pa.Table:
         group = group.sort_by(RESPONSE_ID)
         bins = to_bins(from_lists(group["features"]), edges)
-        block = Block(group["block"][0].as_py(), bins, np.uint8(group["class"]), np.float32(group["weight"]))
-        return pa.table({"block": [cloudpickle.dumps(block)]})
+        per_row = np.uint8(group["class"]), np.float32(group["weight"]), np.float32(group["lot"])
+        return pa.table({"block": [cloudpickle.dumps(Block((number, group["block"][0].as_py()), bins, *per_row))]})
 
-    def deal(packed: Row) -> Iterator[tuple[int, Block]]:
+    def deal(packed: Row) -> list[tuple[int, Block]]:
         block = pickle.loads(packed.block)
-        margins = np.zeros((class_count, len(block.classes)), np.float32)
-        for lane in range(lanes):
-            if served := [index for index in fits if index % lanes == lane]:
-                yield lane * shards + block.number % shards, replace(block, margins=dict.fromkeys(served, margins))
+        return [(lane * shards + block.key[1] % shards, block) for lane in lanes]
 
-    number = random_group(RESPONSE_ID, layout.blocks, seed)
-    numbered = matrix.fitted.selectExpr(RESPONSE_ID, "class", "weight", "features", f"{number} AS block")
+    numbered = matrix.fitted.selectExpr(
+        *(RESPONSE_ID, "class", "weight", "features"),
+        f"shiftrightunsigned({draw(RESPONSE_ID, seed + 1)}, 40) / {1 << 24} AS lot",
+        f"{random_group(RESPONSE_ID, layout.blocks, seed)} AS block",
+    )
     return numbered.groupBy("block").applyInArrow(pack, "block binary").rdd.flatMap(deal)
 
 
-def _one_pass(blocks: RDD[Block], growths: Mapping[int, Growth], layout: _Layout) -> list[tuple[int, Outcome]]:
+def _one_pass(shards: RDD, growths: Mapping[int, Growth], layout: _Layout) -> list[tuple[int, Outcome]]:
     """Advance each fit by one pass. The shards' sums meet in a tree of reducers; a lone shard needs none."""
 
-    def measure(task: int, own: Iterable[Block]) -> list[tuple[tuple[int, int], Sums]]:
+    def measure(task: int, own: Iterable[Block | BlockMargins]) -> list[tuple[tuple[int, int], Sums]]:
         return [((fit, task), sums) for fit, sums in measure_all(growths, own).items()]
 
     def merged(parts: RDD, reducers: int) -> RDD:
         keyed = parts.map(lambda part: ((part[0][0], part[0][1] % reducers), part[1]))
         return keyed.reduceByKey(add_sums, min(len(growths) * reducers, layout.tasks))
 
-    sums, parts_per_fit = blocks.mapPartitionsWithIndex(measure), layout.shards
+    sums, parts_per_fit = shards.mapPartitionsWithIndex(measure), layout.shards
     while parts_per_fit > 1:
         parts_per_fit = math.ceil(parts_per_fit / _HISTOGRAMS_PER_REDUCER)
         sums = merged(sums, parts_per_fit)

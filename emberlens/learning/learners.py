@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.ml import Transformer
@@ -23,10 +23,10 @@ from emberlens.learning.boosting import BoostedTreesModel, fit_boosted_trees
 from emberlens.learning.training_data import Matrix
 from emberlens.learning.tree_growth import Boosting
 from emberlens.operators.splits import SEED
-from emberlens.workspace import concurrently
+from emberlens.workspace import concurrently, task_slots
 
 _COLUMNS = {"labelCol": "class", "weightCol": "weight", "predictionCol": "", "rawPredictionCol": ""}
-# A fit makes a hundred passes; with fewer rows than this, starting a task costs more than its work.
+# A fit makes some hundred passes; with fewer rows than this, starting a task costs more than its work.
 _FEWEST_ROWS_PER_TASK = 40_000
 
 
@@ -43,7 +43,7 @@ class Logistic:
 
     c: float = 3.0
     max_iterations: int = 2000
-    tolerance: float = 1e-4
+    tolerance: float = 1e-6
 
     def fit(self, rows: DataFrame, size: int, class_count: int) -> LogisticRegressionModel:
         # Spark averages the loss over the weights, and balanced weights add up to the number of rows.
@@ -55,7 +55,9 @@ class Logistic:
             tol=self.tolerance,
             **_COLUMNS,
         )
-        return learner.fit(_examples(rows, class_count).coalesce(math.ceil(size / _FEWEST_ROWS_PER_TASK)))
+        examples, tasks = _examples(rows, class_count), math.ceil(size / _FEWEST_ROWS_PER_TASK)
+        # Unlike coalescing, a shuffle leaves the building of the features to all cores. Large tables need neither.
+        return learner.fit(examples.repartition(tasks) if tasks < task_slots(rows.sparkSession) else examples)
 
     def convergence(self, model: LogisticRegressionModel) -> dict[str, int | bool]:
         """The optimiser also stops when it gives up, so a fit has converged only if its loss had stopped moving."""
@@ -87,13 +89,20 @@ class Forest:
 Learner = Logistic | Forest | Boosting
 
 # The two boosted candidates as they are trained without tuning.
-FIXED_BOOSTING = {
+_FIXED_BOOSTING = {
     "boosted_trees": Boosting(max_rounds=800, learning_rate=0.02, max_depth=8, min_leaf_rows=25),
     "sampled_trees": Boosting(max_rounds=800, learning_rate=0.02, max_depth=8, row_share=0.8, column_share=0.8),
 }
 
 
-def fit_all(requests: Sequence[tuple[Learner, Matrix]], seed: int = SEED) -> list[Transformer]:
+def fixed_boosting(stopping_share: float, min_gain: float) -> dict[str, Boosting]:
+    stopping = {"stopping_share": stopping_share, "min_gain": min_gain}
+    return {name: replace(settings, **stopping) for name, settings in _FIXED_BOOSTING.items()}
+
+
+def fit_all(
+    requests: Sequence[tuple[Learner, Matrix]], seed: int = SEED, trials_only: bool = False
+) -> list[Transformer]:
     """One model per request. The boosted ones share their passes, and the others are fitted alongside."""
     boosted = [(learner, matrix) for learner, matrix in requests if isinstance(learner, Boosting)]
     single_fits = [
@@ -102,7 +111,7 @@ def fit_all(requests: Sequence[tuple[Learner, Matrix]], seed: int = SEED) -> lis
         if not isinstance(learner, Boosting)
     ]
     spark = requests[0][1].fitted.sparkSession
-    of_trees, *others = concurrently(spark, [partial(fit_boosted_trees, boosted, seed), *single_fits])
+    of_trees, *others = concurrently(spark, [partial(fit_boosted_trees, boosted, seed, trials_only), *single_fits])
     return [(of_trees if isinstance(learner, Boosting) else others).pop(0) for learner, _ in requests]
 
 

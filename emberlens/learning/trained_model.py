@@ -19,6 +19,7 @@ from emberlens.schema import LEVEL_COLUMN, REQUEST_ID
 from emberlens.sources import files
 from emberlens.sources.documents import publish_document, read_document
 from emberlens.sources.tables import require_columns
+from emberlens.sources.versions import current_version
 from emberlens.workspace import concurrently
 
 
@@ -58,7 +59,7 @@ class TrainedModel:
         return by_level.selectExpr("*", f"{RISK_SCORE} AS risk_score")
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the model to ``folder``, replacing an earlier one."""
+        """Write the model to the folder of a ``new_version``, which makes its parts current all at once."""
         description = {
             "name": self.name,
             "target": self.target,
@@ -68,12 +69,13 @@ class TrainedModel:
             "classes": self.classes,
             "feature_order": self.preprocessor.inputs.order,
         }
-        writer = PipelineModel(list(self.members.values())).write().session(spark).overwrite()
+        writer = PipelineModel(list(self.members.values())).write().session(spark)
         concurrently(spark, [lambda: writer.save(f"{folder}/members"), lambda: self.preprocessor.save(spark, folder)])
         publish_document(spark, description, folder, "model")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TrainedModel:
+        folder = current_version(spark, folder)
         saved = read_document(spark, folder, "model")
         files.require(spark, f"{folder}/members")
         reader = PipelineModel.read().session(spark)

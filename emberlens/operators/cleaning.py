@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlens.functions.features import with_derived_features
-from emberlens.functions.sql import aliased, listed, quoted
+from emberlens.functions.sql import aliased, expressions, listed, literal, null_bits, quoted
 from emberlens.operators.duplicates import count_copies, keep_first
-from emberlens.operators.feature_selection import ALL_INPUTS, ModelInputs
+from emberlens.operators.feature_selection import ALL_INPUTS, ModelInputs, extra_numerics
 from emberlens.operators.outliers import OUTLIER_FLAGS, Fences
-from emberlens.schema import ANSWERS, FENCE_COLUMNS, LEVEL_COLUMN, LEVELS, RESPONSE_ID
+from emberlens.schema import FENCE_COLUMNS, FORM, LEVEL_COLUMN, LEVELS, RESPONSE_ID
 from emberlens.workspace import stage
 
 
@@ -38,13 +39,30 @@ class CleanedResponses:
 
     flagged: DataFrame
     fences: Fences
+    missing_values: DataFrame | None = None
 
     @classmethod
-    def of(cls, responses: DataFrame, needed: Sequence[str] = ANSWERS) -> CleanedResponses:
-        """Deduplicate on all answers and fit the fences, carrying only the ``needed`` answers further."""
-        distinct = stage(count_copies(responses, RESPONSE_ID, keep={*FENCE_COLUMNS, *needed}))
+    def of(
+        cls, responses: DataFrame, needed: Sequence[str] | None = None, count_missing: bool = False
+    ) -> CleanedResponses:
+        """Deduplicate on all answers and fit the fences, carrying only the ``needed`` answers further, or else all.
+
+        With ``count_missing``, each row takes a bit per null along, so that ``missing_values`` needs no further scan.
+        """
+        runs = list(batched(responses.columns, 63)) if count_missing else []
+        gaps = {f"_gaps{n}": null_bits(list(map(quoted, run))) for n, run in enumerate(runs)}
+        keep = None if needed is None else {*FENCE_COLUMNS, *needed, *gaps}
+        distinct = stage(count_copies(responses.withColumns(expressions(gaps)), RESPONSE_ID, keep))
         fences = Fences.fit(distinct, FENCE_COLUMNS)
-        return cls(distinct.withColumn("flags", F.expr(fences.flag_count())), fences)
+        flagged = distinct.drop(*gaps).withColumn("flags", F.expr(fences.flag_count()))
+        return cls(flagged, fences, _missing_values(distinct, dict(zip(gaps, runs, strict=True))) if gaps else None)
+
+    @classmethod
+    def for_training(
+        cls, responses: DataFrame, target: str = LEVEL_COLUMN, count_missing: bool = False
+    ) -> CleanedResponses:
+        """Carry only what a model can use."""
+        return cls.of(responses, [*FORM, *extra_numerics(responses), target], count_missing)
 
     @property
     def deduplicated(self) -> DataFrame:
@@ -77,3 +95,12 @@ class CleanedResponses:
             "rows_cleaned - rows_for_training AS unlabelled",
             "rows_for_training",
         )
+
+
+def _missing_values(distinct: DataFrame, columns_by_bits: Mapping[str, Sequence[str]]) -> DataFrame:
+    counts = ", ".join(
+        f"struct({literal(name)} AS column_name, sum(copies * bit_get({bits}, {place})) AS missing)"
+        for bits, names in columns_by_bits.items()
+        for place, name in enumerate(names)
+    )
+    return distinct.selectExpr(f"array({counts}) AS counts").selectExpr("inline(counts)").where("missing > 0")

@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 from emberlens.functions.features import DERIVED_FEATURES, features_using
-from emberlens.schema import INPUT_NUMERICS, LEVEL_COLUMN, MODEL_CATEGORICALS, ONE_HOT_COLUMNS
+from emberlens.operators.reshape import numeric_columns
+from emberlens.schema import INPUT_NUMERICS, LEVEL_COLUMN, MODEL_CATEGORICALS, ONE_HOT_COLUMNS, RESPONSES
 from emberlens.sources.tables import require_columns
 
 
@@ -33,18 +36,21 @@ class ModelInputs:
 ALL_INPUTS = ModelInputs(INPUT_NUMERICS + DERIVED_FEATURES, MODEL_CATEGORICALS)
 
 
-def choose_inputs(
-    available: Sequence[str], chosen: Sequence[str] | None = None, target: str = LEVEL_COLUMN
-) -> ModelInputs:
+def extra_numerics(responses: DataFrame) -> list[str]:
+    """The numeric answers beyond the declared ones, in the order of the source."""
+    return [name for name in numeric_columns(responses) if name not in RESPONSES]
+
+
+def choose_inputs(responses: DataFrame, chosen: Sequence[str] | None = None, target: str = LEVEL_COLUMN) -> ModelInputs:
     """The model inputs for a user's choice of columns; without a choice, for all of them.
 
-    The chosen numeric answers come first, then the derived features, then the chosen text inputs, or all of
-    those if none was chosen. The id, the leakage columns, the target and anything derived from the target
-    are left out silently.
+    The chosen numeric answers come first, undeclared ones included, then the derived features, then the chosen text
+    inputs, or all of those if none was chosen. The id, the leakage columns, the target and anything derived from the
+    target are left out silently.
     """
-    require_columns(available, [*(chosen or ()), target], "The source")
-    wanted = [name for name in dict.fromkeys(available if chosen is None else chosen) if name != target]
-    numeric = [name for name in wanted if name in INPUT_NUMERICS]
+    require_columns(responses.columns, [*(chosen or ()), target], "The source")
+    wanted = [name for name in dict.fromkeys(responses.columns if chosen is None else chosen) if name != target]
+    numeric = [name for name in wanted if name in (*INPUT_NUMERICS, *extra_numerics(responses))]
     derived = [name for name in DERIVED_FEATURES if name not in features_using(target)]
     allowed = [name for name in MODEL_CATEGORICALS if name != target]
     return ModelInputs((*numeric, *derived), tuple([name for name in allowed if name in wanted] or allowed))

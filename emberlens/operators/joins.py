@@ -14,6 +14,7 @@ _DEFAULT_ROWS_PER_TASK = 1_000_000
 
 # A key outside the most frequent 100,000 holds less than 0.001% of the rows, so it needs no salt.
 _SALTED_KEYS = 100_000
+_PUSHED_RANGES = 32
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -23,13 +24,10 @@ def rows_per_task(spark: SparkSession) -> int:
 def lookup(rows: DataFrame, table: Sized, on: Sequence[str], spread_by: str) -> DataFrame:
     """Left-join ``table``, which has at most one row per key, to ``rows``. Null keys find nothing.
 
-    A small table is broadcast; any other takes a ``salted_join``. A stream cannot be counted in advance; its
-    batch size bounds its keys instead.
+    A small table is broadcast; any other takes a ``salted_join``, for which ``rows`` must be a batch.
     """
     if table.is_small:
         return rows.join(F.broadcast(table.frame), list(on), "left")
-    if rows.isStreaming:
-        return rows.join(table.frame, list(on), "left")
     return salted_join(rows, table.frame, on, spread_by, "left")
 
 
@@ -63,3 +61,12 @@ def _salt_counts(counts: DataFrame, on: Sequence[str]) -> DataFrame:
     frequent = counts.where(F.col("count") > limit).select(F.xxhash64(*on).alias("_key_hash"), "count")
     most_frequent = frequent.orderBy(F.desc("count")).limit(_SALTED_KEYS)
     return stage(most_frequent.groupBy("_key_hash").agg(F.ceil(F.sum("count") / limit).alias("_salts")))
+
+
+def covering_ranges(rows: DataFrame, key: str) -> str:
+    """A few ranges that hold every integer ``key`` of ``rows``, as a condition by which a scan skips other files."""
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return "false"
+    pieces = rows.groupBy(F.expr(f"{key} div {(high - low) // _PUSHED_RANGES + 1}")).agg(F.min(key), F.max(key))
+    return " OR ".join(f"{key} >= {first} AND {key} <= {last}" for _, first, last in pieces.dropna().collect())

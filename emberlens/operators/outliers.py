@@ -69,13 +69,14 @@ class Fences:
         """The number of columns in which a row lies outside the fences."""
         return total([flag(self.is_outside(column)) for column in self.by_column])
 
-    def warnings(self) -> str:
-        """An array of (column_name, value, low, high) for a row's values outside the fences, by name."""
+    def warnings(self, order: Sequence[str] | None = None) -> str:
+        """An array of (column_name, value, low, high) for a row's values outside the fences, by ``order`` or name."""
+        in_order = {column: self.by_column[column] for column in order or self.by_column}
         return compact_array(
             (
                 self.is_outside(column),
                 f"struct({literal(column)} AS column_name, double({quoted(column)}) AS value,"
                 f" double({literal(fence.low)}) AS low, double({literal(fence.high)}) AS high)",
             )
-            for column, fence in self.by_column.items()
+            for column, fence in in_order.items()
         )

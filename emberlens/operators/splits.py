@@ -103,9 +103,11 @@ class StratifiedSplit:
         """Add ``fold``, counted from 1; it is ``HOLDOUT_FOLD`` in the holdout."""
         per_class = ", ".join(f"array({listed(cuts)})" for cuts in self.cuts.values())
         own_cuts = f"get(cast(array({per_class}) AS array<array<bigint>>), {class_index(list(self.cuts))})"
-        # The outer lambda only names the draw, so that it is not hashed again for every cut.
+        # The outer lambda only names the draw, so that it is not hashed again for every cut. Exploding its one result
+        # keeps Spark from copying all this into each filter on the fold.
         count_reached = f"place -> array_size(filter({own_cuts}, cut -> cut <= place))"
-        return rows.selectExpr("*", f"transform(array({draw(self.id_column, self.seed)}), {count_reached})[0] AS fold")
+        folds = f"transform(array({draw(self.id_column, self.seed)}), {count_reached})"
+        return rows.selectExpr("*", f"explode({folds}) AS fold")
 
     def class_sizes_in(self, folds: Collection[int]) -> dict[Scalar, int]:
         """The rows of each class in ``folds`` together."""

@@ -11,14 +11,14 @@ from emberlens.functions.sql import aliased, expressions, mapped
 from emberlens.operators.cleaning import CleanedResponses
 from emberlens.operators.distribution import Distribution
 from emberlens.operators.duplicates import keep_first
-from emberlens.operators.feature_selection import ALL_INPUTS
+from emberlens.operators.feature_selection import choose_inputs
 from emberlens.operators.outliers import OUTLIER_FLAGS, Fences
 from emberlens.operators.profile import incomplete_columns
 from emberlens.operators.sketches import estimate_quartiles
-from emberlens.schema import FENCE_COLUMNS, FORM, LEVEL_COLUMN, RESPONSE_ID
+from emberlens.schema import FENCE_COLUMNS, LEVEL_COLUMN, RESPONSE_ID
 from emberlens.sources.documents import publish_document
 from emberlens.sources.tables import publish, publish_all, read_responses
-from emberlens.workspace import output_folder, stage
+from emberlens.workspace import output_folder, releasing_stages, stage
 
 
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +34,7 @@ def dedup_responses(spark: SparkSession, data_dir: str, columns: Sequence[str] |
     return keep_first(read_responses(spark, data_dir), RESPONSE_ID, columns)
 
 
+@releasing_stages
 def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact quartiles and outlier fences of the fence columns, and how many values fall outside."""
     boxes = Distribution.of_columns(dedup_responses(spark, data_dir, FENCE_COLUMNS), FENCE_COLUMNS).box_stats()
@@ -41,6 +42,7 @@ def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     return boxes.selectExpr("column_name", "q1", "q3", "low", "high", "outliers", share)
 
 
+@releasing_stages
 def remove_outliers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drop repeats, then the responses outside the fences in two or more columns.
 
@@ -51,6 +53,7 @@ def remove_outliers(spark: SparkSession, data_dir: str, output_dir: str | None =
     return cleaned.without_outliers
 
 
+@releasing_stages
 def approx_outlier_removal(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drop outliers by fences from estimated quartiles, and report those fences and their effect.
 
@@ -71,11 +74,13 @@ def approx_outlier_removal(spark: SparkSession, data_dir: str, output_dir: str |
     return used.withColumns(expressions(effect))
 
 
+@releasing_stages
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every response lost on the way to the training table."""
     return CleanedResponses.of(read_responses(spark, data_dir), needed=[LEVEL_COLUMN]).funnel()
 
 
+@releasing_stages
 def prepare_training_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the training table: no repeats, no outliers, derived features added, leakage columns removed.
 
@@ -84,11 +89,11 @@ def prepare_training_table(spark: SparkSession, data_dir: str, output_dir: str |
     """
     responses = read_responses(spark, data_dir)
     folder = output_folder(spark, "prepare_training_table", output_dir)
-    cleaned = CleanedResponses.of(responses, needed=[*FORM, LEVEL_COLUMN])
-    publish_document(spark, {"feature_order": ALL_INPUTS.order}, folder, "feature_order")
+    cleaned, inputs = CleanedResponses.for_training(responses, count_missing=True), choose_inputs(responses)
+    publish_document(spark, {"feature_order": inputs.order}, folder, "feature_order")
     tables = {
-        "training_table": cleaned.training_table,
-        "missing_values": lambda: incomplete_columns(responses),
+        "training_table": lambda: cleaned.training_table(inputs),
+        "missing_values": lambda: cleaned.missing_values,
         "cleaning_funnel": cleaned.funnel,
     }
     return publish_all(spark, folder, tables)["training_table"]

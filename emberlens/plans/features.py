@@ -27,7 +27,7 @@ from emberlens.schema import (
 )
 from emberlens.sources.documents import publish_document
 from emberlens.sources.tables import read_requests, read_responses
-from emberlens.workspace import output_folder, small_frame
+from emberlens.workspace import output_folder, releasing_stages, small_frame
 
 EXAMPLE_CHOICE = ("work_hours_per_week", "phq9_score", "country", "seniority_level", "stress_score")
 
@@ -48,12 +48,13 @@ def select_feature_matrix(
     Writes the resulting ``feature_order``.
     """
     responses = read_responses(spark, data_dir)
-    order = choose_inputs(responses.columns, feature_columns).order
+    order = choose_inputs(responses, feature_columns).order
     folder = output_folder(spark, "select_feature_matrix", output_dir)
     publish_document(spark, {"feature_order": order}, folder, "feature_order")
     return with_derived_features(responses).select(RESPONSE_ID, *order)
 
 
+@releasing_stages
 def impute_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the gaps in submitted forms with the medians and commonest values of the responses."""
     learned = Preprocessor.fit(read_responses(spark, data_dir), ModelInputs(INPUT_NUMERICS, MODEL_CATEGORICALS))
@@ -62,6 +63,7 @@ def impute_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_requests(spark, data_dir, numbers | texts).select(REQUEST_ID, *aliased(numbers | texts))
 
 
+@releasing_stages
 def standardize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the numeric answers of submitted forms into z-scores against the responses."""
     learned = Preprocessor.fit(read_responses(spark, data_dir), ModelInputs(numeric=INPUT_NUMERICS))
@@ -69,6 +71,7 @@ def standardize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_requests(spark, data_dir, INPUT_NUMERICS).select(REQUEST_ID, *aliased(z_scores))
 
 
+@releasing_stages
 def one_hot_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One-hot encode the gender and work mode of submitted forms against the categories of the responses.
 
@@ -82,6 +85,7 @@ def one_hot_requests(spark: SparkSession, data_dir: str, output_dir: str | None
     return read_requests(spark, data_dir, ONE_HOT_COLUMNS).select(REQUEST_ID, *aliased(slots))
 
 
+@releasing_stages
 def target_encoding_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the smoothed level shares of each country, job role and industry, and those for unseen ones."""
     rows = labelled(read_responses(spark, data_dir))
@@ -97,6 +101,7 @@ def target_encoding_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return seen.unionByName(unseen).selectExpr("column_name", "value AS category", "n", *per_level)
 
 
+@releasing_stages
 def target_encode_out_of_fold(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Target-encode the labelled responses so that no row's encoding has seen its own label."""
     rows = labelled(read_responses(spark, data_dir))
@@ -108,6 +113,7 @@ def target_encode_out_of_fold(spark: SparkSession, data_dir: str, seed: int = SE
     )
 
 
+@releasing_stages
 def model_input_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the whole preprocessing on the training table and turn submitted forms into model input.
 

@@ -35,7 +35,7 @@ from emberlens.schema import (
 )
 from emberlens.sources.documents import publish_row
 from emberlens.sources.tables import nullify_non_finite, publish, publish_all, read_responses, table_path
-from emberlens.workspace import output_folder, stage
+from emberlens.workspace import output_folder, releasing_stages, stage
 
 DENSITY_BINS = 50
 FIRST_RESPONSES = 5
@@ -65,12 +65,14 @@ def write_profile(distinct: DataFrame, target: str, folder: str) -> DataFrame:
     return report
 
 
+@releasing_stages
 def publish_profile_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile every column of the deduplicated responses and publish the report as ``univariate``."""
     folder = output_folder(spark, "publish_profile_report", output_dir)
     return write_profile(stage(dedup_responses(spark, data_dir)), LEVEL_COLUMN, folder)
 
 
+@releasing_stages
 def profile_any_table(spark: SparkSession, data_dir: str, table: str = "lineitem") -> DataFrame:
     """Profile the numeric and text columns of any table, whatever its schema."""
     return table_profile(nullify_non_finite(spark.read.parquet(table_path(data_dir, table))))
@@ -102,6 +104,7 @@ def _category_counts(distinct: DataFrame) -> DataFrame:
     return ranked.withColumn("position", F.expr("int(position)"))
 
 
+@releasing_stages
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and rank every value of gender, work mode, seniority and company size."""
     return _category_counts(dedup_responses(spark, data_dir, COUNTED_COLUMNS))
@@ -111,6 +114,7 @@ def _histograms(distinct: DataFrame) -> DataFrame:
     return Distribution.of_columns(distinct, NUMERIC_ANSWERS).histogram(HISTOGRAM_BINS)
 
 
+@releasing_stages
 def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute a 40-bin histogram of every numeric answer of the deduplicated responses."""
     return _histograms(dedup_responses(spark, data_dir))
@@ -129,11 +133,13 @@ def _boxes(rows: DataFrame, *by: str) -> DataFrame:
     return Distribution.of_columns(rows, FENCE_COLUMNS, by).box_stats().drop("missing", "low", "high")
 
 
+@releasing_stages
 def box_stats_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give box plot statistics of the fence columns once the outliers are gone."""
     return _boxes(CleanedResponses.of(read_responses(spark, data_dir), needed=[]).without_outliers)
 
 
+@releasing_stages
 def box_stats_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the fence columns' box plots before and after outlier removal side by side."""
     flagged = CleanedResponses.of(read_responses(spark, data_dir), needed=[]).flagged
@@ -154,6 +160,7 @@ def _densities(training_table: DataFrame) -> DataFrame:
     )
 
 
+@releasing_stages
 def density_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare how two derived features are distributed within each burnout level of the training table."""
     cleaned = CleanedResponses.of(read_responses(spark, data_dir), needed=[*FORM, LEVEL_COLUMN])
@@ -173,6 +180,7 @@ def _first_responses(responses: DataFrame) -> DataFrame:
     return responses.where(F.col(RESPONSE_ID).isin([row[0] for row in first]))
 
 
+@releasing_stages
 def notebook_eda_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the whole exploratory report, a table per chart, and return its column overview."""
     responses = read_responses(spark, data_dir)

@@ -47,6 +47,11 @@ def report_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_page.search_results(read_reports(spark, data_dir))
 
 
+def report_best_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the settings that each run's searches chose; one that is no finite number has a null value."""
+    return model_page.best_settings(read_reports(spark, data_dir))
+
+
 def report_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each run's fold scores as chart bars, marked against their mean, with the range of the axis."""
     return model_page.fold_scores(read_reports(spark, data_dir))

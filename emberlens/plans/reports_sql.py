@@ -129,3 +129,11 @@ REPORT_SEARCH_RESULTS = f"""
         if(is_best AND json_type(settings) = 'OBJECT', list_sort(json_keys(settings)), NULL) AS setting_names,
         [{number(_member("settings", "setting"))} FOR setting IN setting_names] AS setting_values
     FROM draws"""
+
+REPORT_BEST_SETTINGS = f"""
+    WITH {REPORTS},
+    tuned AS (
+        SELECT report_id, name AS model, member AS settings
+        FROM (SELECT report_id, {_each_member("report -> 'best_params'")} FROM reports))
+    SELECT report_id, model, name AS setting, {number("member")} AS value
+    FROM (SELECT report_id, model, {_each_member("settings")} FROM tuned)"""

@@ -2,6 +2,8 @@
 
 from emberlens.operators.feature_selection import ALL_INPUTS
 from emberlens.operators.forms import PROFILE_COLUMNS
+from emberlens.plans.forms_sql import FORM_FIELDS
+from emberlens.plans.scoring import KEY_SLIDERS
 from emberlens.plans.shared_sql import (
     FENCES,
     IS_OUTSIDE,
@@ -87,6 +89,20 @@ PREDICT_PAGE_BATCH = f"""
         coalesce((SELECT list_sort(list(column_name)) FROM warnings WHERE request_id = s.request_id), []) AS warnings
     FROM scored AS s"""
 
+WHAT_IF_SLIDERS = f"""
+    WITH {REQUESTS},
+    moves AS (
+        SELECT field, unnest(['min', 'default', 'max']) AS setting,
+            unnest([min_value, default_number, max_value]) AS moved_to
+        FROM ({FORM_FIELDS}) WHERE field IN {KEY_SLIDERS} AND min_value IS NOT NULL),
+    changed AS (
+        SELECT * REPLACE ({each("if(field = '{0}', moved_to, {0}) AS {0}", KEY_SLIDERS)})
+        FROM (SELECT *, unnest((SELECT list(moves) FROM moves), recursive := true) FROM requests)),
+    {_scored("changed", "request_id, field, setting, moved_to")}
+    SELECT request_id, field AS column_name, setting, moved_to AS value, scored.predicted, scored.risk_score,
+        base.predicted AS base_predicted, base.risk_score AS base_risk_score
+    FROM scored JOIN ({SCORE_REQUESTS}) AS base USING (request_id)"""
+
 EVALUATE_STORED_MODEL = f"""
     WITH {RESPONSES}, {_scored("labelled", "employee_id")},
     outcomes AS (SELECT employee_id, label AS actual, predicted FROM labelled JOIN scored USING (employee_id)),

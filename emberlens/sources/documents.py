@@ -1,7 +1,8 @@
 """JSON documents: reports and model descriptions.
 
 A document is written the way Spark writes any text: ``NAME.json`` is a folder with a single part file.
-That works on every file system, and ``spark.read.json`` reads it as it is.
+That works on every file system, and ``spark.read.json`` reads it as it is. A document that is too large for one
+task has several parts, to be joined in the order of their names.
 """
 
 from __future__ import annotations
@@ -30,11 +31,17 @@ def publish_document(spark: SparkSession, content: dict[str, Any], folder: str,
     text.write.mode("overwrite").text(document_path(folder, name))
 
 
+def publish_pieces(pieces: DataFrame, folder: str, name: str) -> None:
+    """Write a document from rows with a piece of its ``text`` each, in the order of their other columns."""
+    text = pieces.orderBy(pieces.drop("text").columns).select("text")
+    text.write.mode("overwrite").text(document_path(folder, name), lineSep=" ")
+
+
 def read_document(spark: SparkSession, folder: str, name: str) -> dict[str, Any]:
     path = document_path(folder, name)
     files.require(spark, path)
-    [[text]] = spark.read.text(path, wholetext=True).collect()
-    return json.loads(text)
+    parts = spark.read.text(path, wholetext=True).select("_metadata.file_name", "value").collect()
+    return json.loads("".join(text for _, text in sorted(parts)))
 
 
 def object_of(key: str, value: str, where: str, order: str) -> str:

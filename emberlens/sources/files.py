@@ -40,6 +40,11 @@ def complete_folders(spark: SparkSession, parent: str) -> list[str]:
     return [status.getPath().getParent().getName() for status in system.globStatus(markers) or ()]
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    system, marker = _locate(spark, f"{folder}/_SUCCESS")
+    system.create(marker).close()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     system, location = _locate(spark, path)
     return system.getContentSummary(location).getLength()

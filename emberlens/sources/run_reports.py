@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emberlens.sources import files
 from emberlens.sources.documents import document_path
 from emberlens.sources.tables import read_table, spread, table_path
+from emberlens.sources.versions import current_version
 
 
 def parse_reports(bodies: DataFrame) -> DataFrame:
@@ -14,7 +15,11 @@ def parse_reports(bodies: DataFrame) -> DataFrame:
 
     Spark's parser stops after the first value and ignores what follows it. A body is therefore parsed as
     the first item of a list whose second item is the body's hash: anything trailing displaces the hash.
+
+    Of a key that an object repeats, the last counts. Spark has only a setting of the session for that, so this
+    turns it on.
     """
+    bodies.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     sealed = "try_parse_json('[' || body || ',' || xxhash64(body) || ']')"
     return (
         bodies.where(r"body RLIKE r'\A\s*+\{'")
@@ -26,7 +31,7 @@ def parse_reports(bodies: DataFrame) -> DataFrame:
 
 def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``run_reports`` or, in the output folder of a training run, that run's own report."""
-    own_report = document_path(data_dir, "metrics")
+    own_report = document_path(current_version(spark, data_dir), "metrics")
     if files.exists(spark, own_report) and not files.exists(spark, table_path(data_dir, "run_reports")):
         return parse_reports(spark.read.text(own_report, wholetext=True).selectExpr("1L AS report_id", "value AS body"))
     return parse_reports(spread(read_table(spark, data_dir, "run_reports")))

@@ -2,17 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import AtomicType, IntegralType, NumericType
 
+from emberlens.functions.features import DERIVED_FEATURES
 from emberlens.functions.sql import finite, quoted
-from emberlens.schema import FORM, REQUEST_ID, TABLES, Columns
+from emberlens.schema import FORM, PROBABILITY_COLUMNS, REQUEST_ID, TABLES, Columns
 from emberlens.sources import files
 from emberlens.sources.csv_files import read_csv
 from emberlens.workspace import concurrently
 
+# The tables that may hold more answers than are declared.
+_QUESTIONNAIRES = ("survey_responses", "risk_requests")
+# The names of columns that jobs add to a questionnaire.
+_RESERVED_NAMES = {
+    *DERIVED_FEATURES,
+    *PROBABILITY_COLUMNS,
+    *("copies", "flags", "label", "level", "fold", "encoding_fold", "features", "probability", "probabilities"),
+    *("predicted", "risk_score", "problems", "view_id", "position", "stage", "column_name", "setting", "value"),
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -37,12 +50,30 @@ def nullify_non_finite(df: DataFrame) -> DataFrame:
 
 
 def conform(df: DataFrame, columns: Columns, what: str) -> DataFrame:
-    """The declared columns of ``df``, in declared order and with the declared types."""
+    """The declared columns of ``df``, in declared order and with the declared types, then any further answers."""
     found = dict(df.dtypes)
     require_columns(found, columns, what)
     if list(found.items()) == list(columns.items()):
         return df
-    return df.selectExpr(*(f"cast({name} AS {kind}) AS {name}" for name, kind in columns.items()))
+    declared = (f"cast({name} AS {kind}) AS {name}" for name, kind in columns.items())
+    return df.selectExpr(*declared, *(_further_answers(df, columns) if what in _QUESTIONNAIRES else ()))
+
+
+def _further_answers(df: DataFrame, declared: Columns) -> Iterator[str]:
+    """The undeclared columns that hold single values, as bigint, double or string.
+
+    Their names are made plain: 'Commute (min)' becomes 'commute_min', and one that is taken gets 'extra_' in front.
+    """
+    taken = {*declared, *_RESERVED_NAMES}
+    kinds = ((IntegralType, "bigint"), (NumericType, "double"), (AtomicType, "string"))
+    for field in df.schema:
+        kind = next((kind for base, kind in kinds if isinstance(field.dataType, base)), None)
+        if kind and field.name not in declared:
+            name = re.sub(r"[^a-z0-9]+", "_", field.name.lower()).strip("_")
+            while name in taken or not name[:1].isalpha():
+                name = f"extra_{name}"
+            taken.add(name)
+            yield f"cast({quoted(field.name)} AS {kind}) AS {name}"
 
 
 def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -13,6 +13,7 @@ from emberlens.learning.trained_model import load_scorer
 from emberlens.operators.cleaning import typical_ranges
 from emberlens.operators.crosstab import with_share
 from emberlens.operators.duplicates import count_copies, keep_latest, merge_copies
+from emberlens.operators.joins import covering_ranges
 from emberlens.operators.metrics import confusion_cells
 from emberlens.operators.outliers import Fences
 from emberlens.operators.profile import running_moments
@@ -31,10 +32,11 @@ from emberlens.schema import (
 from emberlens.sources import files
 from emberlens.sources.csv_lines import accepted_rows, parse_lines, rejected_lines
 from emberlens.sources.tables import read_responses, read_table, spread, table_path
+from emberlens.sources.versions import current_version
 from emberlens.streaming.arrivals import first_arrivals, first_seen_now, stamped
 from emberlens.streaming.runner import CATCH_UP, Pace, keep_summary, keep_totals, read_stream, run_stream, without_rows
 from emberlens.streaming.tables import AppendTable, MergeTable
-from emberlens.workspace import cached, output_folder, small_frame
+from emberlens.workspace import cached, output_folder, releasing_stages, small_frame, stage
 
 _UTC_DAY = "date_from_unix_date(int(floor(unix_seconds(submitted_at) / 86400)))"
 
@@ -125,6 +127,7 @@ def stream_numeric_profile(
     )
 
 
+@releasing_stages
 def _standing_fences(spark: SparkSession, data_dir: str, folder: str) -> Fences:
     """The fences of the stream's first run. Later runs neither move them nor scan the responses again."""
     if "fences.parquet" in files.complete_folders(spark, folder):
@@ -143,17 +146,30 @@ def stream_score_requests(
 ) -> DataFrame:
     """Score forms as they arrive, and append each once to ``scores``.
 
-    Uses the stored ensemble in ``model_terms``, or the model that a training run has written to ``model_dir``.
+    Uses the stored ensemble in ``model_terms``, or the model and fences that a run has published to ``model_dir``.
     """
-    model = load_scorer(spark, data_dir, model_dir)
+    run = model_dir and current_version(spark, model_dir)
+    model = load_scorer(spark, data_dir, run)
     folder = output_folder(spark, "stream_score_requests", output_dir)
-    fences = _standing_fences(spark, data_dir, folder)
-    scores = model.score(read_stream(spark, data_dir, "risk_requests", pace)).selectExpr(
-        *(REQUEST_ID, "submitted_at", *PROBABILITY_COLUMNS, "predicted", "risk_score"),
-        f"{fences.flag_count()} AS warning_count",
-    )
-    table = AppendTable(table_path(folder, "scores"), without_rows(scores))
-    writer = first_arrivals(scores, REQUEST_ID).writeStream.outputMode("update").foreachBatch(table.add)
+    fences = Fences.load(spark, run) if run else _standing_fences(spark, data_dir, folder)
+
+    def scores(forms: DataFrame) -> DataFrame:
+        return model.score(forms).selectExpr(
+            *(REQUEST_ID, "submitted_at", *PROBABILITY_COLUMNS, "predicted", "risk_score"),
+            f"{fences.flag_count()} AS warning_count",
+        )
+
+    submissions = read_stream(spark, data_dir, "risk_requests", pace)
+    table = AppendTable(table_path(folder, "scores"), scores(without_rows(submissions)))
+
+    @releasing_stages
+    def write_batch(rows: DataFrame, batch: int) -> None:
+        table.add(scores(stage(rows)) if run else rows, batch)
+
+    # The stored ensemble is plain arithmetic, and scoring first keeps the state narrow. A trained model looks its
+    # categories up in a table, and only a batch can be counted to salt the frequent ones.
+    new_forms = first_arrivals(submissions if run else scores(submissions), REQUEST_ID)
+    writer = new_forms.writeStream.outputMode("update").foreachBatch(write_batch)
     run_stream(spark, writer, folder, "scores", pace, has_large_state=True)
     return table.read()
 
@@ -189,7 +205,8 @@ def stream_vote_confusion(
     votes = vote(stamped(read_stream(spark, data_dir, "member_scores", pace)), having=has_new_member)
 
     def cells(completed: DataFrame) -> DataFrame:
-        return confusion_cells(completed.join(cases, "case_id"), ["run_id"])
+        nearby_cases = cases.where(covering_ranges(completed, "case_id"))
+        return confusion_cells(completed.join(nearby_cases, "case_id"), ["run_id"])
 
     folder = output_folder(spark, "stream_vote_confusion", output_dir)
     return keep_totals(votes, cells, ["run_id", "actual", "predicted"], folder, "confusion", pace)

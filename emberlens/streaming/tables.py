@@ -9,6 +9,11 @@ from pyspark.sql import DataFrame
 
 from emberlens.sources import files
 
+KEPT_SNAPSHOTS_SETTING = "spark.emberlens.keptSnapshots"
+_DEFAULT_KEPT_SNAPSHOTS = 2
+MOST_CHANGES_SETTING = "spark.emberlens.changesPerSnapshot"
+_DEFAULT_MOST_CHANGES = 500
+
 _MARK_COMPLETE_FOLDERS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -19,9 +24,10 @@ class AppendTable:
     path: str
     empty: DataFrame
 
-    def add(self, rows: DataFrame, batch: int) -> None:
-        """Write the batch, replacing whatever an earlier attempt at it left behind."""
+    def add(self, rows: DataFrame, batch: int) -> str:
+        """Write the batch, replacing whatever an earlier attempt at it left behind. Returns its folder."""
         rows.write.options(**_MARK_COMPLETE_FOLDERS).mode("overwrite").parquet(self._folder(batch))
+        return self._folder(batch)
 
     def batches(self) -> list[int]:
         """The batches that were written to the end, in order."""
@@ -44,27 +50,40 @@ class MergeTable:
 
     Rewriting the table for every batch would cost its whole size each time. A batch is stored as changes instead,
     which readers merge with the latest snapshot. A new snapshot is due once the changes have outgrown the last
-    one, so the total work stays proportional to the input. ``merge`` must give the same result however its rows
-    are split up. Superseded folders stay, as a reader may still be on them; expiring them is left to the storage.
+    one, so the total work stays proportional to the input, or once they are too many to list. ``merge`` must give the
+    same result however its rows are split up.
+
+    A reader may still be on a superseded snapshot, so the latest few stay, with their changes. Older folders are
+    removed if this object wrote them. Those of an earlier run are left to the storage's own expiry.
     """
 
     def __init__(self, path: str, empty: DataFrame, merge: Callable[[DataFrame], DataFrame]):
         self._snapshots = AppendTable(f"{path}/snapshots", empty)
         self._changes = AppendTable(f"{path}/changes", empty)
         self._merge = merge
+        self._spark = empty.sparkSession
+        self._own_folders: dict[int, str] = {}
 
     def add(self, rows: DataFrame, batch: int) -> None:
         """Merge in ``rows``, which have one row per key."""
         snapshot, changes = self._current()
         if batch <= max([*snapshot, *changes], default=-1):
             return
+        has_room = len(changes) < int(self._spark.conf.get(MOST_CHANGES_SETTING, str(_DEFAULT_MOST_CHANGES)))
         if not snapshot:
-            self._snapshots.add(rows, batch)
-        elif self._changes.size_in_bytes(changes) < self._snapshots.size_in_bytes(snapshot):
-            self._changes.add(rows, batch)
+            self._own_folders[batch] = self._snapshots.add(rows, batch)
+        elif has_room and self._changes.size_in_bytes(changes) < self._snapshots.size_in_bytes(snapshot):
+            self._own_folders[batch] = self._changes.add(rows, batch)
         else:
             stored = self._snapshots.read(snapshot).unionByName(self._changes.read(changes))
-            self._snapshots.add(self._merge(rows.unionByName(stored)), batch)
+            self._own_folders[batch] = self._snapshots.add(self._merge(rows.unionByName(stored)), batch)
+            self._expire()
+
+    def _expire(self) -> None:
+        kept = max(int(self._spark.conf.get(KEPT_SNAPSHOTS_SETTING, str(_DEFAULT_KEPT_SNAPSHOTS))), 1)
+        oldest_kept = self._snapshots.batches()[-kept:][0]
+        for batch in [batch for batch in self._own_folders if batch < oldest_kept]:
+            files.remove(self._spark, self._own_folders.pop(batch))
 
     def read(self) -> DataFrame:
         snapshot, changes = self._current()

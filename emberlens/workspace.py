@@ -108,28 +108,41 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 class Checkpoints(AbstractContextManager):
     """The changing state of an iterative job, cached for speed and checkpointed to survive lost executors."""
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, interval: int = 1):
         folder = shared_folder(spark)
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(folder)
-        self._spark = spark
-        self._state: RDD | None = None
+        self._spark, self._interval, self._steps = spark, interval, 0
+        self._cached: list[RDD] = []
+        self._checkpoint: str | None = None
 
     def advance(self, state: RDD) -> RDD:
-        """Secure ``state``, and only then release the state before it."""
-        state.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
-        state.count()
-        self._release()
-        self._state = state
+        """Cache ``state``, which follows from the one before it, and checkpoint it once per interval.
+
+        Between checkpoints, the caller's next action computes it, so the state before it stays for one more step.
+        """
+        self._cached.append(state.persist(StorageLevel.MEMORY_AND_DISK))
+        self._steps += 1
+        self._uncache(keep=2)
+        if self._steps % self._interval == 0:
+            state.checkpoint()
+            state.count()
+            self._uncache(keep=1)
+            self._switch_to(state.getCheckpointFile())
         return state
 
     def __exit__(self, *error: object) -> None:
-        self._release()
+        self._uncache(keep=0)
+        self._switch_to(None)
 
-    def _release(self) -> None:
-        if self._state:
-            self._state.unpersist()
-            files.remove(self._spark, self._state.getCheckpointFile())
+    def _uncache(self, keep: int) -> None:
+        while len(self._cached) > keep:
+            self._cached.pop(0).unpersist()
+
+    def _switch_to(self, checkpoint: str | None) -> None:
+        if self._checkpoint:
+            files.remove(self._spark, self._checkpoint)
+        self._checkpoint = checkpoint
 
 
 def task_slots(spark: SparkSession) -> int:

@@ -49,7 +49,7 @@ def best_split_by_trial(bins, residuals, min_leaf_rows):
 def test_splits_are_the_best_of_all_allowed_ones(min_leaf_rows):
     generator = np.random.default_rng(min_leaf_rows)
     bins, classes = generator.integers(0, BINS, (4, 300), np.uint8), generator.integers(0, 2, 300)
-    block = Block(0, bins, classes, weights=generator.random(300))
+    block = Block((0, 0), bins, classes, weights=generator.random(300), lots=generator.random(300))
     growth = Growth(Boosting(max_depth=2, min_leaf_rows=min_leaf_rows), seed=0, width=4)
     for growth.passes in range(2):
         growth.saplings, _, _ = growth.grow(growth.measure(block, np.zeros((2, 300))))
@@ -62,15 +62,16 @@ def test_splits_are_the_best_of_all_allowed_ones(min_leaf_rows):
         assert child == (best_split_by_trial(bins[:, side], residuals[side], min_leaf_rows) if can_split else [0, BINS])
 
 
-def test_trees_from_many_blocks_are_newton_steps_over_all_rows(spark_at_scale, monkeypatch):
-    """Ten blocks, two levels of reducers and frequent checkpoints, replayed in plain NumPy."""
-    monkeypatch.setattr(boosting, "_HISTOGRAMS_PER_REDUCER", 4)
+@pytest.mark.parametrize(("on", "count"), [("spark_at_scale", 400), ("spark", 6000)])
+def test_trees_are_newton_steps_over_all_rows_at_every_block_size(request, monkeypatch, on, count):
+    """Ten small blocks with two levels of reducers, or one large, and frequent checkpoints, replayed in plain NumPy."""
+    monkeypatch.setattr(boosting, "_HISTOGRAMS_PER_REDUCER", 2)
     monkeypatch.setattr(boosting, "_PASSES_PER_CHECKPOINT", 3)
     settings = replace(QUICK, min_leaf_rows=12, l1_penalty=0.3, l2_penalty=2.0)
-    [model] = fit_boosted_trees([(settings, matrix_of(spark_at_scale))])
+    [model] = fit_boosted_trees([(settings, matrix_of(request.getfixturevalue(on), count))])
 
-    values, classes = points(400, seed=0)
-    bins, margins = to_bins(values, model.getOrDefault("edges")), np.zeros((3, 400))
+    values, classes = points(count, seed=0)
+    bins, margins = to_bins(values, model.getOrDefault("edges")), np.zeros((3, count))
     assert len(trees_of(model)) == settings.max_rounds
     for splits, leaves in trees_of(model):
         assert leaves.shape == (3, 2**settings.max_depth)
@@ -80,16 +81,46 @@ def test_trees_from_many_blocks_are_newton_steps_over_all_rows(spark_at_scale, m
             assert inside.sum() >= settings.min_leaf_rows
             pull, curvature = (np.identity(3)[:, classes] - p) @ inside, (p * (1 - p)) @ inside
             step = np.sign(pull) * np.maximum(abs(pull) - 0.3, 0) / (curvature + 2.0)
-            assert leaves[:, leaf] == pytest.approx(0.5 * step, abs=1e-4)
+            assert leaves[:, leaf] == pytest.approx(0.5 * step.clip(-4, 4), abs=1e-4)
         margins += leaves[:, leaf_of]
 
 
+def test_bin_edges_are_quantiles_of_all_rows(spark):
+    rows = spark.range(31_000).selectExpr("array(double(id div 10), if(id = 17171, -1D, 0D), sqrt(id)) AS features")
+    even, rare, roots = boosting._bin_edges(Matrix(None, rows, rows, 31_000))
+    assert (even, rare) == (list(range(0, 3100, 100)), [-1, 0])
+    assert roots == pytest.approx(np.sqrt(range(0, 31_000, 1000)), rel=1e-3)
+
+
+@pytest.mark.parametrize("share_set_aside", [0, 0.1])
+def test_a_tree_draws_its_shares_of_all_rows_and_columns_once(share_set_aside):
+    generator, count = np.random.default_rng(0), 20_000
+    bins, classes = generator.integers(0, BINS, (10, count), np.uint8), generator.integers(0, 2, count)
+    block = Block((0, 0), bins, classes, weights=np.ones(count), lots=generator.random(count))
+    growth, used = Growth(Boosting(max_depth=5, row_share=0.8, column_share=0.3), 0, 10, share_set_aside), []
+    for growth.passes in range(9):
+        sums = growth.measure(block, np.zeros((2, count)))
+        growth.saplings, completed, _ = growth.grow(sums)
+        if completed:
+            used.append({slot for slot, cut in completed[0].tolist() if cut < BINS})
+            # At even odds, every row adds a quarter to a leaf's curvature.
+            assert 4 * sums.by_leaf[-1].sum() == pytest.approx(0.8 * count, rel=0.015)
+    assert [len(slots) for slots in used] == [3] * 4 and len(set.union(*used)) > 3
+
+
+def test_a_finer_gain_stops_later_and_no_stopping_rows_never(spark):
+    matrix, long = matrix_of(spark), replace(QUICK, max_rounds=60)
+    settings = [replace(long, min_gain=gain) for gain in (0.3, 0.003)] + [replace(long, min_gain=0.3, stopping_share=0)]
+    coarse, fine, endless = (len(trees_of(model)) for model in fit_boosted_trees([(own, matrix) for own in settings]))
+    assert Boosting().min_gain <= 1e-4 and coarse < fine < endless == 60
+
+
 def test_it_learns_the_pattern_and_stops_early(spark):
     sampled = Boosting(learning_rate=0.4, max_depth=4, row_share=0.7, column_share=0.6)
     matrix = matrix_of(spark, count=1500)
     values, classes = points(500, seed=1)
     for model in fit_boosted_trees([(replace(QUICK, max_rounds=800), matrix), (sampled, matrix)]):
-        assert len(trees_of(model)) < 100
+        assert len(trees_of(model)) < 400
         assert (model.margins()(values).argmax(axis=0) == classes).mean() > 0.98
 
 
@@ -106,9 +137,12 @@ def test_a_fit_survives_losing_every_cached_block_and_leaves_nothing_behind(spar
     [undisturbed] = fit_boosted_trees([(QUICK, matrix_of(spark))])
     one_pass = boosting._one_pass
 
-    def after_a_loss(blocks, *arguments):
-        assert blocks.isCheckpointed() and not blocks.isLocallyCheckpointed()
-        return one_pass(blocks.unpersist(blocking=True), *arguments)
+    def after_a_loss(shards, *arguments):
+        lineage = shards.toDebugString().decode()
+        assert "ReliableCheckpointRDD" in lineage and "LocalCheckpointRDD" not in lineage and "Shuffled" not in lineage
+        for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
+            cached.unpersist(True)
+        return one_pass(shards, *arguments)
 
     monkeypatch.setattr(boosting, "_one_pass", after_a_loss)
     [disturbed] = fit_boosted_trees([(QUICK, matrix_of(spark))])

@@ -1,7 +1,9 @@
 """Operators against hand-worked examples, NumPy and pandas."""
 
 from math import inf, log, nan
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
@@ -15,15 +17,23 @@ from emberlens.operators.correlation import correlations, full_matrix
 from emberlens.operators.distribution import QUARTILES, Distribution
 from emberlens.operators.duplicates import count_copies
 from emberlens.operators.feature_selection import ALL_INPUTS, choose_inputs
-from emberlens.operators.joins import lookup
+from emberlens.operators.joins import covering_ranges, lookup
 from emberlens.operators.ordering import top_rows, with_position
 from emberlens.operators.outliers import Fences
 from emberlens.operators.profile import table_profile
-from emberlens.operators.views import ExplorePage, View
+from emberlens.operators.views import ExplorePage
 from emberlens.plans.features import derive_features
-from emberlens.schema import MODEL_CATEGORICALS, RESPONSES
-from emberlens.sources.tables import read_responses
-from emberlens.workspace import Sized, collect_bounded, shared_folder, small_frame, stage
+from emberlens.schema import MODEL_CATEGORICALS
+from emberlens.sources.tables import read_responses, read_table
+from emberlens.workspace import (
+    Sized,
+    collect_bounded,
+    concurrently,
+    releasing_stages,
+    shared_folder,
+    small_frame,
+    stage,
+)
 from tests import made_up
 from tests.comparison import rows_of
 
@@ -46,13 +56,24 @@ def test_derived_features_at_their_edges(spark, tmp_path, answers, expected):
     assert rows_of(derive_features(spark, data_dir).select(*expected)) == [pytest.approx(expected)]
 
 
-def test_choice_of_inputs_keeps_leakage_and_the_target_out():
-    columns = list(RESPONSES)
-    assert choose_inputs(columns) == ALL_INPUTS
-    chosen = choose_inputs(columns, ["stress_score", "burnout_score", "age", "company_size", "employee_id", "age"])
+def test_choice_of_inputs_keeps_leakage_and_the_target_out(spark, empty_dir):
+    source = read_responses(spark, empty_dir)
+    assert choose_inputs(source) == ALL_INPUTS
+    chosen = choose_inputs(source, ["stress_score", "burnout_score", "age", "company_size", "employee_id", "age"])
     assert chosen.order == ("stress_score", "age", *DERIVED_FEATURES, *MODEL_CATEGORICALS)
-    assert not [name for name in choose_inputs(columns, target="stress_score").order if "stress" in name]
-    assert "work_mode" not in choose_inputs(columns, ["work_mode"], target="work_mode").order
+    assert not [name for name in choose_inputs(source, target="stress_score").order if "stress" in name]
+    assert "work_mode" not in choose_inputs(source, ["work_mode"], target="work_mode").order
+
+
+@pytest.mark.parametrize("huge", [1e141, 1e160, 1.5e308])
+def test_huge_answers_overflow_neither_moments_nor_correlations(spark, huge):
+    table = pd.DataFrame({"a": [huge, huge / 20, huge, -huge / 2, 1.0, 3.0], "b": [5.0, 1.0, 2.0, 0.0, 4.0, 4.0]})
+    rows, scaled = spark.createDataFrame(table), table.a / huge
+    row = Distribution.of_columns(rows, ["a"]).describe(QUARTILES).first()
+    expected = (scaled.mean() * huge, scaled.std() * huge, scaled.skew(), scaled.kurt())
+    assert (row.mean, row.std, row.skew, row.kurtosis) == pytest.approx(expected)
+    found = {row[:2]: row.r for row in correlations(rows, [("a", "b"), ("a", "a")]).collect()}
+    assert found == pytest.approx({("a", "b"): scaled.corr(table.b), ("a", "a"): 1})
 
 
 def test_description_equals_pandas_even_far_from_zero(session):
@@ -124,14 +145,27 @@ def test_lookup_spreads_a_hot_key_over_the_tasks(spark_at_scale):
     assert len({row.task for row in joined if row.key == 0}) == 3
 
 
-def test_many_views_are_matched_like_few(spark, odd_dir):
-    views = [View(age, age_range=(age, age + 1), countries=["Mu", "Lemuria", None]) for age in range(20, 70)]
-    matches = ExplorePage(read_responses(spark, odd_dir), views).matches().select("view_id", "employee_id").collect()
-    assert sorted(matches) == sorted(
-        (view.view_id, row["employee_id"])
+def test_covering_ranges_hold_all_keys_and_leave_the_gaps_out(spark):
+    keys = small_frame(spark, [(key,) for key in (-3, 5, 7, 90_000, 90_002, None)], "id long")
+    inside = [row.id for row in spark.range(-10, 100_000).where(covering_ranges(keys, "id")).collect()]
+    assert inside == [*range(-3, 8), *range(90_000, 90_003)]
+    assert covering_ranges(keys.limit(0), "id") == "false"
+
+
+def test_thousands_of_views_are_matched_like_few(spark, odd_dir, tmp_path):
+    places = (["Mu", "Lemuria", None], ["Atlantis"], None)
+    views = [
+        {"view_id": 7 * n, "age_range": {"low": n % 175 - 3, "high": n % 175 - 2}, "countries": places[n % 3]}
+        for n in range(3000)
+    ]
+    saved = read_table(spark, made_up.write_tables(tmp_path, explore_views=views), "explore_views")
+    matches = ExplorePage.of(read_responses(spark, odd_dir), saved).matches().select("view_id", "employee_id")
+    assert sorted(matches.collect()) == sorted(
+        (view["view_id"], row["employee_id"])
         for row in made_up.odd_responses()
         for view in views
-        if row["age"] in view.age_range and row["country"] in ("Mu", "Lemuria")
+        if row["age"] in view["age_range"].values()
+        if view["countries"] is None or row["country"] in set(view["countries"]) - {None}
     )
 
 
@@ -161,3 +195,29 @@ def test_intermediate_tables_go_to_the_shared_folder_which_a_cluster_must_name(s
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_job_keeps_only_the_stages_that_its_result_reads(spark):
+    folders = {}
+
+    def staged(name, df):
+        table = stage(df)
+        folders[name] = Path(urlparse(table.inputFiles()[0]).path).parent
+        return table
+
+    @releasing_stages
+    def step(name):
+        return staged(name, staged(f"before {name}", spark.range(3)))
+
+    @releasing_stages
+    def job(fails):
+        _, used = concurrently(spark, [lambda: step("unused"), lambda: step("used")])
+        if fails:
+            raise RuntimeError
+        return used.where("id > 0")
+
+    assert job(fails=False).count() == 2
+    assert [name for name, folder in folders.items() if folder.exists()] == ["used"]
+    with pytest.raises(RuntimeError):
+        job(fails=True)
+    assert not any(folder.exists() for folder in folders.values())

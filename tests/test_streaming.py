@@ -10,7 +10,7 @@ from emberlens.plans.ingest_sql import CSV_REJECTED_LINES
 from emberlens.sources.tables import read_published
 from emberlens.streaming import jobs, jobs_sql
 from emberlens.streaming.runner import Pace
-from emberlens.streaming.tables import MergeTable
+from emberlens.streaming.tables import MOST_CHANGES_SETTING, MergeTable
 from tests import made_up
 from tests.comparison import assert_same_table, run_sql
 
@@ -95,6 +95,17 @@ def test_merge_table_counts_each_batch_once_and_ignores_torn_writes(spark, tmp_p
     assert len(table.read().inputFiles()) < 5
 
 
+def test_merge_table_keeps_a_bounded_number_of_folders(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(MOST_CHANGES_SETTING, "2")
+    ones = session.range(20_000, numPartitions=1).selectExpr("id", "1L AS n")
+    table = MergeTable(str(tmp_path), ones.limit(0), lambda rows: rows.groupBy("id").sum("n").toDF("id", "n"))
+    for batch in range(15):
+        table.add(ones.where("id = 0") if batch else ones, batch)
+        assert len(list(tmp_path.glob("snapshots/*"))) <= 2 and len(list(tmp_path.glob("changes/*"))) <= 4
+    assert table.read().selectExpr("count(*)", "max(n)").first() == (20_000, 15)
+
+
 def test_scoring_stream_does_not_start_without_a_model(spark, tmp_path):
     data_dir = made_up.write_tables(tmp_path, survey_responses=[], risk_requests=[])
     with pytest.raises(FileNotFoundError, match="stored model"):
