@@ -1,8 +1,8 @@
 """Random splits are exact where they promise to be, look random, and depend on ids and seed alone."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import batched, pairwise
+from itertools import batched, pairwise, product
 from math import sqrt
 
 import pytest
@@ -10,6 +10,7 @@ import pytest
 from emberlens.operators import splits
 from emberlens.operators.splits import StratifiedSplit, draw
 from emberlens.plans.splits import approx_stable_holdout, stratified_folds, stratified_holdout
+from emberlens.sources.tables import read_responses
 from tests import made_up
 from tests.comparison import rows_of
 
@@ -70,6 +71,18 @@ def test_row_order_and_file_layout_do_not_matter(spark, odd_dir, empty_dir, tmp_
     assert job(spark, empty_dir).collect() == []
 
 
+@pytest.mark.parametrize("job", [stratified_holdout, stratified_folds, approx_stable_holdout])
+def test_every_common_job_role_gets_its_share(spark, larger_dir, job):
+    role_of = dict(read_responses(spark, larger_dir).select("employee_id", "job_role").collect())
+    by_role = defaultdict(list)
+    for row in by_id(job(spark, larger_dir)):
+        by_role[role_of[row["employee_id"]]].append(row["fold" if job is stratified_folds else "is_holdout"])
+    common = [parts for parts in by_role.values() if len(parts) >= 100]
+    assert len(common) > 5
+    for parts, part in product(common, range(1, 6) if job is stratified_folds else [True]):
+        assert abs(parts.count(part) / len(parts) - 0.2) <= 2.5 / sqrt(len(parts))
+
+
 def test_stable_holdout_keeps_its_sides_when_rows_are_added(spark, larger_dir, odd_dir, tmp_path):
     assert_even_share([row["is_holdout"] for row in by_id(approx_stable_holdout(spark, larger_dir))])
     fewer = made_up.write_tables(tmp_path, survey_responses=made_up.odd_responses()[:100])
