@@ -13,6 +13,8 @@ from emberlens.llm.frames import materialize
 from emberlens.operators.joins import rows_per_task, salted_join
 from emberlens.workspace import releasing_stages
 
+STAR_COLUMNS = "node long, component long"
+
 
 @releasing_stages
 def connected_components(links: DataFrame) -> DataFrame:
@@ -30,6 +32,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges
 
 
+def with_component(rows: DataFrame, components: DataFrame, node: str, name: str) -> DataFrame:
+    """Add, as ``name``, the component of the id in the column ``node``."""
+    return rows.join(components.toDF(node, name), node, "left").withColumn(name, F.coalesce(name, node))
+
+
 def _is_settled(edges: DataFrame) -> bool:
     roles = edges.select("node").union(edges.select("component").distinct())
     return roles.groupBy("node").count().where("count > 1").isEmpty()
@@ -44,10 +51,11 @@ def _shortcut(edges: DataFrame, groups: int) -> DataFrame:
 
 def _contract(edges: DataFrame, dealt_by: list[str], groups: int) -> DataFrame:
     grouped = edges.withColumn("group", F.pmod(F.xxhash64(*dealt_by), F.lit(groups))).groupBy("group")
-    return materialize(grouped.applyInArrow(_stars, "node long, component long"))
+    return materialize(grouped.applyInArrow(stars, STAR_COLUMNS))
 
 
-def _stars(edges: pa.Table) -> pa.Table:
+def stars(edges: pa.Table) -> pa.Table:
+    """The fewest links with the same components: from each node to the smallest one it can reach."""
     nodes, ends = np.unique([edges["node"].to_numpy(), edges["component"].to_numpy()], return_inverse=True)
     roots = np.arange(len(nodes))
     while (ends := ends[:, ends[0] != ends[1]]).size:

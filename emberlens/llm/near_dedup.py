@@ -2,11 +2,11 @@
 
 1. Documents with equal shingle sets collapse into one, so no group of copies reaches the forest.
 2. Each document's best neighbours in the forest are compared with it, and the links make components.
-3. Components of several documents that are still neighbours get their best pairs compared.
-4. Where the forest leaves it open whether two components touch, an exact prefix filter names the pairs that could.
+3. Where the forest leaves it open whether two components touch, an exact filter names the documents that could
+   link them, and those are compared in blocks.
 
-Steps 2 and 3 join a group of n near copies with about 2n comparisons. Step 4 makes sure that this economy loses
-no link between documents that met in the forest.
+Step 2 joins a group of n near copies with 2n comparisons. Step 3 makes sure that this economy loses no link between
+documents that met in the forest.
 """
 
 from __future__ import annotations
@@ -19,10 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberlens.llm.components import connected_components
+from emberlens.llm.block_overlaps import links_between_components
+from emberlens.llm.components import connected_components, with_component
 from emberlens.llm.frames import Columns, map_slices, materialize, unwrap, wrap
 from emberlens.llm.lsh_forest import Forest, neighbours
-from emberlens.llm.prefix_filter import possible_links
+from emberlens.llm.prefix_filter import contenders
 from emberlens.llm.ragged import to_binary
 from emberlens.llm.shingles import ShingleSets
 from emberlens.operators.joins import salted_join
@@ -44,14 +45,16 @@ class Similarity:
 
 
 @releasing_stages
-def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(), forest: Forest = Forest()) -> DataFrame:
+def near_duplicate_classes(
+    docs: DataFrame, similarity: Similarity = Similarity(), forest: Forest = Forest()
+) -> DataFrame:
     """One row per ``doc_id``: ``n_shingles``, the smallest id that links lead to as ``component_id``, and ``kept``.
 
     A text with fewer words than a shingle is one shingle. A null or blank text has none and is linked with nothing.
     Rows without an id are left out. Rows that share an id are one document; if their texts differ, the one with the
     least hash stands for it. An empty table gives no rows.
     """
-    texts = docs.selectExpr("cast(doc_id AS long) AS doc_id", "xxhash64(text) AS variant", "text").dropna(subset="doc_id")
+    texts = docs.dropna(subset="doc_id").selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS variant", "text")
     sketch = partial(_sketches, similarity=similarity, forest=forest)
     sketched = map_slices(texts, sketch, "doc_id long, variant long, size long, digest binary, signature binary")
     members = materialize(_least_per(sketched, "doc_id").drop("count"))
@@ -59,13 +62,15 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
     candidates = neighbours(distinct.where("size > 0"), forest)
     sets = _shingle_sets(texts, distinct.join(_ends(candidates, "doc_id", "other"), "doc_id", "semi"), similarity)
-    classes = _with_component(distinct, _components(candidates, sets, similarity), "doc_id", "component")
+    classes = with_component(distinct, _components(candidates, sets, similarity), "doc_id", "component")
     placed = salted_join(members, classes.select("digest", "component"), ["digest"], "doc_id", counts=distinct)
     found = placed.selectExpr("doc_id", "size AS n_shingles", "if(size > 0, component, doc_id) AS component_id")
     return materialize(found.selectExpr("*", "doc_id = component_id AS kept"))
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), forest: Forest = Forest()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), forest: Forest = Forest()
+) -> DataFrame:
     """One row of each of the ``near_duplicate_classes``, that with the smallest id, with its columns unchanged."""
     kept = near_duplicate_classes(docs, similarity, forest).where("kept").select("doc_id")
     rows = wrap(docs, doc_id=F.col("doc_id").cast("long"))
@@ -95,68 +100,43 @@ def _shingle_sets(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -
 
 @releasing_stages
 def _components(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    first_tries = materialize(_best_pairs(candidates, "doc_id"))
+    first_tries = materialize(_best_pairs(candidates).distinct())
     components = connected_components(_confirmed(first_tries, sets, similarity))
-    tried = _unordered(first_tries).withColumn("is_tried", F.lit(True))
+    tried = first_tries.withColumn("is_tried", F.lit(True))
     unsettled = _unordered(candidates).join(tried, ["doc_id", "other"], "left").where("is_crowded OR is_tried IS NULL")
-    unsettled = materialize(_across(unsettled.select("doc_id", "other", "votes"), components))
-
-    def merged(known: DataFrame, pairs: DataFrame) -> DataFrame:
-        links = _confirmed(pairs, sets, similarity)
-        return known if links.isEmpty() else connected_components(known.union(links))
-
-    components = merged(components, _between_groups(unsettled, components))
-    touching = _ends(_across(unsettled.select("doc_id", "other"), components), "component", "other_component")
-    members = _members_of(materialize(touching), components)
-    if members.isEmpty():
+    half = with_component(unsettled, components, "doc_id", "component")
+    across = with_component(half, components, "other", "other_component").where("component != other_component")
+    touching = materialize(_ends(across, "component", "other_component"))
+    if touching.isEmpty():
         return components
-    return merged(components, possible_links(materialize(sets.join(members, "doc_id")), similarity.percent))
+    members = materialize(sets.join(_members_of(touching, components), "doc_id"))
+    links = links_between_components(contenders(members, similarity.percent), similarity.percent)
+    return connected_components(components.union(links))
 
 
-def _best_pairs(pairs: DataFrame, *per: str) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(*per).orderBy(F.desc("votes"), "doc_id", "other"))
-    return pairs.withColumn("place", place).where(f"place <= {_BEST_PAIRS}").select("doc_id", "other")
+def _best_pairs(pairs: DataFrame) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("votes"), "other"))
+    return _unordered(pairs.withColumn("place", place).where(f"place <= {_BEST_PAIRS}").select("doc_id", "other"))
 
 
 def _unordered(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns({"doc_id": F.greatest("doc_id", "other"), "other": F.least("doc_id", "other")})
 
 
-def _with_component(rows: DataFrame, components: DataFrame, node: str, name: str) -> DataFrame:
-    return rows.join(components.toDF(node, name), node, "left").withColumn(name, F.coalesce(name, node))
-
-
-def _across(pairs: DataFrame, components: DataFrame) -> DataFrame:
-    """The pairs whose ``component`` and ``other_component`` differ."""
-    half = _with_component(pairs, components, "doc_id", "component")
-    return _with_component(half, components, "other", "other_component").where("component != other_component")
-
-
-def _between_groups(pairs: DataFrame, components: DataFrame) -> DataFrame:
-    """The best pairs between any two components of more than one document."""
-    linked = _ends(components, "node", "component")
-    grouped = pairs.join(linked.toDF("doc_id"), "doc_id", "semi").join(linked.toDF("other"), "other", "semi")
-    return _best_pairs(grouped, "component", "other_component")
-
-
 def _members_of(chosen: DataFrame, components: DataFrame) -> DataFrame:
-    """Each ``doc_id`` in the ``chosen`` components, with its ``component`` and the ``count`` of that one's members."""
-    members = components.union(chosen.select("component", "component")).toDF("doc_id", "component")
-    sizes = materialize(members.groupBy("component").count().join(chosen, "component", "semi"))
-    return materialize(salted_join(members, sizes, ["component"], spread_by="doc_id", counts=sizes))
+    """Each ``doc_id`` in the ``chosen`` components, with its ``component``."""
+    rays = salted_join(components.toDF("doc_id", "component"), chosen, ["component"], spread_by="doc_id")
+    return rays.unionByName(chosen.selectExpr("component AS doc_id", "component"))
 
 
-@releasing_stages
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct pairs whose full shingle sets are similar."""
-    loaded = pairs = materialize(_unordered(pairs).distinct())
-    if pairs.isEmpty():
-        return pairs
+    """The pairs whose full shingle sets are similar."""
+    loaded = pairs
     for end, far_end in (("other", "doc_id"), ("doc_id", "other")):
         loaded = salted_join(loaded, sets.toDF(end, f"{end}_set"), [end], far_end, counts=pairs.groupBy(end).count())
     common, both = "size(array_intersect(doc_id_set, other_set))", "(size(doc_id_set) + size(other_set))"
     is_similar = f"{100 + similarity.percent}L * {common} >= {similarity.percent}L * {both}"
-    return materialize(loaded.where(is_similar).select("doc_id", "other"))
+    return loaded.where(is_similar).select("doc_id", "other")
 
 
 def _sketches(docs: pa.RecordBatch, similarity: Similarity, forest: Forest) -> Columns:

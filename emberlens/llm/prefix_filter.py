@@ -1,9 +1,9 @@
-"""An exact filter for similar sets in different components (after Xiao, Wang, Lin and Yu, 2008).
+"""An exact filter for sets that may be similar to one in another component (after Xiao, Wang, Lin and Yu, 2008).
 
 Shingles are ordered from rare to common. If the first one that two sets share is at place i of a set of n, they
 share at most n - i, which bounds the size of a set that can still be similar: the ``reach`` of that place. Shingles
-that no other component has come first and use up a set's reach without producing any pair. So documents that merely
-share a template or a passage drop out before anything is joined.
+that no other component has come first and use up a set's reach. So documents that merely share a template or a
+passage drop out, and no document is ever paired with another.
 """
 
 from __future__ import annotations
@@ -12,48 +12,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlens.functions.sql import aliased
+from emberlens.llm.components import connected_components, with_component
 from emberlens.llm.frames import materialize
 from emberlens.operators.joins import salted_join
 from emberlens.workspace import releasing_stages
 
 
 @releasing_stages
-def possible_links(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``doc_id`` and ``other`` that include all across components with a Jaccard similarity of ``percent``.
+def contenders(members: DataFrame, percent: int) -> DataFrame:
+    """The ``members`` (doc_id, component, shingles) that may be ``percent`` similar to one in another component.
 
-    ``members`` has ``doc_id``, ``shingles``, ``component`` and the ``count`` of that component. The documents of the
-    largest component under a shingle are never matched with each other, however many they are.
+    Any two that do share a ``neighbourhood``. Each comes with the ``size`` of its set, and with just those
+    ``shingles`` that another component has too.
     """
-    prefixes = _prefixes(members, percent)
-    meeting = ["shingle", "side"]
-    smaller = prefixes.where("reach >= size").selectExpr(
-        *("shingle", "explode(if(is_dominant, array(false), array(false, true))) AS side"),
-        *("doc_id AS other", "component AS other_component", "size AS other_size", "reach AS other_reach"),
-    )
-    limits = smaller.groupBy(*meeting).agg(*aliased({"least": "min(other_size)", "furthest": "max(other_reach)"}))
-    larger = salted_join(prefixes.withColumnRenamed("is_dominant", "side"), limits, meeting, spread_by="doc_id")
-    hopeful = materialize(larger.where("least <= reach AND size <= furthest"))
-    pairs = salted_join(hopeful, smaller, meeting, spread_by="doc_id").where(
-        "component != other_component AND other_size <= least(size, reach) AND size <= other_reach"
-    )
-    return pairs.select("doc_id", "other")
+    sets = _shared_shingles(members, percent)
+    reach = f"({100 + percent}L * (shared - place) - {percent}L * size) div {percent}"
+    placed = sets.selectExpr("doc_id", "size", "size(shingles) AS shared", "posexplode(shingles) AS (place, shingle)")
+    prefixes = placed.selectExpr("*", f"{reach} AS reach").where(f"100 * reach >= {percent} * size")
+
+    # The smaller set of a similar pair reaches at least its own size.
+    facts = {"hub": "min(doc_id)", "least": "min(size)", "furthest": "max(reach)"}
+    smaller = prefixes.where("reach >= size").groupBy("shingle").agg(*aliased(facts))
+    met = salted_join(prefixes, smaller, ["shingle"], spread_by="doc_id")
+    hopeful = met.where("least <= reach AND size <= furthest")
+    neighbourhoods = connected_components(hopeful.select("doc_id", "hub").distinct())
+    return with_component(sets, neighbourhoods, "doc_id", "neighbourhood")
 
 
 @releasing_stages
-def _prefixes(members: DataFrame, percent: int) -> DataFrame:
-    """Per document, the shared shingles at places that some set can reach, and whether its component leads there."""
-    entries = members.selectExpr("doc_id", "component", "count", "size(shingles) AS size", "explode(shingles) AS shingle")
-    facts = {
-        "count": "count(*)",
-        "dominant": "max_by(component, count)",
-        "is_shared": "min(component) < max(component)",
-    }
+def _shared_shingles(members: DataFrame, percent: int) -> DataFrame:
+    """Per document, the shingles that another component has too, rarest first, if they are enough for any link."""
+    entries = members.selectExpr("doc_id", "component", "size(shingles) + 0L AS size", "explode(shingles) AS shingle")
+    facts = {"count": "count(*)", "is_shared": "min(component) < max(component)"}
     shared = materialize(entries.groupBy("shingle").agg(*aliased(facts)).where("is_shared").drop("is_shared"))
-    held = salted_join(entries.drop("count"), shared, ["shingle"], spread_by="doc_id", counts=shared)
-    in_order = F.expr("sort_array(collect_list(struct(count, shingle, component = dominant AS is_dominant))) AS held")
-    placed = held.groupBy("doc_id", "component", "size").agg(in_order).selectExpr(
-        "doc_id", "component", "size", "size(held) AS shared", "posexplode(held) AS (place, entry)"
-    )
-    reach = f"({100 + percent}L * (shared - place) - {percent}L * size) div {percent}"
-    reaching = placed.selectExpr("doc_id", "component", "size", "entry.shingle", "entry.is_dominant", f"{reach} AS reach")
-    return materialize(reaching.where(f"100 * reach >= {percent}L * size"))
+    held = salted_join(entries, shared, ["shingle"], spread_by="doc_id", counts=shared)
+    in_order = F.expr("sort_array(collect_list(struct(count, shingle))).shingle AS shingles")
+    sets = held.groupBy("doc_id", "component", "size").agg(in_order)
+    return materialize(sets.where(f"100L * size(shingles) >= {percent} * size"))

@@ -4,10 +4,11 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
+from emberlens.llm import block_overlaps
 from emberlens.llm.components import connected_components
 from emberlens.llm.lsh_forest import Forest, neighbours
 from emberlens.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
-from emberlens.llm.prefix_filter import possible_links
+from emberlens.llm.prefix_filter import contenders
 from emberlens.llm.shingles import ShingleSets
 from emberlens.operators.joins import ROWS_PER_TASK_SETTING
 from emberlens.workspace import small_frame
@@ -97,16 +98,21 @@ def test_a_crowded_region_stays_connected_with_few_candidates(in_small_runs):
     assert set(smallest_reachable(range(603), [pair[:2] for pair in pairs]).values()) == {0, 600, 602}
 
 
-def test_the_prefix_filter_misses_no_link_between_components(spark):
+def test_filter_and_blocks_miss_no_link_between_components(spark, monkeypatch):
+    monkeypatch.setattr(block_overlaps, "BLOCK_SETS", 20)
+    monkeypatch.setattr(block_overlaps, "_SHINGLES_PER_PRODUCT", 4)
     generator = random.Random(7)
-    sets = [set(generator.sample(range(12), generator.randint(1, 11))) for _ in range(150)]
+    sets = [set(generator.sample(range(16), generator.randint(1, 12))) for _ in range(150)]
     sets += [{*range(100, 112), *range(1000 + 3 * n, 1003 + 3 * n)} for n in range(50)]
-    components = [0 if n < 60 else n for n in range(len(sets))]
-    rows = [(n, sorted(own), components[n], components.count(components[n])) for n, own in enumerate(sets)]
-    members = small_frame(spark, rows, "doc_id long, shingles array<long>, component long, count long")
-    found = {tuple(sorted(pair)) for pair in possible_links(members, 75).collect()}
-    across = {(a, b) for a, b in combinations(range(150), 2) if components[a] != components[b]}
-    assert {(a, b) for a, b in across if is_similar(sets[a], sets[b])} <= found < across
+    rows = [(n, sorted(own), 0 if n < 60 else n) for n, own in enumerate(sets)]
+    left = contenders(small_frame(spark, rows, "doc_id long, shingles array<long>, component long"), 75)
+    assert left.where("doc_id >= 150 AND neighbourhood != doc_id").isEmpty()
+
+    given = [(0, n) for n in range(60)]
+    links = [(a, b) for a, b in combinations(range(200), 2) if is_similar(sets[a], sets[b])]
+    found = block_overlaps.links_between_components(left, 75).collect()
+    assert len(links) > 10
+    assert smallest_reachable(range(200), given + found) == smallest_reachable(range(200), given + links)
 
 
 def test_components_of_a_graph_that_no_group_holds_whole(in_small_runs):
@@ -114,4 +120,5 @@ def test_components_of_a_graph_that_no_group_holds_whole(in_small_runs):
     links = [*zip(nodes[:299], nodes[1:300], strict=True), *((nodes[300], ray) for ray in nodes[301:690])]
     links += [(nodes[690], nodes[691]), (nodes[691], nodes[690]), (nodes[692], nodes[692])]
     found = connected_components(small_frame(in_small_runs, links, "a long, b long"))
-    assert sorted(found.collect()) == sorted(item for item in smallest_reachable(nodes, links).items() if len(set(item)) > 1)
+    roots = smallest_reachable(nodes, links)
+    assert sorted(found.collect()) == sorted((node, root) for node, root in roots.items() if node != root)
