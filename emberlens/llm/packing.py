@@ -78,12 +78,17 @@ def cut_into_pieces(examples: DataFrame, limits: Limits, is_masked: bool = False
         is_light = bearing_loss(example["mask"], example["total"]) <= limits.loss_tokens
         longest = F.when(is_light, limits.tokens).otherwise(min(limits.tokens, limits.loss_tokens))
         last = example["total"] - 1
-        return let(longest, lambda step: F.transform(F.sequence(F.lit(0), last, step), lambda at: piece(example, at, step)))
 
-    # Emptied before the rows multiply, and without a filter, which would have the ids computed a second time.
+        def every(step: Column) -> Column:
+            return F.transform(F.sequence(F.lit(0), last, step), lambda start: piece(example, start, step))
+
+        return let(longest, every)
+
     rows = wrap(examples, pieces=F.when(total > 0, let(whole, pieces)))
+    # The whole example must not be copied into each of its pieces.
     for name in ("token_ids", "loss_mask")[: 1 + is_masked]:
         rows = rows.withColumn("row", F.col("row").withField(name, F.lit(False)))
+    # For a plain explode, Spark would infer a filter that cuts every example a second time.
     cut = rows.select("row", F.explode_outer("pieces").alias("piece")).where("piece IS NOT NULL")
     return unwrap(cut, **{name: F.col("piece")[name] for name in cut.schema["piece"].dataType.names})
 

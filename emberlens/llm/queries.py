@@ -87,7 +87,7 @@ def shard_documents(spark: SparkSession, data_dir: str, shards: int = 16) -> Dat
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
     """For each vector whose id is divisible by ``query_every``, the ``k`` others with the highest inner product."""
-    vectors = read_published(spark, data_dir, "embeddings").select("vec_id", quantize(F.col("embedding")).alias("vector"))
+    vectors = read_published(spark, data_dir, "embeddings").withColumn("vector", quantize(F.col("embedding")))
     return top_inner_products(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
 
 
@@ -130,5 +130,6 @@ def pack_conversations(
     turns = rows.groupBy("conv_id", "turn").agg(F.min(F.struct("role", "text")).alias("said"))
     responses = turns.where("said.role = 'assistant'").selectExpr("conv_id", "turn", "said.text AS response")
     prompts = turns.selectExpr("conv_id", "try_add(turn, 1) AS turn", "said.text AS prompt")
-    examples = instruction_examples(responses.join(prompts, ["conv_id", "turn"], "left"), corpus_tokenizer(tokenizer_dir))
+    exchanges = responses.join(prompts, ["conv_id", "turn"], "left")
+    examples = instruction_examples(exchanges, corpus_tokenizer(tokenizer_dir))
     return pack(cut_into_pieces(examples, limits, is_masked=True), limits, key=("conv_id", "turn", "start"))

@@ -63,7 +63,8 @@ class _Reference:
 
     def _bucket(self, window_hash: np.uint64) -> list[tuple[bytes, int, int]]:
         if window_hash not in self._buckets:
-            starts = self._starts[self._hashes.searchsorted(window_hash) : self._hashes.searchsorted(window_hash, "right")]
+            first, stop = (self._hashes.searchsorted(window_hash, side) for side in ("left", "right"))
+            starts = self._starts[first:stop]
             blocks = self._bounds.searchsorted(starts, "right") - 1
             self._buckets[window_hash] = sorted(
                 (self._codes[start : self._bounds[block + 1]].tobytes(), block, int(start - self._bounds[block]))
@@ -77,8 +78,9 @@ def parse_documents(texts: pa.Array, references: pa.Array, min_words: int) -> pa
 
     ``references`` has a list of (source_id, first_word, text) blocks for each text.
     """
-    source_ids, first_words, block_texts = references.flatten().flatten()
-    source_ids, first_words = source_ids.to_numpy().tolist(), first_words.to_numpy().tolist()
+    blocks = references.flatten()
+    source_ids, first_words = (blocks.field(name).to_numpy().tolist() for name in ("source_id", "first_word"))
+    block_texts = blocks.field("text")
     words = Words.of(pa.concat_arrays([block_texts, texts]))
     hashes, block_bounds = window_hashes(words.hashes(), min_words), list_bounds(references).tolist()
     longest_block = np.diff(words.bounds[: len(block_texts) + 1]).max(initial=0)

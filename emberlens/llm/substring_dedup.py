@@ -112,7 +112,7 @@ def _shared_stretches(texts: DataFrame, passages: Passages) -> DataFrame:
 
 @releasing_stages
 def _wanted_blocks(shared: DataFrame, size: int) -> DataFrame:
-    """The blocks that a ``doc_id`` is led to, and (with a null id) those whose windows ``low`` to ``high`` are in doubt."""
+    """The blocks that a ``doc_id`` is led to, and with a null id those with contested windows ``low`` to ``high``."""
     key = ["anchor", "content"]
     facts = {"count": "count(*)", "original": f"min({_PLACE})", "first": "min(first)"}
     contents = materialize(shared.groupBy(*key).agg(*aliased(facts)))

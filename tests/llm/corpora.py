@@ -52,6 +52,10 @@ def random_words(count, seed, vocabulary=100_000):
 
 
 def invented_prose(language, count, seed):
-    syllables = {"aa": ["tha", "ing", "ou", "er", "wh"], "bb": ["sch", "ung", "ä", "ei", "ch"], "cc": ["ción", "ñ", "os"]}
+    syllables = {
+        "aa": ["tha", "ing", "ou", "er", "wh"],
+        "bb": ["sch", "ung", "ä", "ei", "ch"],
+        "cc": ["ción", "ñ", "os"],
+    }
     generator = random.Random(seed)
     return " ".join("".join(generator.choices(syllables[language], k=generator.randint(1, 5))) for _ in range(count))

@@ -28,7 +28,8 @@ def outputs(spark):
         *((n, f"{invented_prose('aa', 100, n)} {PASSAGE}") for n in (120, 121)),
         *[(122, PASSAGE), (130, invented_prose("bb", 30_000, "long"))],
     ]
-    rows = [(n, text, ("aa" if n % 4 else "bb") if n in CLEAN else None, n and f"s{n % 3}", -1) for n, text in texts]
+    labels = {n: ("aa" if n % 4 else "bb", f"s{n % 3}") for n in CLEAN}
+    rows = [(n, text, *labels.get(n, (None, None)), -1) for n, text in texts]
     docs = with_clashing_columns(small_frame(spark, rows, COLUMNS))
     docs, found = docs.selectExpr("*", *(f"'mine' AS {name}" for name in OUTPUT_NAMES)), {}
     types = docs.dtypes

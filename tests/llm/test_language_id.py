@@ -32,7 +32,8 @@ def segmentations(data):
 
 
 def test_the_forward_algorithm_sums_all_segmentations():
-    sums = [[sum(own[cut].prod() for cut in segmentations(f" {word}".encode())) for word in WORDS] for own in PROBABILITIES]
+    cuts = [list(segmentations(f" {word}".encode())) for word in WORDS]
+    sums = [[sum(own[cut].prod() for cut in of_word) for of_word in cuts] for own in PROBABILITIES]
     assert log_likelihoods(pa.array(WORDS), Vocabulary.of(PIECES), PROBABILITIES) == pytest.approx(np.log(sums))
 
 
@@ -43,7 +44,8 @@ def test_expected_counts_weigh_all_segmentations():
         chances = np.array([PROBABILITIES[0, cut].prod() for cut in cuts])
         for cut, chance in zip(cuts, chances / chances.sum(), strict=True):
             np.add.at(counts, cut, times * chance)
-    assert expected_counts(pa.array(WORDS), occurrences, Vocabulary.of(PIECES), PROBABILITIES[0]) == pytest.approx(counts)
+    found = expected_counts(pa.array(WORDS), occurrences, Vocabulary.of(PIECES), PROBABILITIES[0])
+    assert found == pytest.approx(counts)
 
 
 def test_a_very_long_word_counts_whole_and_does_not_underflow():

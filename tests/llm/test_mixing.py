@@ -60,7 +60,8 @@ def test_the_sample_has_the_target_shares_without_python(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(n % 20, None, "en", 5) for n in range(40)] + [(None, "a", None, 200), (1, "b", "en", None), (2, "c", "x", -3)]
+    rows = [(n % 20, None, "en", 5) for n in range(40)]
+    rows += [(None, "a", None, 200), (1, "b", "en", None), (2, "c", "x", -3)]
     docs = with_clashing_columns(small_frame(spark, rows, COLUMNS)).withColumn("sampled", F.lit("stale"))
     found = rows_of(draw_mix(docs, Mix(("source", "lang"))))
     assert len(found) == len(rows) and keeps_clashing_columns(found)

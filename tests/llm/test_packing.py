@@ -35,7 +35,7 @@ def test_the_dot_product_pairs_examples_that_complement_each_other():
     assert (bins.tolist(), offsets.tolist()) == ([0, 1, 0, 1], [4, 4, 0, 0])
 
 
-@pytest.mark.parametrize("limits", [Limits(512, 99, 512), Limits(512, 3, 512), Limits(512, 99, 200), Limits(512, 6, 280)])
+@pytest.mark.parametrize("limits", [Limits(512, *others) for others in ((99, 512), (3, 512), (99, 200), (6, 280))])
 def test_whichever_limit_binds_is_nearly_used_up(spark, limits):
     generator = random.Random(0)
     lengths = [generator.randint(1, 200) for _ in range(3000)]
@@ -82,9 +82,17 @@ def test_examples_are_cut_only_where_a_limit_demands_it(spark):
     ]
 
 
+def test_a_very_long_example_is_cut_without_losing_an_id(spark):
+    ids = packed_ids(range(2_000_001))
+    pieces = cut_into_pieces(small_frame(spark, [(0, ids)], "doc_id long, token_ids binary"), Limits()).collect()
+    assert [piece.length for piece in pieces] == [2048] * 976 + [1153]
+    assert b"".join(piece.token_ids for piece in pieces) == ids
+
+
 def test_instructions_become_padded_sequences_with_loss_on_the_answers(spark):
     # The exchanges are made up for the test.
-    pairs = small_frame(spark, [(0, "say hello", "hello there"), (1, None, "hello")], "doc_id long, prompt string, response string")
+    exchanges = [(0, "say hello", "hello there"), (1, None, "hello")]
+    pairs = small_frame(spark, exchanges, "doc_id long, prompt string, response string")
     limits = Limits(tokens=12)
     placed = pack(cut_into_pieces(instruction_examples(pairs, corpus_tokenizer()), limits, is_masked=True), limits)
     [sequence] = assemble_sequences(placed, limits, pad_id=70_000, is_masked=True).collect()

@@ -91,4 +91,5 @@ def test_mix_flattens_the_languages(spark, larger_dir, documents):
         expected[row["lang"]] += row["n_tokens"] * row["probability"]
     roots = sum(tokens**0.5 for tokens in available.values())
     assert len(rows) == len(documents)
-    assert expected == pytest.approx({lang: available.total() / 2 * n**0.5 / roots for lang, n in available.items()}, 0.01)
+    targets = {lang: available.total() / 2 * tokens**0.5 / roots for lang, tokens in available.items()}
+    assert expected == pytest.approx(targets, rel=0.01)

@@ -53,7 +53,8 @@ def test_slots_are_gapless_in_key_order_with_odd_rows(session):
 def test_written_shards_hold_their_records(spark, tmp_path):
     docs, folder = corpus(spark, ["text"] * 50), str(tmp_path / "shards")
     write_shards(docs, folder, equal_shards(4))
-    assert sorted(spark.read.parquet(folder).collect()) == sorted(assign_shards(docs, equal_shards(4)).drop("slot").collect())
+    assigned = assign_shards(docs, equal_shards(4)).drop("slot")
+    assert sorted(spark.read.parquet(folder).collect()) == sorted(assigned.collect())
 
 
 def test_empty_table(session):

@@ -43,7 +43,8 @@ def test_pruning_saves_most_products_and_changes_nothing(leaf_size):
     ids, vectors = np.arange(2000), clustered(2000, 1)
     queries = CoverTree(ids[::10], vectors[::10], leaf_size)
     search = DualSearch(queries, CoverTree(ids, vectors, leaf_size), k=3)
-    found = [(i, n + 1, search.ids[row, n], search.scores[row, n]) for row, i in enumerate(queries.ids) for n in range(3)]
+    places = [(row, query_id, n) for row, query_id in enumerate(queries.ids) for n in range(3)]
+    found = [(query_id, n + 1, search.ids[row, n], search.scores[row, n]) for row, query_id, n in places]
     rows = list(enumerate(vectors.tolist()))
     assert sorted(found) == brute_force(rows[::10], rows, 3)
     assert search.scored_pairs < 0.1 * 200 * 2000
@@ -54,7 +55,8 @@ def test_blocks_agree_with_brute_force_despite_ties_and_copies(session):
     vectors[::3] = [2, 2, 1]
     rows = list(enumerate(vectors.tolist(), -20))
     data = small_frame(session, rows, COLUMNS)
-    found = top_inner_products(data.where("vec_id % 5 = 0"), data, 4, query_block_rows=25, data_block_rows=70, leaf_size=3)
+    sizes = {"query_block_rows": 25, "data_block_rows": 70, "leaf_size": 3}
+    found = top_inner_products(data.where("vec_id % 5 = 0"), data, k=4, **sizes)
     assert sorted(found.collect()) == brute_force(rows[::5], rows, 4)
 
 
