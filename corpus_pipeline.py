@@ -61,7 +61,8 @@ def sample_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     A null source or language is a value like any other, and repeated rows share their fate.
     """
-    described = with_topic_and_tokens(wrap(docs, **{name: F.col(name) for name in ("doc_id", "source", "lang", "text")}))
+    needed = {name: F.col(name) for name in ("doc_id", "source", "lang", "text")}
+    described = with_topic_and_tokens(wrap(docs, **needed))
     return unwrap(draw_mix(described.drop("text"), Mix()).where("sampled"))
 
 
