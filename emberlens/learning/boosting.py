@@ -154,10 +154,12 @@ class _Layout:
     def tasks(self) -> int:
         return self.shards * self.lanes
 
-    def deal_fits(self, fits: Sequence[int], first_lane: int) -> dict[int, Sequence[int]]:
-        """The fits of each lane that gets any."""
-        turns = range(min(self.lanes, len(fits)))
-        return {(first_lane + turn) % self.lanes: fits[turn :: self.lanes] for turn in turns}
+    def deal_fits(self, fits: Iterable[int]) -> dict[int, list[int]]:
+        """The fits of each lane that gets any. The folds of one setting last about as long, and get different lanes."""
+        by_lane = {}
+        for index in fits:
+            by_lane.setdefault(index % self.lanes, []).append(index)
+        return by_lane
 
 
 def fit_boosted_trees(
@@ -187,8 +189,7 @@ def fit_boosted_trees(
 def _advance_together(spark: SparkSession, fits: Sequence[_Fit], edges: Mapping[Matrix, Edges], seed: int) -> None:
     """Make passes until every fit is done. Blocks and margins are partitioned alike, so their union pairs them up."""
     layout = _Layout.of(spark, max(matrix.size for matrix in edges), len(fits))
-    served = [[index for index, fit in enumerate(fits) if fit.matrix is matrix] for matrix in edges]
-    by_lane = [layout.deal_fits(indices, first_lane=sum(map(len, served[:n]))) for n, indices in enumerate(served)]
+    by_lane = [layout.deal_fits(i for i, fit in enumerate(fits) if fit.matrix is matrix) for matrix in edges]
     dealings = [partial(_deal_blocks, *job, n, by_lane[n], layout, seed) for n, job in enumerate(edges.items())]
     dealt = spark.sparkContext.union(concurrently(spark, dealings)).partitionBy(layout.tasks)
     class_counts, shards = [len(matrix.classes) for matrix in edges], layout.shards
