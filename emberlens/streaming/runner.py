@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,7 @@ from emberlens.schema import TABLES, ddl
 from emberlens.sources import files
 from emberlens.sources.tables import nullify_non_finite, publish, read_published, table_path
 from emberlens.streaming.tables import MergeTable
-from emberlens.workspace import cached, small_frame
+from emberlens.workspace import cached, session_defaults, small_frame
 
 # State with an entry per id must not live on the JVM heap.
 _LARGE_STATE = {
@@ -51,7 +50,8 @@ def run_stream(
     After a failure the last batch comes again under the same number, so the sink must be idempotent.
     """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with _defaults(spark, _LARGE_STATE if has_large_state else {}):
+    # A query copies the session's settings when it starts.
+    with session_defaults(spark, _LARGE_STATE if has_large_state else {}):
         query = writer.trigger(**trigger).option("checkpointLocation", f"{folder}/checkpoints/{name}").start()
     try:
         query.awaitTermination()
@@ -99,16 +99,3 @@ def _published_or(before_any_batch: DataFrame, folder: str, name: str) -> DataFr
 def without_rows(stream: DataFrame) -> DataFrame:
     """An empty batch of ``stream``."""
     return small_frame(stream.sparkSession, [], ddl(dict(stream.dtypes)))
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has not chosen. A query copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
