@@ -15,24 +15,19 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from emberlens.llm.ragged import list_bounds, run_bounds
-from emberlens.workspace import stage
+from emberlens.workspace import session_defaults, stage
 
 # The working arrays of a task are some twenty times as large as the text they stand for.
 SLICE_BYTES = 4 << 20
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 Columns = Mapping[str, Any]
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Stage ``df`` in the shared folder, and free the shuffle files behind it without waiting for the collector."""
-    conf = df.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with session_defaults(df.sparkSession, _SHUFFLE_CLEANUP):
         return stage(df, compression="zstd")
-    finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def wrap(df: DataFrame, **working: Column) -> DataFrame:

@@ -2,14 +2,21 @@
 
 import zlib
 from collections import Counter
+from functools import partial
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 from emberlens.llm import queries, queries_sql
 from emberlens.llm.tokenization import vocabulary_path
+from emberlens.workspace import concurrently
 from tests.comparison import assert_same_table, rows_of, run_sql
+from tests.llm.corpora import CLASHING_NAMES, ODD_TEXTS
+
+RESTATED = ["nearest_embeddings", "repeated_passages", "near_duplicates", "backoff_scores"]
+PER_DOCUMENT = ["mix_sources", "encode_token_files", "predict_languages", "shard_documents", "pack_documents"]
 
 
 @pytest.fixture(scope="module")
@@ -28,12 +35,36 @@ def checksum(ids):
     return zlib.crc32(b"".join(token.to_bytes(4, "little") for token in ids))
 
 
-@pytest.mark.parametrize("name", ["nearest_embeddings", "repeated_passages", "near_duplicates", "backoff_scores"])
+@pytest.mark.parametrize("name", RESTATED)
 def test_job_matches_its_sql(spark, larger_dir, name):
     result = getattr(queries, name)(spark, larger_dir).toArrow()
     assert_same_table(result, run_sql(getattr(queries_sql, name.upper()), larger_dir))
 
 
+@pytest.mark.parametrize("count", [0, 2 * len(ODD_TEXTS)])
+def test_jobs_take_empty_and_odd_tables(spark, tmp_path, count):
+    def cycled(values, kind):
+        return pa.array([values[n % len(values)] for n in range(count)], kind)
+
+    ids = cycled([-(2**63), 2**63 - 1, *range(-100, 1000, 25)], pa.int64())
+    extra_names = [*CLASHING_NAMES, "held_out", "topic", "shard", "vector", "score"]
+    clashing = dict.fromkeys(extra_names, cycled(["mine"], pa.string()))
+    texts = {"text": ODD_TEXTS, "lang": ["en", None, "it's", ""], "source": [None, "a"]}
+    columns = {name: cycled(values, pa.string()) for name, values in texts.items()}
+    vectors = cycled([[0.5, -1], None, [0, 0], [1, None], [float("nan"), 1], [0.5, -1], [3, 2]], pa.list_(pa.float32()))
+    pq.write_table(pa.table({"doc_id": ids, **columns, **clashing}), tmp_path / "documents.parquet")
+    pq.write_table(pa.table({"vec_id": ids, "embedding": vectors, **clashing}), tmp_path / "embeddings.parquet")
+
+    def run(name):
+        return name, getattr(queries, name)(spark, str(tmp_path)).toArrow()
+
+    results = dict(concurrently(spark, [partial(run, name) for name in RESTATED + PER_DOCUMENT]))
+    for name in RESTATED:
+        assert_same_table(results[name], run_sql(getattr(queries_sql, name.upper()), tmp_path))
+    for name in PER_DOCUMENT:
+        assert sorted(results[name]["doc_id"].to_pylist()) == sorted(ids.to_pylist())
+
+
 def test_token_files_hold_every_document_in_id_order(spark, larger_dir, ids_of):
     expected, start = [], 0
     for doc_id, ids in sorted(ids_of.items()):
