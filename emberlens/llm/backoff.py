@@ -6,7 +6,8 @@ the words' scores are summed. No n-gram is pruned, and no table is broadcast or
 
 Documents travel in bundles of a few megabytes. A bundle sends each of its distinct n-grams once, with its count, so
 the most frequent n-gram costs one entry per bundle. All that a bundle sends to one range shares a row, and the
-answer is a row of counts in the same order: about 10 bytes per n-gram, there and back.
+answer is a row of counts in the same order: about 10 bytes per n-gram, there and back. Where the bundles are too
+many for one task to hear from all of them, they are dealt into pools, and each pool asks like a single bundle.
 """
 
 from __future__ import annotations
@@ -36,16 +37,20 @@ _SCORE_COLUMNS = "doc_id long, n_words long, n_backoffs long, n_unknown long, lo
 class Backoff:
     """The longest n-gram, and the factor paid for each step to a shorter one.
 
-    ``ngrams_per_part`` sizes the hash ranges; a task needs about 80 bytes of memory for each.
+    ``ngrams_per_part`` sizes the hash ranges; a task needs about 80 bytes of memory for each. However frequent an
+    n-gram is, a task gets it only about ``bundles_per_pool`` times. Neither size changes a score.
     """
 
     order: int = 3
     penalty: float = 0.4
     ngrams_per_part: int = 1_500_000
+    bundles_per_pool: int = 50_000
 
     def __post_init__(self) -> None:
         if self.order < 1 or self.ngrams_per_part < 1 or not 0 < self.penalty <= 1:
             raise ValueError("order and ngrams_per_part must be positive, and penalty must lie in (0, 1].")
+        if self.bundles_per_pool < 2:
+            raise ValueError("A pool must hold at least two bundles.")
 
 
 @releasing_stages
@@ -65,10 +70,14 @@ def score_documents(docs: DataFrame, corpus: DataFrame | None = None, model: Bac
         bundles = bundles.union(_bundles(corpus.withColumn("doc_id", F.lit(None)), is_scored=False, is_counted=True))
     # The numbers are given once, as the table is written, so a task that is repeated later finds the same.
     bundles = materialize(bundles.withColumn("bundle", F.monotonically_increasing_id()))
-    all_words, counted_words = bundles.selectExpr("sum(n_words)", "sum(if(is_counted, n_words, 0))").first()
+    sizes = bundles.selectExpr("count(*)", "sum(n_words)", "sum(if(is_counted, n_words, 0))")
+    senders, all_words, counted_words = sizes.first()
     parts = max(math.ceil((all_words or 0) / model.ngrams_per_part), 1)
 
-    by_order = [_joined_counts(bundles, n, parts).withColumn("n", F.lit(n)) for n in range(model.order, 0, -1)]
+    by_order = []
+    for n in range(model.order, 0, -1):
+        ngrams = map_slices(bundles.drop("doc_ids"), partial(_explode, n=n, parts=parts), _NGRAM_COLUMNS)
+        by_order.append(_joined_counts(ngrams, senders, model.bundles_per_pool).withColumn("n", F.lit(n)))
     answers, fields = reduce(DataFrame.union, by_order).groupBy("bundle"), arrow_schema(_SCORE_COLUMNS)
 
     def score(bundle: pa.Table, counts: pa.Table) -> pa.Table:
@@ -83,10 +92,15 @@ def _bundles(docs: DataFrame, **roles: bool) -> DataFrame:
     return map_slices(texts, _bundle, _BUNDLE_COLUMNS).withColumns({role: F.lit(has) for role, has in roles.items()})
 
 
-def _joined_counts(bundles: DataFrame, n: int, parts: int) -> DataFrame:
+@releasing_stages
+def _joined_counts(ngrams: DataFrame, senders: int, pool_size: int) -> DataFrame:
     """Per scored bundle and hash range, the corpus counts of its distinct n-grams in ascending order of the hash."""
-    ngrams = map_slices(bundles.drop("doc_ids"), partial(_explode, n=n, parts=parts), _NGRAM_COLUMNS)
-    return materialize(ngrams.groupBy("part").applyInArrow(_count_and_join, _ANSWER_COLUMNS))
+    if senders <= pool_size:
+        return materialize(ngrams.groupBy("part").applyInArrow(_count_and_join, _ANSWER_COLUMNS))
+    pools = math.ceil(senders / pool_size)
+    pooled = ngrams.withColumn("pool", F.pmod(F.xxhash64("bundle"), F.lit(pools))).groupBy("part", "pool")
+    totals = _joined_counts(pooled.applyInArrow(_as_one_bundle, _NGRAM_COLUMNS), pools, pool_size)
+    return materialize(pooled.cogroup(totals.groupBy("part", "bundle")).applyInArrow(_join_totals, _ANSWER_COLUMNS))
 
 
 def _bundle(docs: pa.RecordBatch) -> Columns:
@@ -127,10 +141,33 @@ def _explode(bundles: pa.RecordBatch, n: int, parts: int) -> Columns:
     return dict(zip(tables[0].schema.names, pa.concat_batches(tables).columns, strict=True))
 
 
+def _count(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams of the rows in ascending order, their summed counts, and each entry's place among them."""
+    distinct, places = np.unique(from_binary(rows["ngrams"], np.uint64), return_inverse=True)
+    return distinct, np.bincount(places, from_varints(rows["counts"])).astype(np.int64), places
+
+
 def _count_and_join(rows: pa.Table) -> pa.Table:
     """Build one range of the count table, and look every n-gram that came up in it."""
-    _, places = np.unique(from_binary(rows["ngrams"], np.uint64), return_inverse=True)
-    table = np.bincount(places, from_varints(rows["counts"])).astype(np.int64)
+    _, table, places = _count(rows)
+    return _answers(rows, table, places)
+
+
+def _as_one_bundle(rows: pa.Table) -> pa.Table:
+    """All that a pool sends to one range, as a row that bears the pool's number."""
+    distinct, counts, _ = _count(rows)
+    whole = np.array([0, len(distinct)])
+    sender = {"part": rows["part"][:1], "bundle": rows["pool"][:1], "is_scored": [True]}
+    return pa.table({**sender, "ngrams": to_binary(distinct, whole), "counts": to_varints(counts, whole)})
+
+
+def _join_totals(rows: pa.Table, totals: pa.Table) -> pa.Table:
+    """Hand the answer that a pool got from one range on to its bundles."""
+    _, _, places = _count(rows)
+    return _answers(rows, from_varints(totals["counts"]), places)
+
+
+def _answers(rows: pa.Table, table: np.ndarray, places: np.ndarray) -> pa.Table:
     found = to_varints(table[places], bounds_of(pc.binary_length(rows["ngrams"]).to_numpy() // 8))
     return pa.table({"part": rows["part"], "bundle": rows["bundle"], "counts": found}).filter(rows["is_scored"])
 

@@ -50,3 +50,14 @@ def test_odd_rows(spark):
 @pytest.mark.parametrize("texts", [[], [None]])
 def test_a_corpus_without_words(spark, texts):
     assert score_documents(corpus(spark, texts)).collect() == [(0, 0, 0, 0, 0.0, None)] * len(texts)
+
+
+@pytest.mark.parametrize("has_own_corpus", [False, True])
+def test_pools_of_bundles_change_no_score(spark, has_own_corpus):
+    """Seven partitions make as many bundles, and so pools of pools. Every text has the same frequent words."""
+    text = "if(id = 3, NULL, concat('the cat the ', id % 3, ' sat ', id % 5, ' on ', id))"
+    docs = spark.range(30, numPartitions=7).selectExpr("id AS doc_id", f"{text} AS text")
+    corpus = docs.where("doc_id > 20") if has_own_corpus else None
+    models = Backoff(order=2), Backoff(order=2, ngrams_per_part=60, bundles_per_pool=2)
+    direct, pooled = (score_documents(docs, corpus, model).orderBy("doc_id").collect() for model in models)
+    assert pooled == direct and len(direct) == 30
