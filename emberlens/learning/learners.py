@@ -15,7 +15,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlens.learning.blocks import Margins, linear_margins
@@ -28,6 +28,8 @@ from emberlens.workspace import concurrently, task_slots
 _COLUMNS = {"labelCol": "class", "weightCol": "weight", "predictionCol": "", "rawPredictionCol": ""}
 # A fit makes some hundred passes; with fewer rows than this, starting a task costs more than its work.
 _FEWEST_ROWS_PER_TASK = 40_000
+# Weighted sums of features up to this size stay finite.
+_LARGEST_FEATURE = 1e290
 
 
 def _examples(rows: DataFrame, class_count: int) -> DataFrame:
@@ -125,13 +127,19 @@ def with_probabilities(rows: DataFrame, models: Mapping[str, Transformer]) -> Da
     # In one projection, all boosted models share a single transfer of the features to Python.
     scored = rows.withColumns(
         {name: model.probabilities(F.col("features")) for name, model in boosted.items()}
-    ).withColumn("features", array_to_vector("features"))
+    ).withColumn("features", array_to_vector(_bounded(F.col("features"))))
     for name, model in models.items():
         if name not in boosted:
             scored = model.transform(scored).select(*scored.columns, vector_to_array("probability").alias(name))
     return scored.select(*(name for name in rows.columns if name != "features"), *models)
 
 
+def _bounded(features: Column) -> Column:
+    limit = F.lit(_LARGEST_FEATURE)
+    clipped = F.transform(features, lambda value: F.greatest(F.least(value, limit), -limit))
+    return F.when(F.greatest(F.array_max(features), -F.array_min(features)) > limit, clipped).otherwise(features)
+
+
 def margins_of(model: LogisticRegressionModel | BoostedTreesModel) -> Margins:
     if isinstance(model, BoostedTreesModel):
         return model.margins()
