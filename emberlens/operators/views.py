@@ -23,6 +23,7 @@ from emberlens.operators.joins import lookup
 from emberlens.operators.ordering import top_rows, with_running_total
 from emberlens.schema import INPUT_CATEGORICALS, LEVEL_COLUMN, NUMERIC_ANSWERS, RESPONSE_ID
 from emberlens.sources.csv_files import export_csv
+from emberlens.sources.tables import spread
 from emberlens.workspace import Sized, concurrently, stage
 
 PREVIEW_ROWS = 200
@@ -141,7 +142,8 @@ class ExplorePage:
         return self._distribution("box_column", by_label=True).box_stats().drop("missing", "low", "high")
 
     def correlation(self) -> DataFrame:
-        return correlations(self.matches(), full_matrix(HEAT_MAP_COLUMNS), self._view_ids()).selectExpr(
+        matches = replace(self, responses=spread(self.responses)).matches()
+        return correlations(matches, full_matrix(HEAT_MAP_COLUMNS), self._view_ids()).selectExpr(
             "view_id",
             f"{short_label('column_a')} AS label_a",
             f"{short_label('column_b')} AS label_b",
