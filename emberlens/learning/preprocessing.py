@@ -37,6 +37,8 @@ ALL_ROWS = HOLDOUT_FOLD
 
 # Each category is a slot in every row's vector; a column with more belongs to the target-encoded ones.
 _MOST_ONE_HOT_SLOTS = 20_000
+# Spark compiles a comparison per category, but interprets a lambda. With more categories, the code would be too long.
+_MOST_COMPILED_SLOTS = 64
 
 
 @dataclass(frozen=True)
@@ -84,8 +86,10 @@ class Categories:
 
     def one_hot(self, column: str, kind: str = "int") -> str:
         """An array with a 1 in the slot of the imputed value; all 0 for an unseen one."""
-        known = f"cast(array({listed(self.slots.get(column, ()))}) AS array<string>)"
-        return f"transform({known}, category -> {kind}(category <=> {self.imputed(column)}))"
+        known, value = self.slots.get(column, ()), self.imputed(column)
+        if 0 < len(known) <= _MOST_COMPILED_SLOTS:
+            return "array(" + ", ".join(f"{kind}({literal(category)} <=> {value})" for category in known) + ")"
+        return f"transform(cast(array({listed(known)}) AS array<string>), category -> {kind}(category <=> {value}))"
 
     def with_encodings(
         self, rows: DataFrame, columns: Sequence[str], id_column: str, without_fold: str = str(WHOLE)

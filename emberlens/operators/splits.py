@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberlens.functions.sql import Scalar, listed, mapped
+from emberlens.functions.sql import Scalar, expressions, listed, mapped, total
 from emberlens.schema import RESPONSE_ID
 from emberlens.workspace import collect_bounded, small_frame
 
@@ -103,11 +103,12 @@ class StratifiedSplit:
         """Add ``fold``, counted from 1; it is ``HOLDOUT_FOLD`` in the holdout."""
         per_class = ", ".join(f"array({listed(cuts)})" for cuts in self.cuts.values())
         own_cuts = f"get(cast(array({per_class}) AS array<array<bigint>>), {class_index(list(self.cuts))})"
-        # The outer lambda only names the draw, so that it is not hashed again for every cut. Exploding its one result
-        # keeps Spark from copying all this into each filter on the fold.
-        count_reached = f"place -> array_size(filter({own_cuts}, cut -> cut <= place))"
-        folds = f"transform(array({draw(self.id_column, self.seed)}), {count_reached})"
-        return rows.selectExpr("*", f"explode({folds}) AS fold")
+        named = {"_cuts": own_cuts, "_place": draw(self.id_column, self.seed)}
+        reached = [f"int(get(_cuts, {i}) <= _place)" for i in range(max(map(len, self.cuts.values()), default=1))]
+        # Spark compiles a sum, but interprets a lambda over the cuts. Exploding the one result keeps it from copying
+        # all this into each filter on the fold.
+        fold = f"explode(array({total(reached)})) AS fold"
+        return rows.withColumns(expressions(named)).selectExpr("*", fold).drop(*named)
 
     def class_sizes_in(self, folds: Collection[int]) -> dict[Scalar, int]:
         """The rows of each class in ``folds`` together."""
