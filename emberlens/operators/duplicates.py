@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberlens.functions.sql import aliased, quoted, row_hash
+from emberlens.functions.sql import aliased, expressions, listed, quoted, row_hash
+
+DISTINCT_ROWS_SETTING = "spark.emberlens.distinctRowsPerTask"
+_DEFAULT_DISTINCT_ROWS = 125_000
+# The smallest share of the rows that ``freqItems`` can look for.
+_LEAST_SUPPORT = 1e-4
 
 
 def count_copies(df: DataFrame, id_column: str, keep: Collection[str] | None = None) -> DataFrame:
     """One row per set of rows equal in everything but the id, with its lowest id and its ``copies``.
 
     This is an aggregate, not a window, so a stock answer given millions of times shrinks to one row in each
-    input partition before the shuffle. With ``keep``, only those columns are returned, and the others cross the
-    shuffle as a 128-bit fingerprint.
+    input partition before the shuffle. In a large table, only such frequent rows do: for the others, a task would
+    hold its whole partition to save next to nothing. They are dealt to tasks of a fixed size first.
+
+    With ``keep``, only those columns are returned, and the others cross the shuffle as a 128-bit fingerprint.
     """
     kept = [name for name in df.columns if keep is None or name in keep or name == id_column]
     others = [quoted(name) for name in df.columns if name not in kept]
@@ -28,9 +36,23 @@ def merge_copies(counted: DataFrame, id_column: str) -> DataFrame:
 
 
 def _collapse(df: DataFrame, kept: Sequence[str], id_column: str, copies: str, hashes: Sequence[str] = ()) -> DataFrame:
-    keys = [*map(F.expr, hashes), *(quoted(name) for name in kept if name != id_column)]
+    hashed = {f"_hash{place}": sql for place, sql in enumerate(hashes)}
+    keys = [*hashed, *(quoted(name) for name in kept if name != id_column)]
     first_and_count = {id_column: f"min({quoted(id_column)})", "copies": copies}
-    return df.groupBy(keys).agg(*aliased(first_and_count)).selectExpr(*map(quoted, kept), "copies")
+
+    def collapsed(rows: DataFrame, *more_keys: str) -> DataFrame:
+        return rows.groupBy(*more_keys, *keys).agg(*aliased(first_and_count)).selectExpr(*map(quoted, kept), "copies")
+
+    spark, rows = df.sparkSession, df.withColumns(expressions(hashed))
+    tasks = math.ceil(df.count() / int(spark.conf.get(DISTINCT_ROWS_SETTING, str(_DEFAULT_DISTINCT_ROWS))))
+    if tasks <= 1 or not keys:
+        return collapsed(rows)
+    # The route only chooses a row's task; rows that share one are still compared in all keys.
+    routed = rows.withColumn("_route", F.hash(*keys))
+    [frequent] = routed.freqItems(["_route"], max(1 / tasks, _LEAST_SUPPORT)).first()
+    is_frequent = F.expr(f"_route IN ({listed(frequent)})" if frequent else "false")
+    others = routed.where(~is_frequent).repartition(max(tasks, spark.sparkContext.defaultParallelism), "_route")
+    return collapsed(others, "_route").union(collapsed(routed.where(is_frequent)))
 
 
 def keep_first(df: DataFrame, id_column: str, keep: Collection[str] | None = None) -> DataFrame:
