@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberlens.operators.joins import ROWS_PER_TASK_SETTING
-from emberlens.plans import training
+from emberlens.plans import scoring, training
 
 ROWS_PER_TASK = 100
 
@@ -30,3 +30,12 @@ def test_both_runs_of_an_evaluation_meet_in_bounded_tasks(few_partitions, sample
     both = training.resume_evaluation(few_partitions, sample_dir)
     assert largest(both, F.spark_partition_id()) < 1.5 * ROWS_PER_TASK
     assert (both.count(), both.where("holdout_before = holdout_after").count()) == (2000, 1998)
+
+
+@pytest.mark.parametrize("job", [training.train_then_score_requests, scoring.predict_page_batch])
+def test_resent_forms_are_dropped_in_bounded_tasks(few_partitions, sample_dir, monkeypatch, job):
+    monkeypatch.setattr(training, "train_baseline", lambda *_: None)
+    monkeypatch.setattr(scoring, "load_scorer", lambda spark, data_dir, _: scoring.StoredModel.load(spark, data_dir))
+    scores = job(few_partitions, sample_dir)
+    assert largest(scores, F.input_file_name()) < 1.5 * ROWS_PER_TASK
+    assert scores.count() == scores.select("request_id").distinct().count() == 400
