@@ -3,8 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
+from emberlens.learning import preprocessing
+from emberlens.learning.training_data import TrainingData
+from emberlens.operators import ordering
+from emberlens.operators.distribution import Distribution
+from emberlens.operators.feature_selection import ModelInputs
 from emberlens.operators.joins import ROWS_PER_TASK_SETTING
 from emberlens.plans import scoring, training
+from emberlens.sources.tables import read_responses
+from emberlens.workspace import Sized, stage
 
 ROWS_PER_TASK = 100
 
@@ -39,3 +46,26 @@ def test_resent_forms_are_dropped_in_bounded_tasks(few_partitions, sample_dir, m
     scores = job(few_partitions, sample_dir)
     assert largest(scores, F.input_file_name()) < 1.5 * ROWS_PER_TASK
     assert scores.count() == scores.select("request_id").distinct().count() == 400
+
+
+def test_the_values_of_numeric_inputs_are_counted_in_bounded_tasks(few_partitions, sample_dir, monkeypatch):
+    held = []
+
+    def watched(counts, by):
+        held.append(largest(counts, F.spark_partition_id()))
+        return Distribution(counts, by)
+
+    monkeypatch.setattr(preprocessing, "Distribution", watched)
+    responses, inputs = read_responses(few_partitions, sample_dir), ModelInputs(numeric=("salary_per_experience",))
+    TrainingData.from_responses(responses, inputs, "job_change_intention").holdout_matrix()
+    assert max(held) < 1.5 * ROWS_PER_TASK
+
+
+def test_running_totals_are_taken_over_bounded_ranges(spark, monkeypatch):
+    staged = []
+    monkeypatch.setattr(ordering, "task_slots", lambda _: 1)
+    monkeypatch.setattr(ordering, "_ROWS_PER_RANGE", ROWS_PER_TASK)
+    monkeypatch.setattr(ordering, "stage", lambda df: staged.append(stage(df)) or staged[-1])
+    rows = Sized(spark.range(1000).selectExpr("id", "0 AS kind"), is_small=False)
+    assert ordering.with_running_total(rows, ["kind"], ["id"], "1").where("before = id").count() == 1000
+    assert largest(staged[0], "_range") < 1.5 * ROWS_PER_TASK
