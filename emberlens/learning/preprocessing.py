@@ -31,7 +31,7 @@ from emberlens.operators.target_encoding import (
 )
 from emberlens.sources.documents import publish_document, read_document
 from emberlens.sources.tables import publish, read_published
-from emberlens.workspace import Sized, collect_bounded, concurrently, small_frame, stage
+from emberlens.workspace import Sized, collect_bounded, compiled_apart, concurrently, small_frame, stage
 
 ALL_ROWS = HOLDOUT_FOLD
 
@@ -140,12 +140,13 @@ class Preprocessor:
     def with_features(self, rows: DataFrame, id_column: str, without_fold: str = str(WHOLE)) -> DataFrame:
         """Add ``features``: the z-scores, then the one-hot slots, then the target encodings."""
         z_scores = ", ".join(self.scalings[column].z_score(column) for column in self.inputs.numeric)
+        scaled = compiled_apart(compiled_apart(rows).selectExpr("*", f"array({z_scores}) AS _z_scores"))
         blocks = [
-            f"array({z_scores})",
+            "_z_scores",
             *(self.categories.one_hot(column, "double") for column in self.inputs.one_hot),
             *(f"{column}_enc" for column in self.inputs.target_encoded),
         ]
-        encoded = self.categories.with_encodings(rows, self.inputs.target_encoded, id_column, without_fold)
+        encoded = self.categories.with_encodings(scaled, self.inputs.target_encoded, id_column, without_fold)
         return encoded.selectExpr(*rows.columns, f"concat({', '.join(blocks)}) AS features")
 
     def slots_by_input(self) -> dict[str, list[int]]:

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlens.functions.sql import aliased, expressions, listed, quoted, row_hash
+from emberlens.workspace import compiled_apart
 
 DISTINCT_ROWS_SETTING = "spark.emberlens.distinctRowsPerTask"
 _DEFAULT_DISTINCT_ROWS = 125_000
-# The smallest share of the rows that ``freqItems`` can look for.
-_LEAST_SUPPORT = 1e-4
+# Frequent rows show in the counts of their hash buckets. So many buckets are needed for few other rows to join them.
+_BUCKETS_PER_TASK = 64
+_MOST_CROWDED_BUCKETS = 10_000
 
 
 def count_copies(df: DataFrame, id_column: str, keep: Collection[str] | None = None) -> DataFrame:
@@ -43,16 +45,23 @@ def _collapse(df: DataFrame, kept: Sequence[str], id_column: str, copies: str, h
     def collapsed(rows: DataFrame, *more_keys: str) -> DataFrame:
         return rows.groupBy(*more_keys, *keys).agg(*aliased(first_and_count)).selectExpr(*map(quoted, kept), "copies")
 
-    spark, rows = df.sparkSession, df.withColumns(expressions(hashed))
-    tasks = math.ceil(df.count() / int(spark.conf.get(DISTINCT_ROWS_SETTING, str(_DEFAULT_DISTINCT_ROWS))))
+    spark, size = df.sparkSession, df.count()
+    tasks = math.ceil(size / int(spark.conf.get(DISTINCT_ROWS_SETTING, str(_DEFAULT_DISTINCT_ROWS))))
     if tasks <= 1 or not keys:
-        return collapsed(rows)
+        return collapsed(df.withColumns(expressions(hashed)))
     # The route only chooses a row's task; rows that share one are still compared in all keys.
-    routed = rows.withColumn("_route", F.hash(*keys))
-    [frequent] = routed.freqItems(["_route"], max(1 / tasks, _LEAST_SUPPORT)).first()
-    is_frequent = F.expr(f"_route IN ({listed(frequent)})" if frequent else "false")
-    others = routed.where(~is_frequent).repartition(max(tasks, spark.sparkContext.defaultParallelism), "_route")
-    return collapsed(others, "_route").union(collapsed(routed.where(is_frequent)))
+    routed = compiled_apart(df).withColumns(expressions(hashed)).withColumn("_route", F.hash(*keys))
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return collapsed(rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), "_route"), "_route")
+
+    most_crowded = min(tasks, _MOST_CROWDED_BUCKETS)
+    bucket = f"pmod(_route, {most_crowded * _BUCKETS_PER_TASK})"
+    crowded = routed.groupBy(F.expr(bucket)).count().where(F.col("count") > size / most_crowded).collect()
+    if not crowded:
+        return dealt(routed)
+    is_frequent = F.expr(f"{bucket} IN ({listed(number for number, _ in crowded)})")
+    return dealt(routed.where(~is_frequent)).union(collapsed(routed.where(is_frequent)))
 
 
 def keep_first(df: DataFrame, id_column: str, keep: Collection[str] | None = None) -> DataFrame:

@@ -24,6 +24,7 @@ from emberlens.sources import files
 SMALL_TABLE_SETTING = "spark.emberlens.smallTableBytes"
 _DEFAULT_SMALL_TABLE_BYTES = 32 << 20
 _CONCURRENT_JOBS = 8
+_MOST_PARTITIONS = 1 << 20
 
 _stages_of_job: ContextVar[dict[str, SparkSession]] = ContextVar("stages_of_job")
 
@@ -158,6 +159,15 @@ class Checkpoints(AbstractContextManager):
         self._checkpoint = checkpoint
 
 
+def compiled_apart(df: DataFrame) -> DataFrame:
+    """The same rows in the same tasks, with the steps so far compiled apart from those that follow.
+
+    Spark fuses row-wise steps into one method, and the JVM only interprets a method of over 8000 bytes, which a few
+    steps over dozens of columns reach. Coalescing to more partitions than there are moves nothing, but ends the method.
+    """
+    return df.coalesce(_MOST_PARTITIONS)
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster is meant to run at once, also while its executors are still being added."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

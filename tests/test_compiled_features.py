@@ -1,7 +1,11 @@
 """Steps that every pass over the training rows repeats must be compiled, which Spark does not do for lambdas."""
 
+import re
+
 from emberlens.learning.preprocessing import Categories
+from emberlens.learning.training_data import TrainingData
 from emberlens.operators.splits import StratifiedSplit
+from emberlens.sources.tables import read_responses
 
 
 def test_folds_are_assigned_without_a_lambda(spark, capsys):
@@ -21,3 +25,13 @@ def test_few_categories_are_one_hot_encoded_without_a_lambda(spark, capsys):
         encoded.explain()
         assert ("lambda" in capsys.readouterr().out) == (count == 100)
         assert [row.slots for row in encoded.collect()] == [[i == hot for i in range(count)] for hot in (0, 1, None)]
+
+
+def test_features_are_built_by_methods_short_enough_for_the_jvm_to_compile(spark, sample_dir, capsys):
+    session = spark.newSession()
+    responses = read_responses(session, sample_dir).selectExpr("*", "age % 3 AS commute", "stress_score / 2 AS fatigue")
+    matrix = TrainingData.from_responses(responses).holdout_matrix()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    matrix.fitted.explain("codegen")
+    sizes = list(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)))
+    assert max(sizes) <= 8000
